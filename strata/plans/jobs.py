@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold as G
+from strata.plans import reports as R
 from strata.plans import silver as S
 from strata.session import now, today
 from strata.sources.tables import read_raw
@@ -91,3 +92,83 @@ def sales_by_country_category(spark: SparkSession, source_dir: str,
                               as_of: _dt.date | None = None) -> DataFrame:
     """Flagship report: sales, quantity and lines per customer country and product category."""
     return G.sales_by_country_category_from(G.star_from_raw(spark, source_dir, as_of))
+
+
+def _report(fn, spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    return fn(G.star_from_raw(spark, source_dir, as_of))
+
+
+def sales_by_month(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Monthly sales, quantity, distinct customers and orders."""
+    return _report(R.sales_by_month, spark, source_dir, as_of)
+
+
+def category_sales_by_year(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Yearly sales per category with the previous year's total and growth."""
+    return _report(R.category_sales_by_year, spark, source_dir, as_of)
+
+
+def running_sales_by_month(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Monthly sales with a running total."""
+    return _report(R.running_sales_by_month, spark, source_dir, as_of)
+
+
+def customer_sales_summary(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Per-customer orders, sales, first and last order and lifespan."""
+    return _report(R.customer_sales_summary, spark, source_dir, as_of)
+
+
+def top_products_by_category(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Five best-selling products per category with competition ranks."""
+    return _report(R.top_products_by_category, spark, source_dir, as_of)
+
+
+def category_revenue_share(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Each category's share of all sales."""
+    return _report(R.category_revenue_share, spark, source_dir, as_of)
+
+
+def gross_margin_by_category(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Revenue, cost of goods and margin per category."""
+    return _report(R.gross_margin_by_category, spark, source_dir, as_of)
+
+
+def order_summary(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """One row per order: lines, amount, quantity, date, customers."""
+    return _report(R.order_summary, spark, source_dir, as_of)
+
+
+def fulfillment_times(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Average and longest shipping and due days per order month."""
+    return _report(R.fulfillment_times, spark, source_dir, as_of)
+
+
+def late_shipments(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Sales lines shipped after their due date."""
+    return _report(R.late_shipments, spark, source_dir, as_of)
+
+
+def sales_by_customer_profile(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Sales and buying customers per gender and marital status."""
+    return _report(R.sales_by_customer_profile, spark, source_dir, as_of)
+
+
+def new_customers_by_month(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Customers by the month of their first order."""
+    return _report(R.new_customers_by_month, spark, source_dir, as_of)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Active customers per first-order cohort and month since."""
+    return _report(R.cohort_retention, spark, source_dir, as_of)
+
+
+def approx_customers_by_country(spark: SparkSession, source_dir: str,
+                                as_of: _dt.date | None = None) -> DataFrame:
+    """Estimated distinct buying customers per country."""
+    return _report(R.approx_customers_by_country, spark, source_dir, as_of)
+
+
+def approx_sales_quantiles(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Estimated median and 90th percentile of line sales per category."""
+    return _report(R.approx_sales_quantiles, spark, source_dir, as_of)

@@ -145,3 +145,110 @@ SELECT country, category, CAST(sum(sales) AS BIGINT) AS total_sales,
        CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(count(*) AS BIGINT) AS line_count
 FROM fact_wide GROUP BY country, category
 """)
+
+SALES_BY_MONTH = _star("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(sum(sales) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS orders
+FROM fact_sales GROUP BY 1
+""")
+
+CATEGORY_SALES_BY_YEAR = _star("""
+, yearly AS (
+  SELECT category, CAST(year(order_date) AS INTEGER) AS year, CAST(sum(sales) AS BIGINT) AS total_sales
+  FROM fact_wide WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT y.category, y.year, y.total_sales, p.total_sales AS previous_sales,
+       CASE WHEN p.total_sales IS NOT NULL AND p.total_sales <> 0 AND y.total_sales IS NOT NULL
+            THEN CAST(y.total_sales - p.total_sales AS DOUBLE) / CAST(p.total_sales AS DOUBLE) END AS growth
+FROM yearly y LEFT JOIN yearly p
+  ON y.category IS NOT DISTINCT FROM p.category AND p.year = y.year - 1
+""")
+
+RUNNING_SALES_BY_MONTH = _star("""
+, monthly AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT month, total_sales,
+       CAST(sum(total_sales) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS running_total
+FROM monthly
+""")
+
+CUSTOMER_SALES_SUMMARY = _star("""
+SELECT customer_key, any_value(customer_number) AS customer_number,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS orders,
+       CAST(sum(sales) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       min(order_date) AS first_order, max(order_date) AS last_order,
+       CAST((year(max(order_date)) - year(min(order_date))) * 12
+            + month(max(order_date)) - month(min(order_date)) AS INTEGER) AS lifespan_months
+FROM fact_wide WHERE customer_key IS NOT NULL GROUP BY customer_key
+""")
+
+CATEGORY_REVENUE_SHARE = _star("""
+, per_cat AS (
+  SELECT category, CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales FROM fact_wide GROUP BY 1)
+SELECT category, total_sales,
+       CASE WHEN sum(total_sales) OVER () <> 0
+            THEN CAST(total_sales AS DOUBLE) / CAST(sum(total_sales) OVER () AS DOUBLE) END AS share
+FROM per_cat
+""")
+
+GROSS_MARGIN_BY_CATEGORY = _star("""
+, per_cat AS (
+  SELECT category, CAST(coalesce(sum(sales), 0) AS BIGINT) AS revenue,
+         CAST(coalesce(sum(CAST(quantity AS BIGINT) * CAST(product_cost AS BIGINT)), 0) AS BIGINT) AS cost
+  FROM fact_wide GROUP BY 1)
+SELECT category, revenue, cost, revenue - cost AS margin FROM per_cat
+""")
+
+ORDER_SUMMARY = _star("""
+SELECT order_number, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(sales) AS BIGINT) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, min(order_date) AS order_date,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS customers
+FROM fact_sales GROUP BY order_number
+""")
+
+FULFILLMENT_TIMES = _star("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       avg(date_diff('day', order_date, shipping_date)) AS avg_ship_days,
+       CAST(max(date_diff('day', order_date, shipping_date)) AS INTEGER) AS max_ship_days,
+       avg(date_diff('day', order_date, due_date)) AS avg_due_days
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+""")
+
+LATE_SHIPMENTS = _star("""
+SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date,
+       CAST(date_diff('day', due_date, shipping_date) AS INTEGER) AS days_late
+FROM fact_sales
+WHERE shipping_date IS NOT NULL AND due_date IS NOT NULL AND shipping_date > due_date
+""")
+
+SALES_BY_CUSTOMER_PROFILE = _star("""
+SELECT gender, marital_status, CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+       CAST(sum(sales) AS BIGINT) AS total_sales
+FROM fact_wide WHERE customer_key IS NOT NULL GROUP BY 1, 2
+""")
+
+NEW_CUSTOMERS_BY_MONTH = _star("""
+, firsts AS (
+  SELECT customer_key, CAST(date_trunc('month', min(order_date)) AS DATE) AS month
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+SELECT month, CAST(count(*) AS BIGINT) AS new_customers FROM firsts GROUP BY 1
+""")
+
+COHORT_RETENTION = _star("""
+, active AS (
+  SELECT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+cohorts AS (SELECT customer_key, min(order_month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, CAST(count(*) AS BIGINT) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT c.cohort,
+       CAST((year(a.order_month) - year(c.cohort)) * 12 + month(a.order_month) - month(c.cohort)
+            AS INTEGER) AS months_since,
+       CAST(count(DISTINCT a.customer_key) AS BIGINT) AS active_customers,
+       any_value(s.cohort_size) AS cohort_size
+FROM active a JOIN cohorts c USING (customer_key) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY 1, 2
+""")

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold as G
 from strata.plans import reports as R
+from strata.plans import quality as Qc
 from strata.plans import silver as S
 from strata.session import now, today
-from strata.sources.tables import read_raw
+from strata.sources.tables import read_raw, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
 
@@ -172,3 +173,106 @@ def approx_customers_by_country(spark: SparkSession, source_dir: str,
 def approx_sales_quantiles(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Estimated median and 90th percentile of line sales per category."""
     return _report(R.approx_sales_quantiles, spark, source_dir, as_of)
+
+
+# ---------------------------------------------------------------- quality checks
+
+def _raw(spark, source_dir, table):
+    return read_raw(spark, source_dir, table)
+
+
+def _silver_tables(spark: SparkSession, source_dir: str, as_of, load_ts=None) -> dict[str, DataFrame]:
+    return S.build_silver(read_raw_tables(spark, source_dir), as_of or today(), load_ts or now())
+
+
+def check_customer_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that repeat or are missing in the raw CRM customers."""
+    return Qc.check_customer_id_keys(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def check_product_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product version ids that repeat or are missing in the raw CRM products."""
+    return Qc.check_product_id_keys(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def check_untrimmed_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text values with edge spaces across all raw tables."""
+    return Qc.check_untrimmed_text(read_raw_tables(spark, source_dir))
+
+
+def check_product_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions with a negative or missing cost."""
+    return Qc.check_product_costs(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions that end before they start."""
+    return Qc.check_product_date_order(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines ordered after they were shipped or due."""
+    return Qc.check_sales_date_order(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invalid integer dates in the raw sales lines."""
+    return Qc.check_int_dates(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_birth_dates(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Implausibly old or future birth dates in the raw ERP demographics."""
+    return Qc.check_birth_dates(_raw(spark, source_dir, "erp_cust_az12"), as_of or today())
+
+
+def check_sales_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inconsistent, missing or non-positive sales measure triples."""
+    return Qc.check_sales_measures(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def check_key_separators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver location keys that still contain a hyphen."""
+    return Qc.check_key_separators(S.silver_locations(_raw(spark, source_dir, "erp_loc_a101"), now()))
+
+
+def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines sent more than once, with their copy counts."""
+    return Qc.duplicate_sales_lines(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def products_with_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions whose product number occurs in the sales lines."""
+    return Qc.products_with_sales(_raw(spark, source_dir, "crm_prd_info"),
+                                  _raw(spark, source_dir, "crm_sales_details"))
+
+
+def orphan_references(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Silver keys that refer to nothing, per relation and value."""
+    return Qc.orphan_references(_silver_tables(spark, source_dir, as_of))
+
+
+def check_surrogate_keys(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Repeated surrogate keys in the dimensions."""
+    return Qc.check_surrogate_keys(G.star_from_raw(spark, source_dir, as_of))
+
+
+def check_dimension_fanout(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Business keys repeated in a dimension after its lookups."""
+    return Qc.check_dimension_fanout(G.star_from_raw(spark, source_dir, as_of))
+
+
+def check_fact_orphans(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Fact rows whose surrogate keys have no dimension row."""
+    return Qc.check_fact_orphans(G.star_from_raw(spark, source_dir, as_of))
+
+
+def quality_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+                   warehouse: Warehouse | None = None) -> DataFrame:
+    """Run every check on bronze, silver and gold; write and return the report table."""
+    as_of = as_of or today()
+    raw = read_raw_tables(spark, source_dir)
+    silver = S.build_silver(raw, as_of, now())
+    star = G.build_star(silver)
+    report = Qc.quality_report(raw, silver, star, as_of)
+    wh = warehouse or Warehouse.scratch(spark, "quality_report")
+    return wh.full_refresh(report, "audit", "quality_report")

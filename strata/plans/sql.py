@@ -252,3 +252,118 @@ SELECT c.cohort,
 FROM active a JOIN cohorts c USING (customer_key) JOIN sizes s ON s.cohort = c.cohort
 GROUP BY 1, 2
 """)
+
+
+def _string_columns() -> dict[str, list[str]]:
+    from strata.sources.schemas import RAW_DDL, RAW_TABLES
+    out = {}
+    for table in RAW_TABLES:
+        cols = [part.strip().split(" ")[0] for part in RAW_DDL[table].split(",")
+                if part.strip().split(" ")[1] == "string"]
+        out[table] = cols
+    return out
+
+
+CHECK_CUSTOMER_ID_KEYS = """
+SELECT cst_id, CAST(count(*) AS BIGINT) AS row_count FROM crm_cust_info
+GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
+"""
+
+CHECK_PRODUCT_ID_KEYS = """
+SELECT prd_id, CAST(count(*) AS BIGINT) AS row_count FROM crm_prd_info
+GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL
+"""
+
+CHECK_UNTRIMMED_TEXT = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, {col} AS value, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM {table} WHERE {col} <> trim({col}) GROUP BY {col}"
+    for table, cols in _string_columns().items() for col in cols)
+
+CHECK_PRODUCT_COSTS = """
+SELECT prd_id, prd_key, prd_cost FROM crm_prd_info WHERE prd_cost < 0 OR prd_cost IS NULL
+"""
+
+CHECK_PRODUCT_DATE_ORDER = """
+SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM crm_prd_info WHERE prd_end_dt < prd_start_dt
+"""
+
+CHECK_SALES_DATE_ORDER = """
+SELECT * FROM crm_sales_details WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
+"""
+
+CHECK_INT_DATES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(nullif({c}, 0) AS INTEGER) AS value, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM crm_sales_details "
+    f"WHERE {c} <= 0 OR length(CAST({c} AS VARCHAR)) <> 8 OR {c} < 19000101 OR {c} > 20500101 "
+    f"GROUP BY 1, 2"
+    for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+
+CHECK_BIRTH_DATES = """
+SELECT DISTINCT bdate FROM erp_cust_az12 WHERE bdate < DATE '1924-01-01' OR bdate > CURRENT_DATE
+"""
+
+CHECK_SALES_MEASURES = """
+SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM crm_sales_details
+WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 OR sls_sales <> sls_quantity * sls_price
+"""
+
+CHECK_KEY_SEPARATORS = _star("SELECT cid FROM silver_locations WHERE cid LIKE '%-%'")
+
+DUPLICATE_SALES_LINES = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
+       sls_quantity, sls_price, CAST(count(*) AS BIGINT) AS copies
+FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
+"""
+
+PRODUCTS_WITH_SALES = """
+SELECT prd_id, prd_key FROM crm_prd_info p
+WHERE EXISTS (SELECT 1 FROM crm_sales_details s
+              WHERE upper(rtrim(s.sls_prd_key)) = upper(rtrim(substring(p.prd_key, 7))))
+"""
+
+ORPHAN_REFERENCES = _star("""
+SELECT 'product_category' AS relation, cat_id AS ref_key, CAST(count(*) AS BIGINT) AS row_count
+FROM silver_products p
+WHERE NOT EXISTS (SELECT 1 FROM silver_categories k WHERE upper(rtrim(k.id)) = upper(rtrim(p.cat_id)))
+GROUP BY cat_id
+UNION ALL
+SELECT 'sales_product', sls_prd_key, CAST(count(*) AS BIGINT) FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE upper(rtrim(p.prd_key)) = upper(rtrim(s.sls_prd_key)))
+GROUP BY sls_prd_key
+UNION ALL
+SELECT 'sales_customer', CAST(sls_cust_id AS VARCHAR), CAST(count(*) AS BIGINT) FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_id = s.sls_cust_id)
+GROUP BY sls_cust_id
+UNION ALL
+SELECT 'demographics_customer', cid, CAST(count(*) AS BIGINT) FROM silver_demographics d
+WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE upper(rtrim(c.cst_key)) = upper(rtrim(d.cid)))
+GROUP BY cid
+UNION ALL
+SELECT 'location_customer', cid, CAST(count(*) AS BIGINT) FROM silver_locations l
+WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE upper(rtrim(c.cst_key)) = upper(rtrim(l.cid)))
+GROUP BY cid
+""")
+
+CHECK_SURROGATE_KEYS = _star("""
+SELECT 'customers' AS dimension, customer_key AS surrogate_key, CAST(count(*) AS BIGINT) AS duplicate_count
+FROM dim_customers GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'products', product_key, CAST(count(*) AS BIGINT) FROM dim_products GROUP BY 2 HAVING count(*) > 1
+""")
+
+CHECK_DIMENSION_FANOUT = _star("""
+SELECT 'customers' AS dimension, CAST(customer_id AS VARCHAR) AS business_key,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM dim_customers GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'products', product_number, CAST(count(*) AS BIGINT) FROM dim_products GROUP BY 2 HAVING count(*) > 1
+""")
+
+CHECK_FACT_ORPHANS = _star("""
+SELECT 'products' AS dimension, f.* FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_products d WHERE d.product_key = f.product_key)
+UNION ALL
+SELECT 'customers', f.* FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_key = f.customer_key)
+""")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold as G
 from strata.plans import reports as R
+from strata.plans import profiles as P
 from strata.plans import quality as Qc
 from strata.plans import silver as S
 from strata.session import now, today
@@ -276,3 +277,63 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None
     report = Qc.quality_report(raw, silver, star, as_of)
     wh = warehouse or Warehouse.scratch(spark, "quality_report")
     return wh.full_refresh(report, "audit", "quality_report")
+
+
+# ---------------------------------------------------------------- profiles and previews
+
+def profile_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values and counts of every coded raw column."""
+    return P.profile_code_domains(read_raw_tables(spark, source_dir))
+
+
+def profile_country_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw country spellings beside their cleansed country."""
+    return P.profile_country_mapping(_raw(spark, source_dir, "erp_loc_a101"))
+
+
+def profile_erp_gender_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ERP gender spellings beside their normalised value."""
+    return P.profile_erp_gender_mapping(_raw(spark, source_dir, "erp_cust_az12"))
+
+
+def profile_gender_resolution(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """CRM gender, ERP gender and the resolved dimension gender, with counts."""
+    silver = _silver_tables(spark, source_dir, as_of)
+    return P.profile_gender_resolution(silver["crm_cust_info"], silver["erp_cust_az12"])
+
+
+def preview_measure_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inconsistent raw measure triples beside their repaired sales and price."""
+    return P.preview_measure_repair(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def preview_product_validity(spark: SparkSession, source_dir: str, keys=None) -> DataFrame:
+    """Raw product versions (all, or those of ``keys``) beside their derived end dates."""
+    return P.preview_product_validity(_raw(spark, source_dir, "crm_prd_info"), keys)
+
+
+def search_customer_keys(spark: SparkSession, source_dir: str, pattern: str = "NAS%") -> DataFrame:
+    """ERP demographic customer keys matching a wildcard pattern (default: the NAS-prefixed ones)."""
+    return P.search_customer_keys(_raw(spark, source_dir, "erp_cust_az12"), pattern)
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and estimated distinct values of every raw column."""
+    return P.approx_column_profile(read_raw_tables(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least 1% of all sales lines, with line counts."""
+    return P.approx_top_products(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version numbers and cost changes along each product's history."""
+    return P.product_cost_history(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def sales_with_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with the product version valid on their order date."""
+    ts = now()
+    return P.sales_with_product_version(S.silver_sales(_raw(spark, source_dir, "crm_sales_details"), ts),
+                                        S.silver_products(_raw(spark, source_dir, "crm_prd_info"), ts))

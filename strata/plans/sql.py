@@ -367,3 +367,87 @@ UNION ALL
 SELECT 'customers', f.* FROM fact_sales f
 WHERE NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_key = f.customer_key)
 """)
+
+PROFILE_CODE_DOMAINS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM {t} GROUP BY {c}"
+    for t, cols in {"crm_cust_info": ["cst_material_status", "cst_gndr"], "crm_prd_info": ["prd_line"],
+                    "erp_cust_az12": ["gen"], "erp_loc_a101": ["cntry"],
+                    "erp_px_cat_g1v2": ["cat", "subcat", "maintenance"]}.items()
+    for c in cols)
+
+PROFILE_COUNTRY_MAPPING = """
+SELECT cntry AS raw_country,
+       CASE WHEN trim(cntry) IS NULL OR trim(cntry) = '' THEN 'n/a'
+            WHEN upper(trim(cntry)) = 'DE' THEN 'Germany'
+            WHEN upper(trim(cntry)) IN ('US', 'USA') THEN 'United States'
+            ELSE trim(cntry) END AS country,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM erp_loc_a101 GROUP BY cntry
+"""
+
+PROFILE_ERP_GENDER_MAPPING = """
+SELECT gen AS raw_gender,
+       CASE WHEN upper(trim(gen)) IN ('F', 'FEMALE') THEN 'Female'
+            WHEN upper(trim(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gender,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM erp_cust_az12 GROUP BY gen
+"""
+
+PROFILE_GENDER_RESOLUTION = _star("""
+SELECT c.cst_gndr AS crm_gender, d.gen AS erp_gender,
+       CASE WHEN c.cst_gndr IS NOT NULL AND c.cst_gndr <> 'n/a' THEN c.cst_gndr
+            ELSE coalesce(d.gen, 'n/a') END AS gender,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM silver_customers c LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key)) = upper(rtrim(d.cid))
+GROUP BY 1, 2, 3
+""")
+
+PREVIEW_MEASURE_REPAIR = """
+SELECT sls_sales, sls_quantity, sls_price,
+       CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
+                 THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS new_sales,
+       CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
+                 THEN sls_sales // nullif(sls_quantity, 0) ELSE sls_price END AS INTEGER) AS new_price
+FROM (SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM crm_sales_details
+      WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+         OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 OR sls_sales <> sls_quantity * sls_price)
+"""
+
+PREVIEW_PRODUCT_VALIDITY = """
+SELECT prd_id, prd_key, prd_start_dt, prd_end_dt,
+       CAST(lead(prd_start_dt) OVER (PARTITION BY upper(rtrim(prd_key))
+                                     ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST) AS DATE) - 1
+         AS derived_end_dt
+FROM crm_prd_info
+"""
+
+SEARCH_CUSTOMER_KEYS = """
+SELECT cid, CAST(count(*) AS BIGINT) AS row_count FROM erp_cust_az12 WHERE cid ILIKE 'NAS%' GROUP BY cid
+"""
+
+PRODUCT_COST_HISTORY = """
+SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key,
+       CAST(row_number() OVER w AS INTEGER) AS version_no,
+       CAST(prd_start_dt AS DATE) AS prd_start_dt,
+       CAST(lead(prd_start_dt) OVER w AS DATE) - 1 AS prd_end_dt,
+       CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost,
+       CAST(lag(coalesce(prd_cost, 0)) OVER w AS INTEGER) AS previous_cost,
+       CAST(coalesce(prd_cost, 0) - lag(coalesce(prd_cost, 0)) OVER w AS INTEGER) AS cost_change
+FROM crm_prd_info
+WINDOW w AS (PARTITION BY upper(rtrim(prd_key)) ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST)
+"""
+
+SALES_WITH_PRODUCT_VERSION = _star("""
+SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_sales, s.sls_quantity,
+       s.sls_price, p.prd_id, p.prd_cost, p.prd_start_dt
+FROM silver_sales s LEFT JOIN silver_products p
+  ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.prd_key))
+ AND p.prd_start_dt <= s.sls_order_dt AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)
+""")
+
+APPROX_TOP_PRODUCTS = """
+SELECT sls_prd_key, CAST(count(*) AS BIGINT) AS approx_lines FROM crm_sales_details
+WHERE sls_prd_key IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
+"""

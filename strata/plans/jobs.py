@@ -18,6 +18,7 @@ from strata.plans import profiles as P
 from strata.plans import quality as Qc
 from strata.plans import silver as S
 from strata.session import now, today
+from strata.sources import extract as X
 from strata.sources.tables import read_raw, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
@@ -337,3 +338,18 @@ def sales_with_product_version(spark: SparkSession, source_dir: str) -> DataFram
     ts = now()
     return P.sales_with_product_version(S.silver_sales(_raw(spark, source_dir, "crm_sales_details"), ts),
                                         S.silver_products(_raw(spark, source_dir, "crm_prd_info"), ts))
+
+
+# ---------------------------------------------------------------- sales extracts
+
+def parse_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed sales rows of the well-formed lines of the sales extract."""
+    return X.parse_sales_extract(_raw(spark, source_dir, "crm_sales_extract"))
+
+
+def quarantine_sales_extract(spark: SparkSession, source_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the malformed extract lines, with reason and field, to a reject table and return it."""
+    wh = warehouse or Warehouse.scratch(spark, "quarantine")
+    rejects = X.quarantine_sales_extract(_raw(spark, source_dir, "crm_sales_extract"))
+    return wh.full_refresh(rejects, "bronze", "crm_sales_extract_rejects")

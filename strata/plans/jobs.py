@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold as G
 from strata.plans import reports as R
+from strata.plans import pipeline as L
 from strata.plans import profiles as P
 from strata.plans import quality as Qc
 from strata.plans import silver as S
@@ -353,3 +354,29 @@ def quarantine_sales_extract(spark: SparkSession, source_dir: str,
     wh = warehouse or Warehouse.scratch(spark, "quarantine")
     rejects = X.quarantine_sales_extract(_raw(spark, source_dir, "crm_sales_extract"))
     return wh.full_refresh(rejects, "bronze", "crm_sales_extract_rejects")
+
+
+# ---------------------------------------------------------------- layer loads
+
+def load_silver(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+                load_ts: _dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh all six silver tables, reading the raw tables as bronze; returns row counts."""
+    wh = warehouse or Warehouse.scratch(spark, "load_silver")
+    return L.load_silver(wh, as_of or today(), load_ts or now(), bronze=read_raw_tables(spark, source_dir))
+
+
+def build_gold(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+               load_ts: _dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load silver from the raw tables, then publish the gold star schema; returns gold row counts."""
+    wh = warehouse or Warehouse.scratch(spark, "build_gold")
+    L.load_silver(wh, as_of or today(), load_ts or now(), bronze=read_raw_tables(spark, source_dir))
+    return L.build_gold(wh)
+
+
+def append_sales_extract(spark: SparkSession, source_dir: str, load_ts: _dt.datetime | None = None,
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Seed silver sales from the raw sales lines, then append the sales extract exactly once."""
+    wh = warehouse or Warehouse.scratch(spark, "append_extract")
+    ts = load_ts or now()
+    L.seed_silver_sales(wh, _raw(spark, source_dir, "crm_sales_details"), ts)
+    return L.append_sales_extract(wh, _raw(spark, source_dir, "crm_sales_extract"), ts)

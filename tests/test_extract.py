@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 from strata.plans import jobs
 from strata.sources import extract as X
 from strata.sources import sql as XQ

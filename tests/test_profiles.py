@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from strata.plans import jobs
 from strata.plans import sql as Q
 

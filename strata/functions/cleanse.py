@@ -120,13 +120,19 @@ def int_to_date(c) -> Column:
     """``yyyymmdd`` integer to a date.
 
     NULL when the value is 0, when its decimal text is not 8 characters long
-    (sign included) or when it is no calendar date.
+    (sign included) or when it is no calendar date.  Computed with integer
+    arithmetic and an explicit month-length check rather than by parsing text:
+    a positive 8-digit value has a 4-digit year, so ``make_date`` only sees
+    valid dates.
     """
-    text = _col(c).cast("string")
-    return F.when(
-        (_col(c) != F.lit(0)) & (F.length(text) == F.lit(8)),
-        F.try_to_date(text, "yyyyMMdd"),
-    )
+    v = _col(c)
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = ((v >= F.lit(10_000_000)) & (v <= F.lit(99_999_999))
+             & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_length))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def null_future_date(c, as_of: _dt.date) -> Column:

@@ -78,6 +78,12 @@ def previous_value(value: _ColumnLike, start: _ColumnLike, keys: Sequence[_Colum
 
 def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
                   num_partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N without gaps in the order ``order_by`` (see :func:`number_rows`)."""
+    return number_rows(df, order_by, name, num_partitions)[0]
+
+
+def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
+                num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """Number all rows 1..N without gaps in the order ``order_by``.
 
     Gives the same numbering as ``row_number()`` over a global window, but
@@ -96,7 +102,8 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
 
     ``order_by`` must give a total order for a reproducible result; rows that
     tie take consecutive numbers in an unspecified order.  The session needs a
-    ``spark.checkpoint.dir``.  The returned frame has ``name`` first.
+    ``spark.checkpoint.dir``.  Returns the keyed frame (``name`` first) and
+    its row count, which the per-partition counts give for free.
     """
     ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
               else df.repartitionByRange(*order_by))
@@ -120,4 +127,4 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
     else:
         shift_col = F.lit(0)
     key = (F.col("__pos") + shift_col + F.lit(1)).cast("bigint")
-    return indexed.select(key.alias(name), *[F.col(c) for c in df.columns])
+    return indexed.select(key.alias(name), *[F.col(c) for c in df.columns]), running

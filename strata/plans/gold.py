@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import conform_key, prefer_master
-from strata.operators.dimensional import surrogate_key
+from strata.operators.dimensional import number_rows
 from strata.operators.relational import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_raw_tables
@@ -63,9 +63,15 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     Rows sharing a customer id (several ERP matches) take consecutive keys,
     ordered by their remaining columns.
     """
+    return dim_customers_counted(customers, demographics, locations)[0]
+
+
+def dim_customers_counted(customers: DataFrame, demographics: DataFrame,
+                          locations: DataFrame) -> tuple[DataFrame, int]:
+    """The customer dimension and its row count."""
     base = dim_customers_unkeyed(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in CUSTOMER_ORDER]
-    return surrogate_key(base, order, "customer_key")
+    return number_rows(base, order, "customer_key")
 
 
 def dim_products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -93,9 +99,14 @@ PRODUCT_ORDER = ["start_date", "product_number", "product_id", "product_name", "
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension with ``product_key`` 1..N by start date, then product number."""
+    return dim_products_counted(products, categories)[0]
+
+
+def dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """The product dimension and its row count."""
     base = dim_products_unkeyed(products, categories)
     order = [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER]
-    return surrogate_key(base, order, "product_key")
+    return number_rows(base, order, "product_key")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
@@ -152,10 +163,9 @@ class Star:
 def build_star(silver: dict[str, DataFrame],
                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
     """Dimensions first (materialised with their keys), then the fact on top of them."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    customer_rows = customers.count()
-    product_rows = products.count()
+    customers, customer_rows = dim_customers_counted(
+        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products, product_rows = dim_products_counted(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = fact_sales(silver["crm_sales_details"], products, customers,
                       product_rows=product_rows, customer_rows=customer_rows,
                       max_broadcast_rows=max_broadcast_rows)

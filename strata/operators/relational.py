@@ -7,8 +7,9 @@ Thin where Spark already says it all; the value added is in three places:
 * :func:`anti_join` reports NULL keys as orphans (a ``left_anti`` join), with
   the SQL ``NOT IN`` behaviour available on request;
 * :func:`lookup_join` broadcasts a lookup table only behind an explicit row
-  count check and otherwise lets Spark shuffle both sides, with adaptive
-  execution splitting skewed partitions.
+  count check; beyond it both sides are shuffled on the key and the keys that
+  carry a large share of the big side are salted (:func:`salted_left_join`),
+  so a hot key is split over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ from strata.functions.cleanse import conform_key
 
 # Broadcast a lookup only when it has at most this many rows (checked by count).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# A join key is hot when it carries at least this share of the big side's rows;
+# there are at most 1 / HOT_KEY_SHARE such keys, so their list is small by construction.
+HOT_KEY_SHARE = 0.001
+# Hot keys are spread over this many salts (and their lookup rows copied as often).
+DEFAULT_SALTS = 32
 
 
 def _c(c) -> Column:
@@ -71,21 +77,60 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if small else df
 
 
+def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
+    """Keys carrying at least ``share`` of the rows of ``df`` (at most ``1 / share`` keys).
+
+    One partially aggregated count per key; only the hot keys reach the driver.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.groupBy(key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    return [r["__k"] for r in counts.filter((F.col("__n") >= F.lit(share * total))
+                                            & F.col("__k").isNotNull()).collect()]
+
+
+def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: Column,
+                     hot: list, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Left join that spreads each hot key's big-side rows over ``salts`` tasks.
+
+    Big-side rows of a hot key get a salt from a hash of the whole row (stable
+    on task retries); the lookup rows of hot keys are copied once per salt, all
+    other rows keep salt 0.  Every big row still meets every lookup row of its
+    key, so the result equals the plain left join.
+    """
+    if not hot:
+        return big.join(lookup, big_key == lookup_key, "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    left = big.withColumn("__salt", F.when(big_key.isin(hot), F.pmod(row_hash, F.lit(salts)))
+                          .otherwise(F.lit(0)).cast("int"))
+    copies = F.when(lookup_key.isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    right = lookup.withColumn("__lsalt", F.explode(copies))
+    joined = left.join(right, (big_key == lookup_key) & (F.col("__salt") == F.col("__lsalt")), "left")
+    return joined.drop("__salt", "__lsalt")
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
-                text_key: bool = False, how: str = "left",
+                text_key: bool = False,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                lookup_rows: int | None = None) -> DataFrame:
+                lookup_rows: int | None = None, salts: int = DEFAULT_SALTS,
+                hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """Join ``lookup`` onto ``df`` by one key, keeping every ``df`` row (left join).
 
     ``text_key`` compares the keys ignoring case and trailing spaces.  NULL
     never matches; a repeated lookup key multiplies rows.  The lookup side is
-    broadcast only behind a row-count check; beyond it Spark shuffles both
-    sides and adaptive execution splits skewed keys.
+    broadcast when a row count proves it small; otherwise both sides are
+    shuffled on the key, with the hot keys of ``df`` salted so no single task
+    receives a key that carries a large share of the rows.
     """
     lk, rk = _c(left_key), _c(right_key)
-    cond = conform_key(lk) == conform_key(rk) if text_key else lk == rk
-    right = maybe_broadcast(lookup, max_broadcast_rows, lookup_rows)
-    return df.join(right, cond, how)
+    if text_key:
+        lk, rk = conform_key(lk), conform_key(rk)
+    small = lookup_rows <= max_broadcast_rows if lookup_rows is not None \
+        else row_count_at_most(lookup, max_broadcast_rows)
+    if small:
+        return df.join(F.broadcast(lookup), lk == rk, "left")
+    return salted_left_join(df, lookup, lk, rk, hot_keys(df, lk, hot_share), salts)
 
 
 def semi_join(df: DataFrame, other: DataFrame, left_key, right_key, text_key: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import conform_key, prefer_master
 from strata.operators.dimensional import number_rows
-from strata.operators.relational import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join, maybe_broadcast
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_raw_tables
 from strata.session import now, today
@@ -116,15 +116,15 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
 
     Product numbers compare ignoring case and trailing spaces, customer ids
     exactly; NULL never matches, every match adds a row, no match leaves the
-    key NULL.  A sale links to the current product version.
+    key NULL.  A sale links to the current product version.  Each lookup is
+    broadcast when its counted size allows, else salted on hot keys.
     """
     prod = products.select(F.col("product_key"), F.col("product_number"))
     cust = customers.select(F.col("customer_key"), F.col("customer_id"))
-    prod = maybe_broadcast(prod, max_broadcast_rows, product_rows)
-    cust = maybe_broadcast(cust, max_broadcast_rows, customer_rows)
-    joined = (sales
-              .join(prod, conform_key("sls_prd_key") == conform_key("product_number"), "left")
-              .join(cust, F.col("sls_cust_id") == F.col("customer_id"), "left"))
+    joined = lookup_join(sales, prod, "sls_prd_key", "product_number", text_key=True,
+                         max_broadcast_rows=max_broadcast_rows, lookup_rows=product_rows)
+    joined = lookup_join(joined, cust, "sls_cust_id", "customer_id",
+                         max_broadcast_rows=max_broadcast_rows, lookup_rows=customer_rows)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -151,13 +151,15 @@ class Star:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
                 "fact_sales": self.fact_sales}
 
-    def fact_with_dimensions(self) -> DataFrame:
+    def fact_with_dimensions(self, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
         """Fact rows with their customer and product attributes (left joins on surrogate keys)."""
-        cust = maybe_broadcast(self.dim_customers.drop("customer_id"), known_rows=self.customer_rows)
-        prod = maybe_broadcast(self.dim_products, known_rows=self.product_rows)
-        return (self.fact_sales
-                .join(cust, "customer_key", "left")
-                .join(prod, "product_key", "left"))
+        cust = self.dim_customers.withColumnRenamed("customer_key", "__ck").drop("customer_id")
+        prod = self.dim_products.withColumnRenamed("product_key", "__pk")
+        joined = lookup_join(self.fact_sales, cust, "customer_key", "__ck",
+                             max_broadcast_rows=max_broadcast_rows, lookup_rows=self.customer_rows)
+        joined = lookup_join(joined, prod, "product_key", "__pk",
+                             max_broadcast_rows=max_broadcast_rows, lookup_rows=self.product_rows)
+        return joined.drop("__ck", "__pk")
 
 
 def build_star(silver: dict[str, DataFrame],

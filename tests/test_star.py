@@ -35,3 +35,20 @@ def test_silver_tables(spark, request, which, job, sql):
 def test_gold_and_flagship(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same_rows(job(spark, source), sql, source)
+
+
+def test_salted_lookups_equal_broadcast_lookups(spark, odd_dir):
+    from helpers import rows_of
+    from strata.operators import relational as R
+    from strata.plans import gold as G
+
+    star = G.star_from_raw(spark, odd_dir)
+    silver_sales = star.fact_sales  # the broadcast build
+    salted = G.fact_sales(
+        G.build_silver(G.read_raw_tables(spark, odd_dir), G.today(), G.now())["crm_sales_details"],
+        star.dim_products, star.dim_customers, max_broadcast_rows=0)
+    assert rows_of(salted)[1] == rows_of(silver_sales)[1]
+    hot = R.hot_keys(silver_sales, silver_sales["product_key"], 0.01)
+    assert hot, "the odd sales carry hot products"
+    wide_salted = star.fact_with_dimensions(max_broadcast_rows=0)
+    assert rows_of(wide_salted)[1] == rows_of(star.fact_with_dimensions())[1]

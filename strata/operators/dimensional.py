@@ -5,7 +5,8 @@
   ``WindowGroupLimit`` before the shuffle, so a hot key is cut down to one
   row per input partition before it moves.
 * :func:`derive_end_date` closes each version the day before the next one
-  starts (``lead`` over the version history of one key).
+  starts; :func:`key_sequence` gives lead, lag and version numbers per key and
+  splits a key that is too large for one task over several.
 * :func:`surrogate_key` numbers all rows 1..N without gaps in a global order
   *without* funnelling the rows through one task: rows are range-partitioned
   by the order, numbered within their partition, and shifted by the running
@@ -42,38 +43,21 @@ def dedup_latest(df: DataFrame, keys: Sequence[_ColumnLike], latest_by: _ColumnL
               .drop("__rank"))
 
 
-def next_start_end_date(start: _ColumnLike, keys: Sequence[_ColumnLike],
-                        tie_break: Sequence[_ColumnLike] = ()) -> Column:
-    """End date of a version: the next version's start date minus one day.
+def derive_end_date(df: DataFrame, keys: Sequence[_ColumnLike], start: _ColumnLike,
+                    name: str = "end_date", tie_break: Sequence[_ColumnLike] = (),
+                    max_group_rows: int | None = None) -> DataFrame:
+    """Add ``name``: the day before the next version of the same key starts (NULL for the last).
 
     Versions are the rows sharing ``keys`` ordered by ``start`` (ties broken by
-    ``tie_break``); the last version gets NULL.
+    ``tie_break``).  Keys too large for one task are split (see :func:`key_sequence`).
     """
-    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(
-        _c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tie_break])
-    return F.date_sub(F.lead(_c(start)).over(w).cast("date"), 1)
-
-
-def derive_end_date(df: DataFrame, keys: Sequence[_ColumnLike], start: _ColumnLike,
-                    name: str = "end_date", tie_break: Sequence[_ColumnLike] = ()) -> DataFrame:
-    """Add ``name``: the day before the next version of the same key starts."""
-    return df.withColumn(name, next_start_end_date(start, keys, tie_break))
-
-
-def version_number(start: _ColumnLike, keys: Sequence[_ColumnLike],
-                   tie_break: Sequence[_ColumnLike] = ()) -> Column:
-    """1, 2, ... per key in start order."""
-    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(
-        _c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tie_break])
-    return F.row_number().over(w)
-
-
-def previous_value(value: _ColumnLike, start: _ColumnLike, keys: Sequence[_ColumnLike],
-                   tie_break: Sequence[_ColumnLike] = ()) -> Column:
-    """The value of the previous version of the same key (NULL for the first)."""
-    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(
-        _c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tie_break])
-    return F.lag(_c(value)).over(w)
+    key = F.struct(*[_c(k) for k in keys]) if len(keys) > 1 else _c(keys[0])
+    order = [_c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tie_break]]
+    tagged = df.withColumn("__start", _c(start))
+    limits = {} if max_group_rows is None else {"max_group_rows": max_group_rows}
+    seq = key_sequence(tagged, key, order, lead_cols=["__start"], **limits)
+    return (seq.withColumn(name, F.date_sub(F.col("next___start").cast("date"), 1))
+            .drop("__start", "next___start"))
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str,
@@ -128,3 +112,112 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
         shift_col = F.lit(0)
     key = (F.col("__pos") + shift_col + F.lit(1)).cast("bigint")
     return indexed.select(key.alias(name), *[F.col(c) for c in df.columns]), running
+
+
+# Largest key group a single task may hold when computing per-key sequences.
+MAX_GROUP_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, key: Column) -> int:
+    """Rows in the largest group of ``key`` (0 for an empty frame); one partial aggregation."""
+    top = (df.groupBy(key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+           .agg(F.max("__n")).first()[0])
+    return int(top or 0)
+
+
+def key_sequence(df: DataFrame, key: Column, order: Sequence[Column], *,
+                 lead_cols: Sequence[str] = (), lag_cols: Sequence[str] = (),
+                 number: str | None = None, max_group_rows: int = MAX_GROUP_ROWS,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Per-key sequence columns: ``next_<c>`` (lead), ``prev_<c>`` (lag) and a 1-based ``number``.
+
+    Rows sharing ``key`` (NULL keys form one group) are ordered by ``order``;
+    ties take an unspecified order.  When no key holds more than
+    ``max_group_rows`` rows this is a plain window per key.  Otherwise one hot
+    key would land whole in one task, so the rows are range-partitioned by
+    (key, order) -- a hot key then spans several partitions -- and the
+    sequence is computed inside each partition and stitched across partition
+    edges from one small row per partition edge.
+    """
+    if largest_group(df, key) <= max_group_rows:
+        return _window_sequence(df, key, order, lead_cols, lag_cols, number)
+    return _ranged_sequence(df, key, order, lead_cols, lag_cols, number, num_partitions)
+
+
+def _window_sequence(df, key, order, lead_cols, lag_cols, number):
+    w = Window.partitionBy(key).orderBy(*order)
+    extra = [F.lead(c).over(w).alias(f"next_{c}") for c in lead_cols]
+    extra += [F.lag(c).over(w).alias(f"prev_{c}") for c in lag_cols]
+    if number:
+        extra.append(F.row_number().over(w).alias(number))
+    return df.select("*", *extra)
+
+
+def _literal_map(values: dict, value_type) -> Column:
+    """A literal map from partition id to a value (one entry per non-empty partition)."""
+    return F.create_map(*[x for part, v in values.items() for x in (F.lit(part), F.lit(v).cast(value_type))])
+
+
+def _ranged_sequence(df, key, order, lead_cols, lag_cols, number, num_partitions):
+    base = df.columns
+    src = df.select("*", key.alias("__key"), F.monotonically_increasing_id().alias("__uid"))
+    sort = [F.col("__key").asc_nulls_first(), *order, F.col("__uid").asc()]
+    ranged = src.repartitionByRange(num_partitions, *sort) if num_partitions else src.repartitionByRange(*sort)
+    indexed = (ranged.sortWithinPartitions(*sort)
+               .select("*", F.spark_partition_id().alias("__part"),
+                       F.monotonically_increasing_id().alias("__pos"))
+               .checkpoint(eager=True))
+    types = {f.name: f.dataType for f in indexed.schema.fields}
+    carried = list(dict.fromkeys([*lead_cols, *lag_cols]))
+
+    # first and last row of every partition, and how many rows its first and last key hold there
+    bounds = indexed.groupBy("__part").agg(F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi"),
+                                           F.count(F.lit(1)).alias("__rows"))
+    edges = (indexed.join(F.broadcast(bounds), "__part")
+             .filter((F.col("__pos") == F.col("__lo")) | (F.col("__pos") == F.col("__hi")))
+             .select("__part", "__pos", "__lo", "__hi", "__rows", "__key", *carried).collect())
+    first = {r["__part"]: r for r in edges if r["__pos"] == r["__lo"]}
+    last = {r["__part"]: r for r in edges if r["__pos"] == r["__hi"]}
+    edge_keys = F.broadcast(indexed.sparkSession.createDataFrame(
+        [(p, first[p]["__key"], last[p]["__key"]) for p in first],
+        f"__part int, __fk {types['__key'].simpleString()}, __lk {types['__key'].simpleString()}"))
+    runs = {r["__part"]: r for r in indexed.join(edge_keys, "__part").groupBy("__part").agg(
+        F.count_if(F.col("__key").eqNullSafe(F.col("__fk"))).alias("__first_run"),
+        F.count_if(F.col("__key").eqNullSafe(F.col("__lk"))).alias("__last_run")).collect()}
+
+    # walk the partitions in order: carry the last key's values and its running row count
+    parts = sorted(first)
+    offset, prev_row, next_row = {}, {}, {}
+    carry = None
+    for i, p in enumerate(parts):
+        if carry is not None and carry[0] == first[p]["__key"]:
+            offset[p], prev_row[p] = carry[2], carry[1]
+        else:
+            offset[p], prev_row[p] = 0, None
+        one_key = first[p]["__key"] == last[p]["__key"]
+        run = offset[p] + runs[p]["__first_run"] if one_key else runs[p]["__last_run"]
+        carry = (last[p]["__key"], last[p], run)
+        next_row[p] = first[parts[i + 1]] if i + 1 < len(parts) else None
+
+    def edge_map(rows: dict, column: str) -> Column:
+        return F.element_at(_literal_map({p: (r[column] if r is not None else None) for p, r in rows.items()},
+                                         types[column]), F.col("__part"))
+
+    w = Window.partitionBy("__part").orderBy("__pos")
+    key_col = F.col("__key")
+    extra = []
+    for c in lead_cols:
+        inside = F.when(F.lead("__key").over(w).eqNullSafe(key_col), F.lead(c).over(w))
+        across = F.when(F.lead("__pos").over(w).isNull() & edge_map(next_row, "__key").eqNullSafe(key_col),
+                        edge_map(next_row, c))
+        extra.append(F.when(F.lead("__pos").over(w).isNull(), across).otherwise(inside).alias(f"next_{c}"))
+    for c in lag_cols:
+        inside = F.when(F.lag("__key").over(w).eqNullSafe(key_col), F.lag(c).over(w))
+        across = F.when(edge_map(prev_row, "__key").eqNullSafe(key_col), edge_map(prev_row, c))
+        extra.append(F.when(F.lag("__pos").over(w).isNull(), across).otherwise(inside).alias(f"prev_{c}"))
+    if number:
+        within = F.row_number().over(Window.partitionBy("__part", "__key").orderBy("__pos"))
+        shift = F.when(key_col.eqNullSafe(edge_map(first, "__key")),
+                       F.element_at(_literal_map(offset, types["__pos"]), F.col("__part"))).otherwise(F.lit(0))
+        extra.append((within + shift).cast("int").alias(number))
+    return indexed.select(*base, *extra)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.operators.dimensional import next_start_end_date, previous_value, version_number
 from strata.operators.relational import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from strata.plans.quality import inconsistent_measures
+from strata.plans.silver import product_versions
 
 # Coded columns of the raw tables, profiled by profile_code_domains.
 CODED_COLUMNS = {
@@ -95,12 +95,12 @@ def preview_product_validity(products: DataFrame, keys: Sequence[str] | None = N
     versions to show, all of them when ``None``.  The key filter only keeps or
     drops whole version histories, so Spark applies it before the window.
     """
-    end = next_start_end_date("prd_start_dt", keys=[C.conform_key("prd_key")], tie_break=["prd_id"])
-    out = products.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", end.alias("derived_end_dt"))
     if keys is not None:
         wanted = [k.rstrip(" ").upper() for k in keys]
-        out = out.filter(C.conform_key("prd_key").isin(wanted))
-    return out
+        products = products.filter(C.conform_key("prd_key").isin(wanted))
+    end = F.date_sub(F.col("next_prd_start_dt").cast("date"), 1)
+    return product_versions(products).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
+                                             end.alias("derived_end_dt"))
 
 
 def _like_literal(pattern: str) -> str:
@@ -152,25 +152,27 @@ def approx_top_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("approx_lines") >= F.lit(min_share * total))
 
 
-def product_cost_history(products_raw: DataFrame) -> DataFrame:
+def product_cost_history(products_raw: DataFrame, max_group_rows: int | None = None) -> DataFrame:
     """Per product version: its number in the key's history and the cost change from the previous one.
 
     Versions are the rows sharing a raw key (compared like the end-date rule),
     ordered by start date; costs are the silver costs (missing cost is 0).
     """
-    key = [C.conform_key("prd_key")]
-    cost = C.default_if_null("prd_cost", 0).cast("int")
-    history = products_raw.select(
+    costed = products_raw.withColumn("__cost", C.default_if_null("prd_cost", 0).cast("int"))
+    limits = {} if max_group_rows is None else {"max_group_rows": max_group_rows}
+    history = product_versions(costed, lead_cols=("prd_start_dt",), lag_cols=("__cost",),
+                               number="version_no", **limits)
+    return history.select(
         "prd_id",
         C.split_category_id("prd_key").alias("cat_id"),
         C.split_product_number("prd_key").alias("prd_key"),
-        version_number("prd_start_dt", key, tie_break=["prd_id"]).cast("int").alias("version_no"),
+        F.col("version_no").cast("int").alias("version_no"),
         C.timestamp_to_date("prd_start_dt").alias("prd_start_dt"),
-        next_start_end_date("prd_start_dt", key, tie_break=["prd_id"]).alias("prd_end_dt"),
-        cost.alias("prd_cost"),
-        previous_value(cost, "prd_start_dt", key, tie_break=["prd_id"]).cast("int").alias("previous_cost"),
+        F.date_sub(F.col("next_prd_start_dt").cast("date"), 1).alias("prd_end_dt"),
+        F.col("__cost").alias("prd_cost"),
+        F.col("prev___cost").alias("previous_cost"),
+        (F.col("__cost") - F.col("prev___cost")).alias("cost_change"),
     )
-    return history.withColumn("cost_change", F.col("prd_cost") - F.col("previous_cost"))
 
 
 def sales_with_product_version(sales: DataFrame, products: DataFrame,

@@ -43,22 +43,26 @@ def check_product_id_keys(products: DataFrame) -> DataFrame:
     return check_primary_key(products, "prd_id")
 
 
-def _edge_spaced_values(df: DataFrame, table_name: str) -> DataFrame:
+def _edge_spaced_values(df: DataFrame, table_name: str, side: str = "both") -> DataFrame:
     """(table_name, column_name, value) for every string value with edge spaces, one scan."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not cols:
         return None
+    strip = {"both": F.trim, "leading": F.ltrim, "trailing": F.rtrim}[side]
     items = F.array(*[
-        F.when(F.col(c) != F.trim(F.col(c)),
+        F.when(F.col(c) != strip(F.col(c)),
                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
         for c in cols])
     return (df.select(F.explode(F.filter(items, lambda x: x.isNotNull())).alias("x"))
             .select(F.lit(table_name).alias("table_name"), "x.column_name", "x.value"))
 
 
-def check_untrimmed_text(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Text values with leading or trailing spaces, per table and column, with row counts."""
-    parts = [p for name, df in tables.items() if (p := _edge_spaced_values(df, name)) is not None]
+def check_untrimmed_text(tables: Mapping[str, DataFrame], side: str = "both") -> DataFrame:
+    """Text values with leading or trailing spaces, per table and column, with row counts.
+
+    ``side`` is 'both' (default), 'leading' or 'trailing'.
+    """
+    parts = [p for name, df in tables.items() if (p := _edge_spaced_values(df, name, side)) is not None]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

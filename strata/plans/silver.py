@@ -3,8 +3,10 @@
 Every rule is a single ``select`` over the raw row, so each output column
 reads raw values (sales repair and price derivation both see the raw
 amounts).  Only two tables need a shuffle: customers (latest version per
-id) and products (end dates from the next version's start).  Sales and the
-three ERP tables are map-only projections.
+id) and products (end dates from the next version's start, computed per key
+by :func:`strata.operators.dimensional.key_sequence`, which splits a key
+too large for one task over several).  Sales and the three ERP tables are
+map-only projections.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.operators.dimensional import dedup_latest, next_start_end_date
+from strata.operators.dimensional import MAX_GROUP_ROWS, dedup_latest, key_sequence
 
 
 def load_stamp(load_ts: _dt.datetime) -> Column:
@@ -45,15 +47,31 @@ def silver_customers(raw: DataFrame, load_ts: _dt.datetime) -> DataFrame:
     )
 
 
-def silver_products(raw: DataFrame, load_ts: _dt.datetime) -> DataFrame:
+def version_order() -> list[Column]:
+    """Order of a product key's versions: start, then version id."""
+    return [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+
+
+def product_versions(raw: DataFrame, lead_cols=("prd_start_dt",), lag_cols=(), number: str | None = None,
+                     max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Raw product rows with per-key sequence columns over their version history.
+
+    Versions are the rows of one raw key (compared ignoring case and trailing
+    spaces; NULL keys form one group) in start order, ties by version id.
+    """
+    return key_sequence(raw, C.conform_key("prd_key"), version_order(), lead_cols=lead_cols,
+                        lag_cols=lag_cols, number=number, max_group_rows=max_group_rows)
+
+
+def silver_products(raw: DataFrame, load_ts: _dt.datetime, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Product versions with split key, default cost, decoded line and derived end date.
 
     A version's end is the day before the next version of the same full raw
     key starts (keys compare ignoring case and trailing spaces, NULL keys form
     one group); the last version stays open (NULL).  The source end is ignored.
     """
-    end = next_start_end_date("prd_start_dt", keys=[C.conform_key("prd_key")], tie_break=["prd_id"])
-    return raw.select(
+    end = F.date_sub(F.col("next_prd_start_dt").cast("date"), 1)
+    return product_versions(raw, max_group_rows=max_group_rows).select(
         "prd_id",
         C.split_category_id("prd_key").alias("cat_id"),
         C.split_product_number("prd_key").alias("prd_key"),

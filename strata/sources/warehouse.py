@@ -66,6 +66,20 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet")
 
+    def define_tables(self, layer: str, ddls: dict[str, str], reset: bool = False) -> None:
+        """Create the layer and its empty typed tables, replacing existing ones.
+
+        With ``reset`` the layer database is dropped first, tables and all.
+        """
+        if reset:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
+        for table, ddl in ddls.items():
+            self.define_table(layer, table, ddl, replace=True)
+
+    def publish_view(self, df: DataFrame, name: str) -> None:
+        """Expose ``df`` under ``name`` for SQL users and other queries (session scope)."""
+        df.createOrReplaceTempView(name)
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 

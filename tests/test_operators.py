@@ -155,3 +155,63 @@ def test_surrogate_key_never_gathers_rows_in_one_partition(spark):
     assert n == 5000
     assert "SinglePartition" not in _plan(keyed)
     assert keyed.agg(F.min("k"), F.max("k"), F.countDistinct("k")).first() == (1, 5000, 5000)
+
+
+def test_untrimmed_sides(spark):
+    from strata.plans.quality import check_untrimmed_text
+    df = spark.createDataFrame([(" a",), ("a ",), ("a",), ("\ta",), (None,)], "v string")
+    both = {r.value for r in check_untrimmed_text({"t": df}).collect()}
+    leading = {r.value for r in check_untrimmed_text({"t": df}, side="leading").collect()}
+    assert both == {" a", "a "} and leading == {" a"}
+
+
+def test_define_tables_and_views(spark, tmp_path):
+    from strata.sources.schemas import SILVER_DDL
+    from strata.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="t_def_")
+    wh.define_tables("silver", SILVER_DDL)
+    assert wh.table("silver", "crm_sales_details").count() == 0
+    assert wh.table("silver", "crm_cust_info").columns[-1] == "dwh_create_date"
+    wh.define_tables("silver", {"only": "a int"}, reset=True)
+    assert not wh.exists("silver", "crm_cust_info") and wh.exists("silver", "only")
+    wh.publish_view(spark.range(3), "t_def_view")
+    assert spark.sql("SELECT count(*) FROM t_def_view").first()[0] == 3
+
+
+def test_key_sequence_split_over_partitions_equals_window(spark):
+    # made-up rows: one key holds most rows, with exact copies, NULL keys and tied orders
+    rows = [("HOT", i % 50, i % 7) for i in range(400)] + [("HOT", 3, 3)] * 30 + \
+           [(None, i, i) for i in range(20)] + [("b", 1, 1), ("b", 1, 1), ("c", None, 2), ("c", 5, None)]
+    df = spark.createDataFrame(rows, "k string, s int, v int")
+    order = [F.col("s").asc_nulls_first(), F.col("v").asc_nulls_first()]
+    args = dict(lead_cols=["s"], lag_cols=["v"], number="n")
+    plain = D.key_sequence(df, F.col("k"), order, **args)
+    split = D.key_sequence(df, F.col("k"), order, max_group_rows=10, num_partitions=9, **args)
+    def canon(frame):
+        return sorted(((r.k is None, r.k or "", r.s is None, r.s or 0, r.v is None, r.v or 0,
+                        r.next_s, r.prev_v, r.n) for r in frame.collect()),
+                      key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
+    assert canon(split) == canon(plain)
+
+
+def test_product_history_split_equals_window(spark, odd_dir):
+    from strata.plans import profiles as P
+    raw = read_raw(spark, odd_dir, "crm_prd_info")
+    plain = P.product_cost_history(raw)
+    split = P.product_cost_history(raw, max_group_rows=1)
+    cols = plain.columns
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, split.select(*cols).collect()), key=key) == \
+        sorted(map(tuple, plain.collect()), key=key)
+    ends_plain = S.silver_products(raw, now()).drop("dwh_create_date")
+    ends_split = S.silver_products(raw, now(), max_group_rows=1).drop("dwh_create_date")
+    assert sorted(map(tuple, ends_split.collect()), key=key) == sorted(map(tuple, ends_plain.collect()), key=key)
+
+
+def test_derive_end_date_operator(spark):
+    rows = [("a", dt.date(2011, 7, 1), 1), ("a", dt.date(2012, 7, 1), 2), ("b", dt.date(2012, 1, 1), 3)]
+    df = spark.createDataFrame(rows, "k string, s date, i int")
+    for limit in (None, 0):
+        got = {r.i: r.end_date for r in D.derive_end_date(df, ["k"], "s", tie_break=["i"],
+                                                           max_group_rows=limit).collect()}
+        assert got == {1: dt.date(2012, 6, 30), 2: None, 3: None}

@@ -91,37 +91,59 @@ def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
 
 
 def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: Column,
-                     hot: list, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Left join that spreads each hot key's big-side rows over ``salts`` tasks.
-
-    Big-side rows of a hot key get a salt from a hash of the whole row (stable
-    on task retries); the lookup rows of hot keys are copied once per salt, all
-    other rows keep salt 0.  Every big row still meets every lookup row of its
-    key, so the result equals the plain left join.
+                     hot: list, salts: int = DEFAULT_SALTS, lookup_hot: list = ()) -> DataFrame:
+    """Left join that splits hot keys over ``salts`` tasks; equals the plain left join.
+
+    * Keys hot on the big side (``hot``): their big rows get a salt from a hash
+      of the whole row (stable on task retries) and their lookup rows are
+      copied once per salt.
+    * Keys hot only on the lookup side (``lookup_hot``, e.g. many copies of one
+      key): their lookup rows are salted and their big rows copied instead.
+      Such a key always has a match, so an inner join on the salted parts
+      keeps left-join semantics.
+    All other rows join as usual.
     """
-    if not hot:
+    lookup_only = [k for k in lookup_hot if k not in set(hot)]
+    if not hot and not lookup_only:
         return big.join(lookup, big_key == lookup_key, "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    left = big.withColumn("__salt", F.when(big_key.isin(hot), F.pmod(row_hash, F.lit(salts)))
-                          .otherwise(F.lit(0)).cast("int"))
-    copies = F.when(lookup_key.isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    right = lookup.withColumn("__lsalt", F.explode(copies))
-    joined = left.join(right, (big_key == lookup_key) & (F.col("__salt") == F.col("__lsalt")), "left")
-    return joined.drop("__salt", "__lsalt")
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    big_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    lookup_hash = F.pmod(F.xxhash64(*[F.col(c) for c in lookup.columns]), F.lit(salts))
+    if lookup_only:
+        split_big = big_key.isin(lookup_only)
+        rest = big.filter(~split_big | big_key.isNull())
+        copies = big.filter(split_big).withColumn("__salt", F.explode(every_salt))
+        parts = lookup.filter(lookup_key.isin(lookup_only)).withColumn("__lsalt", lookup_hash.cast("int"))
+        from_lookup_hot = (copies.join(parts, (big_key == lookup_key) & (F.col("__salt") == F.col("__lsalt")),
+                                       "inner").drop("__salt", "__lsalt"))
+        lookup = lookup.filter(~lookup_key.isin(lookup_only) | lookup_key.isNull())
+    else:
+        rest, from_lookup_hot = big, None
+    if hot:
+        left = rest.withColumn("__salt", F.when(big_key.isin(hot), big_hash).otherwise(F.lit(0)).cast("int"))
+        right = lookup.withColumn("__lsalt", F.explode(
+            F.when(lookup_key.isin(hot), every_salt).otherwise(F.array(F.lit(0)))))
+        joined = (left.join(right, (big_key == lookup_key) & (F.col("__salt") == F.col("__lsalt")), "left")
+                  .drop("__salt", "__lsalt"))
+    else:
+        joined = rest.join(lookup, big_key == lookup_key, "left")
+    return joined if from_lookup_hot is None else joined.unionByName(from_lookup_hot)
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
                 text_key: bool = False,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 lookup_rows: int | None = None, salts: int = DEFAULT_SALTS,
-                hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                hot_share: float = HOT_KEY_SHARE, salt_hot_keys: bool = True) -> DataFrame:
     """Join ``lookup`` onto ``df`` by one key, keeping every ``df`` row (left join).
 
     ``text_key`` compares the keys ignoring case and trailing spaces.  NULL
     never matches; a repeated lookup key multiplies rows.  The lookup side is
     broadcast when a row count proves it small; otherwise both sides are
-    shuffled on the key, with the hot keys of ``df`` salted so no single task
-    receives a key that carries a large share of the rows.
+    shuffled on the key, with the keys that carry a large share of either
+    side salted so no single task receives them whole.  ``salt_hot_keys``
+    off (needed for streaming inputs, which cannot be counted up front)
+    leaves skewed partitions to adaptive execution.
     """
     lk, rk = _c(left_key), _c(right_key)
     if text_key:
@@ -130,7 +152,10 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
         else row_count_at_most(lookup, max_broadcast_rows)
     if small:
         return df.join(F.broadcast(lookup), lk == rk, "left")
-    return salted_left_join(df, lookup, lk, rk, hot_keys(df, lk, hot_share), salts)
+    if not salt_hot_keys:
+        return df.join(lookup, lk == rk, "left")
+    return salted_left_join(df, lookup, lk, rk, hot_keys(df, lk, hot_share), salts,
+                            lookup_hot=hot_keys(lookup, rk, hot_share))
 
 
 def semi_join(df: DataFrame, other: DataFrame, left_key, right_key, text_key: bool = False) -> DataFrame:

@@ -22,24 +22,23 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import conform_key, prefer_master
 from strata.operators.dimensional import number_rows
-from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join, maybe_broadcast
+from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_raw_tables
 from strata.session import now, today
 
 
-def dim_customers_unkeyed(customers: DataFrame, demographics: DataFrame,
-                          locations: DataFrame) -> DataFrame:
+def dim_customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Customers enriched with ERP birth date, gender fallback and country (no key yet).
 
     Keys compare ignoring case and trailing spaces; repeated matches multiply
     rows.  Without a location row the country is NULL.
     """
-    c = customers.alias("c")
     d = demographics.select(F.col("cid").alias("d_cid"), "bdate", F.col("gen").alias("d_gen"))
     loc = locations.select(F.col("cid").alias("l_cid"), "cntry")
-    joined = (c.join(d, conform_key("c.cst_key") == conform_key("d_cid"), "left")
-               .join(loc, conform_key("c.cst_key") == conform_key("l_cid"), "left"))
+    joined = lookup_join(customers, d, "cst_key", "d_cid", text_key=True, max_broadcast_rows=max_broadcast_rows)
+    joined = lookup_join(joined, loc, "cst_key", "l_cid", text_key=True, max_broadcast_rows=max_broadcast_rows)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -66,19 +65,20 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return dim_customers_counted(customers, demographics, locations)[0]
 
 
-def dim_customers_counted(customers: DataFrame, demographics: DataFrame,
-                          locations: DataFrame) -> tuple[DataFrame, int]:
+def dim_customers_counted(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """The customer dimension and its row count."""
-    base = dim_customers_unkeyed(customers, demographics, locations)
+    base = dim_customers_unkeyed(customers, demographics, locations, max_broadcast_rows)
     order = [F.col(c).asc_nulls_first() for c in CUSTOMER_ORDER]
     return number_rows(base, order, "customer_key")
 
 
-def dim_products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
+def dim_products_unkeyed(products: DataFrame, categories: DataFrame,
+                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Current product versions with category attributes (no key yet)."""
     p = products.filter(F.col("prd_end_dt").isNull())
     cat = categories.select(F.col("id").alias("k_id"), "cat", "subcat", "maintenance")
-    joined = p.join(maybe_broadcast(cat), conform_key("cat_id") == conform_key("k_id"), "left")
+    joined = lookup_join(p, cat, "cat_id", "k_id", text_key=True, max_broadcast_rows=max_broadcast_rows)
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -102,16 +102,17 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dim_products_counted(products, categories)[0]
 
 
-def dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+def dim_products_counted(products: DataFrame, categories: DataFrame,
+                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """The product dimension and its row count."""
-    base = dim_products_unkeyed(products, categories)
+    base = dim_products_unkeyed(products, categories, max_broadcast_rows)
     order = [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER]
     return number_rows(base, order, "product_key")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
                product_rows: int | None = None, customer_rows: int | None = None,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_hot_keys: bool = True) -> DataFrame:
     """Sales lines with natural keys swapped for the dimensions' surrogate keys.
 
     Product numbers compare ignoring case and trailing spaces, customer ids
@@ -122,9 +123,11 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
     prod = products.select(F.col("product_key"), F.col("product_number"))
     cust = customers.select(F.col("customer_key"), F.col("customer_id"))
     joined = lookup_join(sales, prod, "sls_prd_key", "product_number", text_key=True,
-                         max_broadcast_rows=max_broadcast_rows, lookup_rows=product_rows)
+                         max_broadcast_rows=max_broadcast_rows, lookup_rows=product_rows,
+                         salt_hot_keys=salt_hot_keys)
     joined = lookup_join(joined, cust, "sls_cust_id", "customer_id",
-                         max_broadcast_rows=max_broadcast_rows, lookup_rows=customer_rows)
+                         max_broadcast_rows=max_broadcast_rows, lookup_rows=customer_rows,
+                         salt_hot_keys=salt_hot_keys)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

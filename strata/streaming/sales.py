@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.relational import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from strata.operators.relational import DEFAULT_BROADCAST_ROWS
 from strata.plans import gold as G
 from strata.plans.quality import inconsistent_measures, invalid_int_date
 from strata.plans.silver import silver_sales_columns
@@ -124,7 +124,7 @@ def fact_enrichment_stream(sales: DataFrame, star: G.Star, sink: str, checkpoint
     cleansed = sales.select(*silver_sales_columns())
     fact = G.fact_sales(cleansed, star.dim_products, star.dim_customers,
                         product_rows=star.product_rows, customer_rows=star.customer_rows,
-                        max_broadcast_rows=max_broadcast_rows)
+                        max_broadcast_rows=max_broadcast_rows, salt_hot_keys=False)
     return _start(fact, checkpoint, available_now, sink=sink)
 
 

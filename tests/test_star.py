@@ -52,3 +52,33 @@ def test_salted_lookups_equal_broadcast_lookups(spark, odd_dir):
     assert hot, "the odd sales carry hot products"
     wide_salted = star.fact_with_dimensions(max_broadcast_rows=0)
     assert rows_of(wide_salted)[1] == rows_of(star.fact_with_dimensions())[1]
+
+
+def test_salted_dimension_lookups_equal_broadcast(spark, odd_dir):
+    from helpers import rows_of
+    from strata.plans import gold as G
+    from strata.operators import relational as R
+
+    silver = G.build_silver(G.read_raw_tables(spark, odd_dir), G.today(), G.now())
+    args = (silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    plain = G.dim_customers_unkeyed(*args)
+    salted = G.dim_customers_unkeyed(*args, max_broadcast_rows=0)
+    assert rows_of(salted)[1] == rows_of(plain)[1]
+    prods = G.dim_products_unkeyed(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows=0)
+    assert rows_of(prods)[1] == rows_of(G.dim_products_unkeyed(silver["crm_prd_info"],
+                                                                silver["erp_px_cat_g1v2"]))[1]
+
+
+def test_lookup_side_hot_key_split(spark):
+    from helpers import rows_of
+    from pyspark.sql import functions as F
+    from strata.operators import relational as R
+
+    # made-up rows: key 'h' is copied 300 times on the lookup side; 'x' has no match
+    big = spark.createDataFrame([("h", 1), ("h", 2), ("a", 3), ("x", 4), (None, 5)], "k string, v int")
+    lookup = spark.createDataFrame([("h", i) for i in range(300)] + [("a", 7), ("A ", 8), (None, 9)],
+                                   "lk string, w int")
+    plain = big.join(lookup, R.conform_key("k") == R.conform_key("lk"), "left")
+    split = R.lookup_join(big, lookup, "k", "lk", text_key=True, max_broadcast_rows=0, salts=8, hot_share=0.1)
+    assert rows_of(split)[1] == rows_of(plain)[1]
+    assert split.count() == 2 * 300 + 2 + 1 + 1

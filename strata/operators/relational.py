@@ -91,7 +91,8 @@ def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
 
 
 def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: Column,
-                     hot: list, salts: int = DEFAULT_SALTS, lookup_hot: list = ()) -> DataFrame:
+                     hot: list, salts: int = DEFAULT_SALTS, lookup_hot: list = (),
+                     extra: Column | None = None) -> DataFrame:
     """Left join that splits hot keys over ``salts`` tasks; equals the plain left join.
 
     * Keys hot on the big side (``hot``): their big rows get a salt from a hash
@@ -101,11 +102,16 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_
       key): their lookup rows are salted and their big rows copied instead.
       Such a key always has a match, so an inner join on the salted parts
       keeps left-join semantics.
-    All other rows join as usual.
+    All other rows join as usual.  ``extra`` adds a condition to the key
+    equality; lookup-side splitting relies on every such key finding a match,
+    so it is not used together with ``extra``.
     """
-    lookup_only = [k for k in lookup_hot if k not in set(hot)]
+    lookup_only = [] if extra is not None else [k for k in lookup_hot if k not in set(hot)]
+    cond = big_key == lookup_key
+    if extra is not None:
+        cond = cond & extra
     if not hot and not lookup_only:
-        return big.join(lookup, big_key == lookup_key, "left")
+        return big.join(lookup, cond, "left")
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     big_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     lookup_hash = F.pmod(F.xxhash64(*[F.col(c) for c in lookup.columns]), F.lit(salts))
@@ -114,7 +120,7 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_
         rest = big.filter(~split_big | big_key.isNull())
         copies = big.filter(split_big).withColumn("__salt", F.explode(every_salt))
         parts = lookup.filter(lookup_key.isin(lookup_only)).withColumn("__lsalt", lookup_hash.cast("int"))
-        from_lookup_hot = (copies.join(parts, (big_key == lookup_key) & (F.col("__salt") == F.col("__lsalt")),
+        from_lookup_hot = (copies.join(parts, cond & (F.col("__salt") == F.col("__lsalt")),
                                        "inner").drop("__salt", "__lsalt"))
         lookup = lookup.filter(~lookup_key.isin(lookup_only) | lookup_key.isNull())
     else:
@@ -123,10 +129,10 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_
         left = rest.withColumn("__salt", F.when(big_key.isin(hot), big_hash).otherwise(F.lit(0)).cast("int"))
         right = lookup.withColumn("__lsalt", F.explode(
             F.when(lookup_key.isin(hot), every_salt).otherwise(F.array(F.lit(0)))))
-        joined = (left.join(right, (big_key == lookup_key) & (F.col("__salt") == F.col("__lsalt")), "left")
+        joined = (left.join(right, cond & (F.col("__salt") == F.col("__lsalt")), "left")
                   .drop("__salt", "__lsalt"))
     else:
-        joined = rest.join(lookup, big_key == lookup_key, "left")
+        joined = rest.join(lookup, cond, "left")
     return joined if from_lookup_hot is None else joined.unionByName(from_lookup_hot)
 
 
@@ -134,7 +140,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
                 text_key: bool = False,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 lookup_rows: int | None = None, salts: int = DEFAULT_SALTS,
-                hot_share: float = HOT_KEY_SHARE, salt_hot_keys: bool = True) -> DataFrame:
+                hot_share: float = HOT_KEY_SHARE, salt_hot_keys: bool = True,
+                extra: Column | None = None) -> DataFrame:
     """Join ``lookup`` onto ``df`` by one key, keeping every ``df`` row (left join).
 
     ``text_key`` compares the keys ignoring case and trailing spaces.  NULL
@@ -143,19 +150,22 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
     shuffled on the key, with the keys that carry a large share of either
     side salted so no single task receives them whole.  ``salt_hot_keys``
     off (needed for streaming inputs, which cannot be counted up front)
-    leaves skewed partitions to adaptive execution.
+    leaves skewed partitions to adaptive execution.  ``extra`` is an
+    additional join condition (a validity range, say).
     """
     lk, rk = _c(left_key), _c(right_key)
     if text_key:
         lk, rk = conform_key(lk), conform_key(rk)
+    cond = lk == rk if extra is None else (lk == rk) & extra
     small = lookup_rows <= max_broadcast_rows if lookup_rows is not None \
         else row_count_at_most(lookup, max_broadcast_rows)
     if small:
-        return df.join(F.broadcast(lookup), lk == rk, "left")
+        return df.join(F.broadcast(lookup), cond, "left")
     if not salt_hot_keys:
-        return df.join(lookup, lk == rk, "left")
+        return df.join(lookup, cond, "left")
+    lookup_hot = hot_keys(lookup, rk, hot_share) if extra is None else []
     return salted_left_join(df, lookup, lk, rk, hot_keys(df, lk, hot_share), salts,
-                            lookup_hot=hot_keys(lookup, rk, hot_share))
+                            lookup_hot=lookup_hot, extra=extra)
 
 
 def semi_join(df: DataFrame, other: DataFrame, left_key, right_key, text_key: bool = False) -> DataFrame:

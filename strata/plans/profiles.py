@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.operators.relational import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join
 from strata.plans.quality import inconsistent_measures
 from strata.plans.silver import product_versions
 
@@ -180,16 +180,17 @@ def sales_with_product_version(sales: DataFrame, products: DataFrame,
     """Each silver sales line with the product version valid on its order date.
 
     An equi-join on the conformed product number with the validity range as
-    an extra condition; the product versions are broadcast behind a row-count
-    check.  Every matching version adds a row; no match leaves NULLs.
+    an extra condition: the versions are broadcast behind a row-count check,
+    else shuffled with the hot products of the sales side salted.  Every
+    matching version adds a row; no match leaves NULLs.
     """
-    versions = products.select(C.conform_key("prd_key").alias("__pk"), "prd_id", "prd_cost",
+    versions = products.select(F.col("prd_key").alias("__pk"), "prd_id", "prd_cost",
                                F.col("prd_start_dt").alias("__start"), F.col("prd_end_dt").alias("__end"),
                                "prd_start_dt")
-    versions = maybe_broadcast(versions, max_broadcast_rows)
-    cond = ((C.conform_key("sls_prd_key") == F.col("__pk"))
-            & (F.col("__start") <= F.col("sls_order_dt"))
-            & (F.col("__end").isNull() | (F.col("__end") >= F.col("sls_order_dt"))))
-    return sales.join(versions, cond, "left").select(
+    valid = ((F.col("__start") <= F.col("sls_order_dt"))
+             & (F.col("__end").isNull() | (F.col("__end") >= F.col("sls_order_dt"))))
+    joined = lookup_join(sales, versions, "sls_prd_key", "__pk", text_key=True,
+                         max_broadcast_rows=max_broadcast_rows, extra=valid)
+    return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity",
         "sls_price", "prd_id", "prd_cost", "prd_start_dt")

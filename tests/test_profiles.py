@@ -49,3 +49,15 @@ def test_approx_column_profile(spark, odd_dir):
     assert (r.row_count, r.null_count) == (n, nulls)
     assert abs(r.approx_distinct - distinct) <= 0.05 * distinct
     assert len(rows) == 7 + 7 + 9 + 3 + 2 + 4
+
+
+def test_versioned_lookup_salted_equals_broadcast(spark, odd_dir):
+    from helpers import rows_of
+    from strata.plans import profiles as P
+    from strata.plans import silver as S
+    from strata.session import now
+    from strata.sources.tables import read_raw
+    sales = S.silver_sales(read_raw(spark, odd_dir, "crm_sales_details"), now())
+    products = S.silver_products(read_raw(spark, odd_dir, "crm_prd_info"), now())
+    assert rows_of(P.sales_with_product_version(sales, products, max_broadcast_rows=0))[1] == \
+        rows_of(P.sales_with_product_version(sales, products))[1]

@@ -77,13 +77,23 @@ def _gold_table(spark: SparkSession, source_dir: str, table: str, as_of, warehou
 def dim_customers(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the customer dimension with gap-free surrogate keys."""
-    return _gold_table(spark, source_dir, "dim_customers", as_of, warehouse)
+    wh = warehouse or Warehouse.scratch(spark, "gold_dim_customers")
+    as_of, ts = as_of or today(), now()
+    dim = G.dim_customers(
+        S.silver_customers(_raw(spark, source_dir, "crm_cust_info"), ts),
+        S.silver_demographics(_raw(spark, source_dir, "erp_cust_az12"), as_of, ts),
+        S.silver_locations(_raw(spark, source_dir, "erp_loc_a101"), ts))
+    return wh.full_refresh(dim, "gold", "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
                  warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the product dimension (current versions) with gap-free surrogate keys."""
-    return _gold_table(spark, source_dir, "dim_products", as_of, warehouse)
+    wh = warehouse or Warehouse.scratch(spark, "gold_dim_products")
+    ts = now()
+    dim = G.dim_products(S.silver_products(_raw(spark, source_dir, "crm_prd_info"), ts),
+                         S.silver_categories(_raw(spark, source_dir, "erp_px_cat_g1v2"), ts))
+    return wh.full_refresh(dim, "gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,

@@ -240,16 +240,18 @@ def _row(suite: str, table: str, check: str, df: DataFrame) -> DataFrame:
         "violations")
 
 
-def _per_table(suite: str, check: str, df: DataFrame, column: str, mapping: Mapping[str, str]) -> list:
-    """One report row per table for a check whose rows name their table in ``column``."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    rows = []
-    for value, table in mapping.items():
-        n = counts.filter(F.col(column) == F.lit(value)).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
-        rows.append(n.select(F.lit(suite).alias("suite"), F.lit(table).alias("table_name"),
-                             F.lit(check).alias("check_name"), "violations"))
-    return rows
+def _per_table(suite: str, check: str, df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
+    """Report rows of a check whose rows name their table (or relation) in ``column``.
+
+    The check is aggregated once; each value is then mapped to its table
+    (several values may share one) and tables without rows report 0.
+    """
+    counts = df.groupBy(F.col(column).cast("string").alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    expected = df.sparkSession.createDataFrame(list(mapping.items()), "__v string, table_name string")
+    per_table = (expected.join(counts, "__v", "left").groupBy("table_name")
+                 .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("violations")))
+    return per_table.select(F.lit(suite).alias("suite"), "table_name", F.lit(check).alias("check_name"),
+                            "violations")
 
 
 def layer_checks(suite: str, tables: Mapping[str, DataFrame], as_of: _dt.date) -> list[DataFrame]:
@@ -271,26 +273,18 @@ def layer_checks(suite: str, tables: Mapping[str, DataFrame], as_of: _dt.date) -
     else:
         rows.append(_row(suite, "erp_loc_a101", "check_key_separators",
                          check_key_separators(tables["erp_loc_a101"])))
-    untrimmed = check_untrimmed_text(tables)
-    rows += _per_table(suite, "check_untrimmed_text", untrimmed, "table_name", {t: t for t in tables})
-    orphans = orphan_references(tables, layer=suite)
-    by_table: dict[str, list[str]] = {}
-    for relation, table in ORPHAN_TABLES.items():
-        by_table.setdefault(table, []).append(relation)
-    relation_counts = orphans.groupBy("relation").agg(F.count(F.lit(1)).alias("n"))
-    for table, relations in by_table.items():
-        n = relation_counts.filter(F.col("relation").isin(relations)).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
-        rows.append(n.select(F.lit(suite).alias("suite"), F.lit(table).alias("table_name"),
-                             F.lit("orphan_references").alias("check_name"), "violations"))
+    rows.append(_per_table(suite, "check_untrimmed_text", check_untrimmed_text(tables), "table_name",
+                           {t: t for t in tables}))
+    rows.append(_per_table(suite, "orphan_references", orphan_references(tables, layer=suite), "relation",
+                           ORPHAN_TABLES))
     return rows
 
 
 def gold_checks(star: Star) -> list[DataFrame]:
     dims = {"customers": "dim_customers", "products": "dim_products"}
-    return (_per_table("gold", "check_surrogate_keys", check_surrogate_keys(star), "dimension", dims)
-            + _per_table("gold", "check_dimension_fanout", check_dimension_fanout(star), "dimension", dims)
-            + _per_table("gold", "check_fact_orphans", check_fact_orphans(star), "dimension", dims))
+    return [_per_table("gold", "check_surrogate_keys", check_surrogate_keys(star), "dimension", dims),
+            _per_table("gold", "check_dimension_fanout", check_dimension_fanout(star), "dimension", dims),
+            _per_table("gold", "check_fact_orphans", check_fact_orphans(star), "dimension", dims)]
 
 
 def quality_report(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], star: Star,

@@ -116,14 +116,15 @@ def timestamp_to_date(c) -> Column:
     return _col(c).cast("date")
 
 
-def int_to_date(c) -> Column:
+def int_to_date(c, strict: bool = False) -> Column:
     """``yyyymmdd`` integer to a date.
 
     NULL when the value is 0, when its decimal text is not 8 characters long
-    (sign included) or when it is no calendar date.  Computed with integer
-    arithmetic and an explicit month-length check rather than by parsing text:
-    a positive 8-digit value has a 4-digit year, so ``make_date`` only sees
-    valid dates.
+    (sign included) or when it is no calendar date.  With ``strict`` an
+    8-character value that is no calendar date raises an error instead.
+    Computed with integer arithmetic and an explicit month-length check rather
+    than by parsing text: a positive 8-digit value has a 4-digit year, so
+    ``make_date`` only sees valid dates.
     """
     v = _col(c)
     year = F.floor(v / 10000).cast("int")
@@ -132,7 +133,12 @@ def int_to_date(c) -> Column:
     month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     valid = ((v >= F.lit(10_000_000)) & (v <= F.lit(99_999_999))
              & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_length))
-    return F.when(valid, F.make_date(year, month, day))
+    result = F.when(valid, F.make_date(year, month, day))
+    if strict:
+        eight_long = (v != F.lit(0)) & (F.length(v.cast("string")) == F.lit(8))
+        error = F.raise_error(F.concat(F.lit("not a calendar date: "), v.cast("string")))
+        result = F.when(eight_long & ~F.coalesce(valid, F.lit(False)), error.cast("date")).otherwise(result)
+    return result
 
 
 def null_future_date(c, as_of: _dt.date) -> Column:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse rules, used to test the Spark plans.
+"""DuckDB SQL for the warehouse rules, used to test the Spark plans.
 
 Each constant is a complete query over views named like the raw tables
 (``crm_cust_info``, ``crm_sales_details``, ...).  The silver and gold steps

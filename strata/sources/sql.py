@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for parsing and quarantining sales extracts.
+"""DuckDB SQL for parsing and quarantining sales extracts, used to test the Spark plans.
 
 Queries run over a view ``crm_sales_extract`` (line_no, line) and follow the
 same well-formedness rule as :mod:`strata.sources.extract`.

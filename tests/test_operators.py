@@ -215,3 +215,12 @@ def test_derive_end_date_operator(spark):
         got = {r.i: r.end_date for r in D.derive_end_date(df, ["k"], "s", tie_break=["i"],
                                                            max_group_rows=limit).collect()}
         assert got == {1: dt.date(2012, 6, 30), 2: None, 3: None}
+
+
+def test_int_to_date_strict(spark):
+    import pytest
+    ok = spark.createDataFrame([(20110105,), (0,), (2011015,)], "v int")
+    assert [r[0] for r in ok.select(C.int_to_date("v", strict=True)).collect()] == [dt.date(2011, 1, 5), None, None]
+    bad = spark.createDataFrame([(20110231,)], "v int")
+    with pytest.raises(Exception, match="not a calendar date"):
+        bad.select(C.int_to_date("v", strict=True)).collect()

@@ -1,4 +1,4 @@
-"""Profiles, previews and version history agree with the reference SQL."""
+"""Profiles, previews and version history agree with the DuckDB SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Data-quality checks agree with the reference SQL and the report agrees with the checks."""
+"""Data-quality checks agree with the DuckDB SQL and the report agrees with the checks."""
 
 import pytest
 

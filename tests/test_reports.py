@@ -1,4 +1,4 @@
-"""Star reports agree with the reference SQL; approximate reports stay within their bounds."""
+"""Star reports agree with the DuckDB SQL; approximate reports stay within their bounds."""
 
 import pytest
 

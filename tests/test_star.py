@@ -1,4 +1,4 @@
-"""Silver, gold and the flagship report agree with the reference SQL."""
+"""Silver, gold and the flagship report agree with the DuckDB SQL."""
 
 import pytest
 

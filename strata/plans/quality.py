@@ -254,25 +254,56 @@ def _per_table(suite: str, check: str, df: DataFrame, column: str, mapping: Mapp
                             "violations")
 
 
+def _fused(suite: str, table: str, df: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Several checks of one table counted in a single aggregation (one scan), one report row each."""
+    agg = df.agg(*[c.cast("bigint").alias(name) for name, c in counts.items()])
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations"))
+                                  for name in counts]))
+    return agg.select(stacked.alias("x")).select(
+        F.lit(suite).alias("suite"), F.lit(table).alias("table_name"), "x.check_name", "x.violations")
+
+
+def _distinct_flagged(flag: Column, value: Column) -> Column:
+    """Distinct values among flagged rows; the value is wrapped so a NULL value still counts once."""
+    return F.count_distinct(F.when(flag, F.struct(value.alias("v"))))
+
+
 def layer_checks(suite: str, tables: Mapping[str, DataFrame], as_of: _dt.date) -> list[DataFrame]:
-    """The row checks of the bronze or silver suite, one report row each."""
+    """The checks of the bronze or silver suite as report rows.
+
+    Checks that look at single rows or count distinct flagged values share one
+    aggregation per table; key, text and reference checks run on their own.
+    """
+    sales, products = tables["crm_sales_details"], tables["crm_prd_info"]
+    late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
+    sales_checks = {
+        "check_sales_date_order": F.count_if(F.coalesce(late, F.lit(False))),
+        "check_sales_measures": _distinct_flagged(
+            inconsistent_measures(), F.struct("sls_sales", "sls_quantity", "sls_price")),
+    }
+    if suite == "bronze":
+        int_dates = [_distinct_flagged(F.coalesce(invalid_int_date(c), F.lit(False)),
+                                       F.struct(F.lit(c), F.nullif(F.col(c), F.lit(0))))
+                     for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+        sales_checks["check_int_dates"] = int_dates[0] + int_dates[1] + int_dates[2]
+    bad_birth = (F.col("bdate") < F.lit(OLDEST_BIRTH_DATE)) | (F.col("bdate") > F.lit(as_of))
     rows = [
         _row(suite, "crm_cust_info", "check_customer_id_keys", check_customer_id_keys(tables["crm_cust_info"])),
-        _row(suite, "crm_prd_info", "check_product_id_keys", check_product_id_keys(tables["crm_prd_info"])),
-        _row(suite, "crm_prd_info", "check_product_costs", check_product_costs(tables["crm_prd_info"])),
-        _row(suite, "crm_prd_info", "check_product_date_order", check_product_date_order(tables["crm_prd_info"])),
-        _row(suite, "crm_sales_details", "check_sales_date_order",
-             check_sales_date_order(tables["crm_sales_details"])),
-        _row(suite, "erp_cust_az12", "check_birth_dates", check_birth_dates(tables["erp_cust_az12"], as_of)),
-        _row(suite, "crm_sales_details", "check_sales_measures",
-             check_sales_measures(tables["crm_sales_details"])),
+        _row(suite, "crm_prd_info", "check_product_id_keys", check_product_id_keys(products)),
+        _fused(suite, "crm_prd_info", products, {
+            "check_product_costs": F.count_if((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()),
+            "check_product_date_order": F.count_if(F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"),
+                                                              F.lit(False))),
+        }),
+        _fused(suite, "crm_sales_details", sales, sales_checks),
+        _fused(suite, "erp_cust_az12", tables["erp_cust_az12"], {
+            "check_birth_dates": _distinct_flagged(F.coalesce(bad_birth, F.lit(False)), F.col("bdate")),
+        }),
     ]
-    if suite == "bronze":
-        rows.append(_row(suite, "crm_sales_details", "check_int_dates",
-                         check_int_dates(tables["crm_sales_details"])))
-    else:
-        rows.append(_row(suite, "erp_loc_a101", "check_key_separators",
-                         check_key_separators(tables["erp_loc_a101"])))
+    if suite != "bronze":
+        rows.append(_fused(suite, "erp_loc_a101", tables["erp_loc_a101"], {
+            "check_key_separators": F.count_if(F.coalesce(F.col("cid").contains("-"), F.lit(False))),
+        }))
     rows.append(_per_table(suite, "check_untrimmed_text", check_untrimmed_text(tables), "table_name",
                            {t: t for t in tables}))
     rows.append(_per_table(suite, "orphan_references", orphan_references(tables, layer=suite), "relation",

@@ -56,3 +56,33 @@ def test_quality_report_counts(spark, odd_dir):
     assert ("silver", "crm_sales_details", "check_int_dates") not in report
     for row in report.values():
         assert row.passed == (row.violations == 0)
+
+
+def test_report_counts_equal_standalone_checks(spark, odd_dir):
+    from strata.plans import gold as G
+    from strata.plans import quality as QC
+    from strata.plans import silver as S
+    from strata.session import now, today
+    from strata.sources.tables import read_raw_tables
+
+    as_of = today()
+    raw = read_raw_tables(spark, odd_dir)
+    silver = S.build_silver(raw, as_of, now())
+    report = {(r.suite, r.table_name, r.check_name): r.violations
+              for r in QC.quality_report(raw, silver, G.build_star(silver), as_of).collect()}
+    for suite, tables in (("bronze", raw), ("silver", silver)):
+        standalone = {
+            ("crm_prd_info", "check_product_costs"): QC.check_product_costs(tables["crm_prd_info"]),
+            ("crm_prd_info", "check_product_date_order"): QC.check_product_date_order(tables["crm_prd_info"]),
+            ("crm_sales_details", "check_sales_date_order"): QC.check_sales_date_order(tables["crm_sales_details"]),
+            ("crm_sales_details", "check_sales_measures"): QC.check_sales_measures(tables["crm_sales_details"]),
+            ("erp_cust_az12", "check_birth_dates"): QC.check_birth_dates(tables["erp_cust_az12"], as_of),
+        }
+        if suite == "bronze":
+            standalone[("crm_sales_details", "check_int_dates")] = QC.check_int_dates(tables["crm_sales_details"])
+        else:
+            standalone[("erp_loc_a101", "check_key_separators")] = QC.check_key_separators(tables["erp_loc_a101"])
+        for (table, check), df in standalone.items():
+            assert report[(suite, table, check)] == df.count(), (suite, table, check)
+    expected_rows = (2 + 2 + 3 + 1 + 6 + 4) + (2 + 2 + 2 + 1 + 1 + 6 + 4) + 6
+    assert len(report) == expected_rows

@@ -77,17 +77,22 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if small else df
 
 
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Keys carrying at least ``share`` of the rows of ``df`` (at most ``1 / share`` keys).
+def hot_keys_of(df: DataFrame, keys: Mapping[str, Column], share: float = HOT_KEY_SHARE) -> dict[str, list]:
+    """For each named key expression, the values carrying at least ``share`` of the rows.
 
-    One partially aggregated count per key; only the hot keys reach the driver.
+    One pass over ``df`` for all keys (``DataFrame.stat.freqItems``).  The
+    answer may include a few values below the share -- salting those is merely
+    unnecessary -- but never misses one above it, and holds at most
+    ``1 / share`` values per key.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    counts = df.groupBy(key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    return [r["__k"] for r in counts.filter((F.col("__n") >= F.lit(share * total))
-                                            & F.col("__k").isNotNull()).collect()]
+    names = list(keys)
+    frequent = df.select(*[keys[n].alias(n) for n in names]).stat.freqItems(names, support=share).first()
+    return {n: [v for v in frequent[f"{n}_freqItems"] if v is not None] for n in names}
+
+
+def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
+    """Values of ``key`` carrying at least ``share`` of the rows of ``df`` (see :func:`hot_keys_of`)."""
+    return hot_keys_of(df, {"key": key}, share)["key"]
 
 
 def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: Column,
@@ -141,7 +146,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 lookup_rows: int | None = None, salts: int = DEFAULT_SALTS,
                 hot_share: float = HOT_KEY_SHARE, salt_hot_keys: bool = True,
-                extra: Column | None = None) -> DataFrame:
+                extra: Column | None = None, hot: list | None = None) -> DataFrame:
     """Join ``lookup`` onto ``df`` by one key, keeping every ``df`` row (left join).
 
     ``text_key`` compares the keys ignoring case and trailing spaces.  NULL
@@ -151,7 +156,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
     side salted so no single task receives them whole.  ``salt_hot_keys``
     off (needed for streaming inputs, which cannot be counted up front)
     leaves skewed partitions to adaptive execution.  ``extra`` is an
-    additional join condition (a validity range, say).
+    additional join condition (a validity range, say).  ``hot`` passes the
+    big side's hot keys when the caller has found them already.
     """
     lk, rk = _c(left_key), _c(right_key)
     if text_key:
@@ -164,8 +170,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
     if not salt_hot_keys:
         return df.join(lookup, cond, "left")
     lookup_hot = hot_keys(lookup, rk, hot_share) if extra is None else []
-    return salted_left_join(df, lookup, lk, rk, hot_keys(df, lk, hot_share), salts,
-                            lookup_hot=lookup_hot, extra=extra)
+    big_hot = hot if hot is not None else hot_keys(df, lk, hot_share)
+    return salted_left_join(df, lookup, lk, rk, big_hot, salts, lookup_hot=lookup_hot, extra=extra)
 
 
 def semi_join(df: DataFrame, other: DataFrame, left_key, right_key, text_key: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import conform_key, prefer_master
 from strata.operators.dimensional import number_rows
-from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join
+from strata.operators.relational import DEFAULT_BROADCAST_ROWS, hot_keys_of, lookup_join
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_raw_tables
 from strata.session import now, today
@@ -122,12 +122,17 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
     """
     prod = products.select(F.col("product_key"), F.col("product_number"))
     cust = customers.select(F.col("customer_key"), F.col("customer_id"))
+    big_lookups = [rows is None or rows > max_broadcast_rows for rows in (product_rows, customer_rows)]
+    hot = {"product": None, "customer": None}
+    if salt_hot_keys and any(big_lookups):
+        # one pass over the sales lines finds the hot values of both lookup keys
+        hot = hot_keys_of(sales, {"product": conform_key("sls_prd_key"), "customer": F.col("sls_cust_id")})
     joined = lookup_join(sales, prod, "sls_prd_key", "product_number", text_key=True,
                          max_broadcast_rows=max_broadcast_rows, lookup_rows=product_rows,
-                         salt_hot_keys=salt_hot_keys)
+                         salt_hot_keys=salt_hot_keys, hot=hot["product"])
     joined = lookup_join(joined, cust, "sls_cust_id", "customer_id",
                          max_broadcast_rows=max_broadcast_rows, lookup_rows=customer_rows,
-                         salt_hot_keys=salt_hot_keys)
+                         salt_hot_keys=salt_hot_keys, hot=hot["customer"])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

@@ -8,8 +8,9 @@ same numbering.
 
 Join strategy: every lookup is a left join keeping all fact rows.  A
 dimension is broadcast only when its counted row total is under the limit;
-otherwise Spark shuffles both sides on the key and adaptive execution splits
-hot keys (one product can carry a large share of all sales lines).
+otherwise both sides are shuffled on the key and the keys that carry a large
+share of the sales lines (one product can carry a tenth or more) are salted,
+found for both lookups in one pass over the sales lines.
 """
 
 from __future__ import annotations

@@ -89,9 +89,13 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
     ``spark.checkpoint.dir``.  Returns the keyed frame (``name`` first) and
     its row count, which the per-partition counts give for free.
     """
-    ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
-              else df.repartitionByRange(*order_by))
-    indexed = (ranged.sortWithinPartitions(*order_by)
+    # A row id as the last sort column lets the range partitioner split a
+    # group of identical rows, which would otherwise land in one partition.
+    tagged = df.select("*", F.monotonically_increasing_id().alias("__uid"))
+    order = [*order_by, F.col("__uid").asc()]
+    ranged = (tagged.repartitionByRange(num_partitions, *order) if num_partitions
+              else tagged.repartitionByRange(*order))
+    indexed = (ranged.sortWithinPartitions(*order)
                .select("*", F.spark_partition_id().alias("__part"),
                        F.monotonically_increasing_id().alias("__pos"))
                .checkpoint(eager=True))

@@ -224,3 +224,13 @@ def test_int_to_date_strict(spark):
     bad = spark.createDataFrame([(20110231,)], "v int")
     with pytest.raises(Exception, match="not a calendar date"):
         bad.select(C.int_to_date("v", strict=True)).collect()
+
+
+def test_numbering_spreads_copies(spark):
+    # made-up rows: one row copied 3000 times next to 100 distinct rows
+    df = spark.createDataFrame([(1, "x")] * 3000 + [(i, "y") for i in range(2, 102)], "a int, b string")
+    keyed, n = D.number_rows(df, [F.col("a").asc(), F.col("b").asc()], "k", num_partitions=8)
+    assert n == 3100
+    per_part = keyed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_part) < 3000
+    assert keyed.filter("a = 1").agg(F.min("k"), F.max("k")).first() == (1, 3000)

@@ -70,3 +70,30 @@ def test_append_job_returns_whole_table(spark, small_dir):
     parsed = jobs.parse_sales_extract(spark, small_dir).count()
     assert out.count() == raw + parsed
     assert out.columns[0] == "line_no" and out.columns[-1] == "dwh_create_date"
+
+
+def test_csv_load_keeps_text_as_sent(spark, tmp_path):
+    import datetime as dt
+    folder = tmp_path / "erp_loc_a101.csv"
+    folder.mkdir()
+    # made-up extract: CRLF line ends, no final newline, quotes, a tab, padding and empty fields
+    (folder / "part.csv").write_bytes(b'cid,cntry\r\n"AW-1", Germany \r\nAW-2,\r\nAW-3,\tUS\r\n,USA')
+    staged = L.csv_load(spark, str(folder), "cid string, cntry string").collect()
+    rows = sorted(((r.cid, r.cntry) for r in staged), key=lambda t: (t[0] is None, t[0] or ""))
+    assert rows == [('"AW-1"', " Germany "), ("AW-2", None), ("AW-3", "\tUS"), (None, "USA")]
+    assert all(r._corrupt_record is None for r in staged)
+    prd = tmp_path / "crm_prd_info.csv"
+    prd.mkdir()
+    (prd / "part.csv").write_text(
+        "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\n"
+        "1,AB-CD-X,Name,12,R ,2011-07-01 00:00:00,\n"
+        "2,AB-CD-Y,Name,twelve,R,2011-07-01 00:00:00,2011-06-30 00:00:00\n")
+    parsed = {r.prd_id: r for r in L.csv_load(spark, str(prd), read_raw_ddl("crm_prd_info")).collect()}
+    assert parsed[1].prd_start_dt == dt.datetime(2011, 7, 1) and parsed[1].prd_end_dt is None
+    assert parsed[1].prd_line == "R " and parsed[1]._corrupt_record is None
+    assert parsed[2]._corrupt_record is not None
+
+
+def read_raw_ddl(table):
+    from strata.sources.schemas import RAW_DDL
+    return RAW_DDL[table]

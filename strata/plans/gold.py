@@ -164,9 +164,14 @@ class Star:
         """Fact rows with their customer and product attributes (left joins on surrogate keys)."""
         cust = self.dim_customers.withColumnRenamed("customer_key", "__ck").drop("customer_id")
         prod = self.dim_products.withColumnRenamed("product_key", "__pk")
-        joined = lookup_join(self.fact_sales, cust, "customer_key", "__ck",
+        hot = {"customer": None, "product": None}
+        if max(self.customer_rows, self.product_rows) > max_broadcast_rows:
+            # one pass over the fact finds the hot values of both surrogate keys
+            hot = hot_keys_of(self.fact_sales, {"customer": F.col("customer_key"),
+                                                "product": F.col("product_key")})
+        joined = lookup_join(self.fact_sales, cust, "customer_key", "__ck", hot=hot["customer"],
                              max_broadcast_rows=max_broadcast_rows, lookup_rows=self.customer_rows)
-        joined = lookup_join(joined, prod, "product_key", "__pk",
+        joined = lookup_join(joined, prod, "product_key", "__pk", hot=hot["product"],
                              max_broadcast_rows=max_broadcast_rows, lookup_rows=self.product_rows)
         return joined.drop("__ck", "__pk")
 

@@ -26,7 +26,7 @@ from strata.operators.dimensional import number_rows
 from strata.operators.relational import DEFAULT_BROADCAST_ROWS, hot_keys_of, lookup_join
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_raw_tables
-from strata.session import now, today
+from strata.session import now, run_concurrently, today
 
 
 def dim_customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -178,10 +178,14 @@ class Star:
 
 def build_star(silver: dict[str, DataFrame],
                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
-    """Dimensions first (materialised with their keys), then the fact on top of them."""
-    customers, customer_rows = dim_customers_counted(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products, product_rows = dim_products_counted(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    """Dimensions first (materialised with their keys, the two side by side), then the fact on top."""
+    built = run_concurrently({
+        "customers": lambda: dim_customers_counted(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], max_broadcast_rows),
+        "products": lambda: dim_products_counted(
+            silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows),
+    })
+    (customers, customer_rows), (products, product_rows) = built["customers"], built["products"]
     fact = fact_sales(silver["crm_sales_details"], products, customers,
                       product_rows=product_rows, customer_rows=customer_rows,
                       max_broadcast_rows=max_broadcast_rows)

@@ -31,6 +31,7 @@ from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.sources import extract as X
 from strata.sources.schemas import RAW_DDL, RAW_TABLES, parse_ddl
+from strata.session import run_concurrently
 from strata.sources.warehouse import Warehouse
 
 CORRUPT = "_corrupt_record"
@@ -141,12 +142,16 @@ def load_silver(wh: Warehouse, as_of: _dt.date, load_ts: _dt.datetime,
     """
     bronze = bronze or read_layer(wh, "bronze")
     silver = S.build_silver(dict(bronze), as_of, load_ts)
-    results = []
-    for table in RAW_TABLES:
-        step = audit.step("silver", table) if audit else _NoAudit()
-        with step as record:
+    wh.create_layers(["silver"])
+
+    def refill(table: str) -> int:
+        with (audit.step("silver", table) if audit else _NoAudit()) as record:
             record.rows = write_counted(wh, silver[table], "silver", table)
-        results.append((table, record.rows))
+        return record.rows
+
+    # the six tables are independent: their writes run side by side
+    counts = run_concurrently({t: (lambda t=t: refill(t)) for t in RAW_TABLES})
+    results = [(t, counts[t]) for t in RAW_TABLES]
     return wh.spark.createDataFrame(results, "table_name string, row_count bigint")
 
 
@@ -158,15 +163,21 @@ def build_gold(wh: Warehouse, silver: Mapping[str, DataFrame] | None = None,
     keys always agree with what readers see.  Returns (table_name, row_count).
     """
     silver = silver or read_layer(wh, "silver")
-    results = []
-    with (audit.step("gold", "dim_customers") if audit else _NoAudit()) as record:
-        customers = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-        record.rows = write_counted(wh, customers, "gold", "dim_customers")
-    results.append(("dim_customers", record.rows))
-    with (audit.step("gold", "dim_products") if audit else _NoAudit()) as record:
-        products = G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-        record.rows = write_counted(wh, products, "gold", "dim_products")
-    results.append(("dim_products", record.rows))
+    wh.create_layers(["gold"])
+
+    def publish(table: str, build) -> int:
+        with (audit.step("gold", table) if audit else _NoAudit()) as record:
+            record.rows = write_counted(wh, build(), "gold", table)
+        return record.rows
+
+    # the two dimensions are independent: they are numbered and written side by side
+    dims = run_concurrently({
+        "dim_customers": lambda: publish("dim_customers", lambda: G.dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])),
+        "dim_products": lambda: publish("dim_products", lambda: G.dim_products(
+            silver["crm_prd_info"], silver["erp_px_cat_g1v2"])),
+    })
+    results = [("dim_customers", dims["dim_customers"]), ("dim_products", dims["dim_products"])]
     with (audit.step("gold", "fact_sales") if audit else _NoAudit()) as record:
         fact = G.fact_sales(silver["crm_sales_details"], wh.table("gold", "dim_products"),
                             wh.table("gold", "dim_customers"),

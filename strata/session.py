@@ -72,3 +72,25 @@ def today() -> _dt.date:
 def now() -> _dt.datetime:
     """The load timestamp used when a caller gives none (read once per job)."""
     return _dt.datetime.now().replace(microsecond=0)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from several driver threads; return their results by name.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small jobs that leave cores idle overlap.  The first failure is raised
+    after every task has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    results, errors = {}, []
+    for name, future in futures.items():
+        try:
+            results[name] = future.result()
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results

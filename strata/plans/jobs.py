@@ -390,3 +390,9 @@ def append_sales_extract(spark: SparkSession, source_dir: str, load_ts: _dt.date
     ts = load_ts or now()
     L.seed_silver_sales(wh, _raw(spark, source_dir, "crm_sales_details"), ts)
     return L.append_sales_extract(wh, _raw(spark, source_dir, "crm_sales_extract"), ts)
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Sales, lines and buying customers per ten-year customer age band at ``as_of``."""
+    as_of = as_of or today()
+    return R.sales_by_age_band(G.star_from_raw(spark, source_dir, as_of), as_of)

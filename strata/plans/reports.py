@@ -210,3 +210,29 @@ def approx_sales_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
             .groupBy("category").agg(q.alias("q"))
             .select("category", F.col("q")[0].cast("int").alias("median_sales"),
                     F.col("q")[1].cast("int").alias("p90_sales")))
+
+
+def age_in_years(birth, as_of) -> Column:
+    """Whole years from ``birth`` to ``as_of`` (one less before the birthday); NULL birth gives NULL."""
+    b = F.col(birth) if isinstance(birth, str) else birth
+    ref = F.lit(as_of)
+    before_birthday = ((F.month(ref) < F.month(b))
+                       | ((F.month(ref) == F.month(b)) & (F.dayofmonth(ref) < F.dayofmonth(b))))
+    return (F.year(ref) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+
+
+def sales_by_age_band(star: Star, as_of, band_years: int = 10) -> DataFrame:
+    """Sales, lines and buying customers per customer age band ('30-39') at ``as_of``.
+
+    Facts without a customer are left out; customers without a birth date form
+    a NULL band.
+    """
+    age = age_in_years("birth_date", as_of)
+    low = (F.floor(age / band_years) * band_years).cast("int")
+    band = F.when(age.isNotNull(), F.concat(low.cast("string"), F.lit("-"),
+                                            (low + band_years - 1).cast("string")))
+    return (star.fact_with_dimensions().filter(F.col("customer_key").isNotNull())
+            .groupBy(band.alias("age_band"))
+            .agg(F.count_distinct("customer_key").alias("customers"),
+                 _sum_bigint("sales").alias("total_sales"),
+                 F.count(F.lit(1)).alias("line_count")))

@@ -115,7 +115,7 @@ fact_sales AS (
   LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
 ),
 fact_wide AS (
-  SELECT f.*, c.customer_number, c.country, c.gender, c.marital_status,
+  SELECT f.*, c.customer_number, c.country, c.gender, c.marital_status, c.birth_date,
          p.category, p.cost AS product_cost
   FROM fact_sales f
   LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
@@ -451,3 +451,18 @@ SELECT sls_prd_key, CAST(count(*) AS BIGINT) AS approx_lines FROM crm_sales_deta
 WHERE sls_prd_key IS NOT NULL GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
 """
+
+SALES_BY_AGE_BAND = _star("""
+, aged AS (
+  SELECT *, CAST(year(CURRENT_DATE) - year(birth_date)
+                 - CASE WHEN month(CURRENT_DATE) < month(birth_date)
+                          OR (month(CURRENT_DATE) = month(birth_date) AND day(CURRENT_DATE) < day(birth_date))
+                        THEN 1 ELSE 0 END AS INTEGER) AS age
+  FROM fact_wide WHERE customer_key IS NOT NULL)
+SELECT CASE WHEN age IS NOT NULL
+            THEN CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VARCHAR) || '-'
+                 || CAST(CAST(floor(age / 10) * 10 + 9 AS INTEGER) AS VARCHAR) END AS age_band,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+       CAST(sum(sales) AS BIGINT) AS total_sales, CAST(count(*) AS BIGINT) AS line_count
+FROM aged GROUP BY 1
+""")

@@ -19,6 +19,7 @@ EXACT = [
     (jobs.sales_by_customer_profile, Q.SALES_BY_CUSTOMER_PROFILE),
     (jobs.new_customers_by_month, Q.NEW_CUSTOMERS_BY_MONTH),
     (jobs.cohort_retention, Q.COHORT_RETENTION),
+    (jobs.sales_by_age_band, Q.SALES_BY_AGE_BAND),
 ]
 
 
@@ -69,3 +70,12 @@ def test_approx_quantiles_rank_bounds(spark, odd_dir):
             assert v in values
             assert below <= q * n + 0.01 * n
             assert at_or_below >= q * n - 0.01 * n
+
+
+def test_age_in_years_birthdays(spark):
+    import datetime as dt
+    from strata.plans.reports import age_in_years
+    as_of = dt.date(2025, 2, 28)
+    df = spark.createDataFrame([(dt.date(2000, 2, 29),), (dt.date(2000, 2, 28),), (dt.date(1999, 3, 1),), (None,)],
+                               "b date")
+    assert [r[0] for r in df.select(age_in_years("b", as_of)).collect()] == [24, 25, 25, None]

@@ -41,14 +41,17 @@ def test_search_pattern_is_literal_except_wildcards(spark, small_dir):
 
 
 def test_approx_column_profile(spark, odd_dir):
+    from strata.sources.schemas import RAW_DDL, RAW_TABLES
     rows = {(r.table_name, r.column_name): r for r in jobs.approx_column_profile(spark, odd_dir).collect()}
-    _, exact = duck("""SELECT count(*), count(*) - count(cst_key), count(DISTINCT cst_key)
-                       FROM crm_cust_info""", odd_dir)
-    n, nulls, distinct = exact[0]
-    r = rows[("crm_cust_info", "cst_key")]
-    assert (r.row_count, r.null_count) == (n, nulls)
-    assert abs(r.approx_distinct - distinct) <= 0.05 * distinct
     assert len(rows) == 7 + 7 + 9 + 3 + 2 + 4
+    for table in RAW_TABLES:
+        for column in [part.strip().split(" ")[0] for part in RAW_DDL[table].split(",")]:
+            _, exact = duck(f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) "
+                            f"FROM {table}", odd_dir)
+            n, nulls, distinct = exact[0]
+            r = rows[(table, column)]
+            assert (r.row_count, r.null_count) == (n, nulls), (table, column)
+            assert abs(r.approx_distinct - distinct) <= 0.05 * distinct, (table, column)
 
 
 def test_versioned_lookup_salted_equals_broadcast(spark, odd_dir):

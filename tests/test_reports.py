@@ -79,3 +79,21 @@ def test_age_in_years_birthdays(spark):
     df = spark.createDataFrame([(dt.date(2000, 2, 29),), (dt.date(2000, 2, 28),), (dt.date(1999, 3, 1),), (None,)],
                                "b date")
     assert [r[0] for r in df.select(age_in_years("b", as_of)).collect()] == [24, 25, 25, None]
+
+
+def test_top_products_brute_force(spark, odd_dir):
+    rows = jobs.top_products_by_category(spark, odd_dir).collect()
+    got = {(r.category, r.product_key): (r.total_sales, r.sales_rank) for r in rows}
+    _, sums = duck(Q.STAR_CTES + """
+        SELECT category, product_key, CAST(coalesce(sum(sales), 0) AS BIGINT)
+        FROM fact_wide WHERE product_key IS NOT NULL GROUP BY 1, 2""", odd_dir)
+    by_cat = {}
+    for cat, key, total in sums:
+        by_cat.setdefault(cat, []).append((key, total))
+    expected = {}
+    for cat, items in by_cat.items():
+        for key, total in items:
+            rank = 1 + sum(1 for _, other in items if other > total)
+            if rank <= 5:
+                expected[(cat, key)] = (total, rank)
+    assert got == expected

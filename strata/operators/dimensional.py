@@ -11,7 +11,8 @@
   *without* funnelling the rows through one task: rows are range-partitioned
   by the order, numbered within their partition, and shifted by the running
   row count of the partitions before them.  Only one row per partition -- a
-  table whose size is bounded by the partition count -- reaches the driver.
+  table whose size is bounded by the partition count -- reaches the driver
+  and is broadcast back.
 """
 
 from __future__ import annotations
@@ -81,8 +82,8 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
     3. count rows per partition -- one small row per partition, the only
        thing that reaches the driver -- and turn the counts into running
        offsets;
-    4. key = offset of the partition + position inside it + 1, a plain
-       projection over the checkpointed rows (no join, no second shuffle).
+    4. key = offset of the partition + position inside it + 1; the offsets
+       (one row per partition) are broadcast, so no second shuffle.
 
     ``order_by`` must give a total order for a reproducible result; rows that
     tie take consecutive numbers in an unspecified order.  The session needs a
@@ -104,18 +105,14 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
         for r in indexed.groupBy("__part").agg(
             F.count(F.lit(1)).alias("__rows"), F.min("__pos").alias("__first")).collect())
     # shift[p] = rows in partitions before p, minus the first position id of p
-    shift, running = {}, 0
+    shift, running = [], 0
     for part, rows, first in counts:
-        shift[part] = running - first
+        shift.append((part, running - first))
         running += rows
-    if shift:
-        pairs = [x for part, value in shift.items()
-                 for x in (F.lit(part), F.lit(value).cast("bigint"))]
-        shift_col = F.element_at(F.create_map(*pairs), F.col("__part"))
-    else:
-        shift_col = F.lit(0)
-    key = (F.col("__pos") + shift_col + F.lit(1)).cast("bigint")
-    return indexed.select(key.alias(name), *[F.col(c) for c in df.columns]), running
+    shifts = df.sparkSession.createDataFrame(shift, "__part int, __shift bigint")
+    keyed = indexed.join(F.broadcast(shifts), "__part")
+    key = (F.col("__pos") + F.col("__shift") + F.lit(1)).cast("bigint")
+    return keyed.select(key.alias(name), *[F.col(c) for c in df.columns]), running
 
 
 # Largest key group a single task may hold when computing per-key sequences.
@@ -157,11 +154,6 @@ def _window_sequence(df, key, order, lead_cols, lag_cols, number):
     return df.select("*", *extra)
 
 
-def _literal_map(values: dict, value_type) -> Column:
-    """A literal map from partition id to a value (one entry per non-empty partition)."""
-    return F.create_map(*[x for part, v in values.items() for x in (F.lit(part), F.lit(v).cast(value_type))])
-
-
 def _ranged_sequence(df, key, order, lead_cols, lag_cols, number, num_partitions):
     base = df.columns
     src = df.select("*", key.alias("__key"), F.monotonically_increasing_id().alias("__uid"))
@@ -203,25 +195,35 @@ def _ranged_sequence(df, key, order, lead_cols, lag_cols, number, num_partitions
         carry = (last[p]["__key"], last[p], run)
         next_row[p] = first[parts[i + 1]] if i + 1 < len(parts) else None
 
-    def edge_map(rows: dict, column: str) -> Column:
-        return F.element_at(_literal_map({p: (r[column] if r is not None else None) for p, r in rows.items()},
-                                         types[column]), F.col("__part"))
+    # one row per partition: the neighbouring edge rows and the first key's offset
+    key_type = types["__key"].simpleString()
+    edge_cols = ["__part int", f"__first_key {key_type}", "__offset bigint",
+                 f"__next_key {key_type}", f"__prev_key {key_type}"]
+    edge_cols += [f"__next_{i} {types[c].simpleString()}" for i, c in enumerate(lead_cols)]
+    edge_cols += [f"__prev_{i} {types[c].simpleString()}" for i, c in enumerate(lag_cols)]
+    edge_rows = []
+    for p in parts:
+        nxt, prv = next_row[p], prev_row[p]
+        edge_rows.append((p, first[p]["__key"], offset[p],
+                          None if nxt is None else nxt["__key"], None if prv is None else prv["__key"],
+                          *[None if nxt is None else nxt[c] for c in lead_cols],
+                          *[None if prv is None else prv[c] for c in lag_cols]))
+    edge_table = indexed.sparkSession.createDataFrame(edge_rows, ", ".join(edge_cols))
+    stitched = indexed.join(F.broadcast(edge_table), "__part")
 
     w = Window.partitionBy("__part").orderBy("__pos")
     key_col = F.col("__key")
     extra = []
-    for c in lead_cols:
+    for i, c in enumerate(lead_cols):
         inside = F.when(F.lead("__key").over(w).eqNullSafe(key_col), F.lead(c).over(w))
-        across = F.when(F.lead("__pos").over(w).isNull() & edge_map(next_row, "__key").eqNullSafe(key_col),
-                        edge_map(next_row, c))
+        across = F.when(F.col("__next_key").eqNullSafe(key_col), F.col(f"__next_{i}"))
         extra.append(F.when(F.lead("__pos").over(w).isNull(), across).otherwise(inside).alias(f"next_{c}"))
-    for c in lag_cols:
+    for i, c in enumerate(lag_cols):
         inside = F.when(F.lag("__key").over(w).eqNullSafe(key_col), F.lag(c).over(w))
-        across = F.when(edge_map(prev_row, "__key").eqNullSafe(key_col), edge_map(prev_row, c))
+        across = F.when(F.col("__prev_key").eqNullSafe(key_col), F.col(f"__prev_{i}"))
         extra.append(F.when(F.lag("__pos").over(w).isNull(), across).otherwise(inside).alias(f"prev_{c}"))
     if number:
         within = F.row_number().over(Window.partitionBy("__part", "__key").orderBy("__pos"))
-        shift = F.when(key_col.eqNullSafe(edge_map(first, "__key")),
-                       F.element_at(_literal_map(offset, types["__pos"]), F.col("__part"))).otherwise(F.lit(0))
+        shift = F.when(key_col.eqNullSafe(F.col("__first_key")), F.col("__offset")).otherwise(F.lit(0))
         extra.append((within + shift).cast("int").alias(number))
-    return indexed.select(*base, *extra)
+    return stitched.select(*base, *extra)

@@ -18,7 +18,7 @@ from strata.sources.tables import read_raw
 
 
 def test_measure_repair_table(spark):
-    # (sales, quantity, price) -> (sales out, price out)
+    # made-up measure triples: (sales, quantity, price) -> (sales out, price out)
     cases = [
         ((20, 2, 10), (20, 10)), ((None, 2, 10), (20, 10)), ((0, 2, 10), (20, 10)),
         ((-20, 2, 10), (20, 10)), ((25, 2, 10), (20, 10)), ((20, 2, None), (20, 10)),
@@ -35,6 +35,7 @@ def test_measure_repair_table(spark):
 
 
 def test_code_rules(spark):
+    # made-up dirty codes: padded, lower-case, spelt out, blank, NULL, unknown
     rows = [(" s", "f ", "f ", "S ", "DE"), ("M", " male ", " male ", "r", "de"), ("Single", "Female", "FEMALE", "Z", "USA"),
             ("", None, None, None, "  "), (None, "X", "m", "t", " France "), ("m ", "M", "U", "s", None)]
     df = spark.createDataFrame(rows, "ms string, g string, eg string, pl string, c string")
@@ -52,6 +53,7 @@ def test_code_rules(spark):
 
 
 def test_key_rules(spark):
+    # made-up compound and prefixed keys
     df = spark.createDataFrame([("AB-CD-X-1", "NASAW1", "AW-0-1"), ("AB", "NASNAS1", None),
                                 (None, "XNAS1", "a-b"), ("AB-CD-", "nasAW2", "")], "k string, cid string, loc string")
     out = df.select(C.split_category_id("k"), C.split_product_number("k"), C.strip_prefix("cid"),
@@ -88,6 +90,7 @@ def test_anti_join_null_semantics(spark):
 
 
 def test_end_dates_and_ties(spark):
+    # made-up product versions, two of them tied on their start
     rows = [(1, "AA-BB-X", dt.datetime(2011, 7, 1)), (2, "AA-BB-X", dt.datetime(2012, 7, 1)),
             (3, "AA-BB-Y", dt.datetime(2012, 1, 1)), (4, "aa-bb-y ", dt.datetime(2012, 1, 1))]
     df = spark.createDataFrame(rows, "prd_id bigint, prd_key string, prd_start_dt timestamp_ntz")
@@ -100,6 +103,7 @@ def test_end_dates_and_ties(spark):
 
 
 def test_dedup_latest_ignores_input_order(spark):
+    # made-up customer versions: dated, undated and tied
     rows = [(1, dt.date(2020, 1, 1), "a"), (1, dt.date(2020, 3, 1), "b"), (1, None, "c"),
             (2, None, "d"), (3, dt.date(2020, 1, 1), "z"), (3, dt.date(2020, 1, 1), "y")]
     df = spark.createDataFrame(rows, "id int, d date, v string")

@@ -106,3 +106,17 @@ def test_registered_stream_jobs_run_on_table_files(spark, small_dir):
     assert ST.stream_silver_sales(spark, small_dir).count() == read_raw(spark, small_dir, "crm_sales_details").count()
     assert ST.stream_extract_ingest(spark, small_dir).count() == \
         X.parse_sales_extract(read_raw(spark, small_dir, "crm_sales_extract")).count()
+
+
+def test_registered_stream_jobs_equal_batch(spark, small_dir):
+    raw = read_raw(spark, small_dir, "crm_sales_details")
+    daily = ST.stream_daily_sales(spark, small_dir)
+    expected = (S.silver_sales(raw, now()).groupBy(F.col("sls_order_dt").alias("order_date"))
+                .agg(F.sum(F.col("sls_sales").cast("bigint")).alias("total_sales"),
+                     F.count(F.lit(1)).alias("line_count")))
+    assert rows_of(daily)[1] == rows_of(expected)[1]
+    counts = {r.check_name: r.violations for r in ST.stream_quality_counts(spark, small_dir).collect()}
+    flags = {r.check_name: r["count"] for r in ST.quality_flags(raw).groupBy("check_name").count().collect()}
+    assert counts == {c: flags.get(c, 0) for c in ST.QUALITY_CHECKS}
+    facts = ST.stream_fact_enrichment(spark, small_dir)
+    assert rows_of(facts)[1] == rows_of(G.star_from_raw(spark, small_dir).fact_sales)[1]

@@ -8,9 +8,11 @@ All but the last return documents with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import quality_classifier, source_mix, token_records
+from strata.llm import decontamination, near_duplicates, quality_classifier, source_mix, token_records
 from strata.llm.texts import read_table, stored
+from strata.operators.relational import lookup_join
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -20,6 +22,23 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
     return documents.where(quality_classifier.quality_score(model, metadata=metadata) >= 0.7)
 
 
+def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each group that shares four fifths of its runs of five words."""
+    # Numbers tell repeated rows apart; storing them keeps them the same in every later step.
+    numbered = stored(documents.select(F.monotonically_increasing_id().alias("number"),
+                                       F.struct(*documents.columns).alias("document")), "numbered")
+    groups = near_duplicates.near_duplicate_groups(numbered.select("number", "document.text"), id_col="number")
+    copies = stored(groups.where("id != group").select(F.col("id").alias("copy")), "copies")
+    return (lookup_join(numbered, copies, "number", "copy", max_broadcast_rows=1_000_000)
+            .where("copy is null").select("document.*"))
+
+
+def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Leave out the documents that hold ten consecutive words of the benchmark."""
+    found = decontamination.benchmark_overlap(read_table(spark, folder, "benchmark"))
+    return documents.where(F.size(found["items"]) == 0)
+
+
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Take documents by source, some of them twice, to reach the target weights."""
     return source_mix.mix_sources(documents)
@@ -32,6 +51,8 @@ def write_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
 STAGES = [
     ("quality classifier", keep_good),
+    ("near duplicates", drop_near_copies),
+    ("benchmark decontamination", drop_contaminated),
     ("mix sources", mix),
     ("write tokens", write_tokens),
 ]

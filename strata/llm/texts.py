@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from strata.session import scratch_path
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Bytes that continue a UTF-8 character; all others start one.
 CONTINUATION = bytes(range(0x80, 0xC0))
-# Words looked up at a time; a longer text takes several turns.
-CHUNK_WORDS = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,32 +99,3 @@ class Memo(dict):
         if len(self) < self.capacity:
             self[word] = value
         return value
-
-
-class WordVectors(dict):
-    """Sums a small vector per word over long lists of words.
-
-    Vectors are computed once and kept in a table of bounded size, which is
-    emptied when it is full.
-    """
-
-    def __init__(self, compute: Callable[[bytes], tuple], width: int, capacity: int = 400_000):
-        super().__init__()
-        self.compute, self.capacity = compute, capacity
-        self.table = np.zeros((capacity + CHUNK_WORDS, width))
-
-    def __missing__(self, word: bytes) -> int:
-        row = self[word] = len(self)
-        self.table[row] = self.compute(word)
-        return row
-
-    def total(self, words: list[bytes]) -> np.ndarray:
-        """The sum of the vectors of ``words``."""
-        total = np.zeros(self.table.shape[1])
-        for start in range(0, len(words), CHUNK_WORDS):
-            if len(self) > self.capacity:
-                self.clear()
-            chunk = words[start:start + CHUNK_WORDS]
-            rows = np.fromiter(map(self.__getitem__, chunk), np.int64, len(chunk))
-            total += self.table[rows].sum(axis=0)
-        return total

@@ -34,8 +34,9 @@ from strata.llm.texts import Memo, read_table, stored, text_bytes, text_function
 BANDS, BAND_PLACES = 32, 6
 PLACES = BANDS * BAND_PLACES
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-# Rounds with new hubs that must pass without a new link.
-QUIET_ROUNDS = 1
+# Hubs per bucket in each round after the first.
+LATER_HUBS = 4
+MOST_BROADCAST_IDS = 1_000_000
 
 
 def scrambled(values: np.ndarray, seed: int) -> np.ndarray:
@@ -110,32 +111,30 @@ def profiles(documents: DataFrame, id_col: str, text_col: str, shingle_words: in
     return documents.select(F.col(id_col).alias("id"), profile(text_bytes(text_col)).alias("p")).select("id", "p.*")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int,
-            percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) of set keys whose full sets are similar enough.
-
-    Only documents that occur in pairs are read again.
-    """
+def full_sets(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """The shingles of ``sets`` (``key``, ``first_id``), read again from the documents."""
     def start():
         shingles_of = shingler(shingle_words)
 
-        def content(text: bytes) -> tuple[bytes, list[int]]:
+        def content(text: bytes) -> tuple[bytes, np.ndarray]:
             shingles = shingles_of(text)
-            return set_key(shingles), shingles.view(np.int64).tolist()
+            return set_key(shingles), shingles.view(np.int64)
 
         return content
 
     content = text_function("key binary, shingles array<long>", [pa.binary(), pa.list_(pa.int64())], start)
-    sizes = sets.select("key", "n")
-    pairs = stored(pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-                   .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = sets.join(keys, "key").select("key", F.col("first_id").alias("wanted_id"))
-    full = stored(documents.join(wanted.select("wanted_id").distinct(), F.col(id_col) == F.col("wanted_id"), "left_semi")
-                  .select(content(text_bytes(text_col)).alias("c")).select("c.*")
-                  .join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "shingles")
+    wanted = stored(sets.select(F.col("first_id").alias("wanted_id")).distinct(), "wanted")
+    if wanted.count() <= MOST_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return stored(documents.join(wanted, F.col(id_col) == F.col("wanted_id"), "left_semi")
+                  .select(content(text_bytes(text_col)).alias("c")).select("c.*").dropDuplicates(["key"]), "shingles")
+
+
+def similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b, n_a, n_b) of set keys whose full sets are similar enough."""
     common = F.size(F.array_intersect("s_a", "s_b"))
-    return (pairs.join(full.toDF("b", "s_b"), "b").join(full.toDF("a", "s_a"), "a")
+    return (pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).distinct()
+            .join(full.toDF("b", "s_b"), "b").join(full.toDF("a", "s_a"), "a")
             .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
@@ -171,26 +170,30 @@ def connected(links: DataFrame) -> DataFrame:
 def linked_sets(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int,
                 percent: int) -> DataFrame:
     """(``key``, ``root``) of all sets that have a link to another."""
-    buckets = stored(sets.select("key", F.explode("bands").alias("band")), "buckets")
+    buckets = sets.select("key", "n", "first_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     buckets = stored(buckets.join(shared, "band").withColumn("root", F.col("key")), "buckets")
-    links, roots, quiet, turn = None, None, 0, 0
-    while quiet <= QUIET_ROUNDS:
-        # another order of the keys gives each bucket another hub
-        hubs = (buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "root")).alias("hub"))
-                .select("band", F.col("hub.key").alias("hub"), F.col("hub.root").alias("hub_root")))
-        pairs = (buckets.join(hubs, "band").where("root != hub_root")
-                 .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
-        found = stored(similar(pairs, sets, documents, id_col, text_col, shingle_words, percent), "links")
-        turn += 1
+    full = full_sets(buckets.select("key", "first_id"), documents, id_col, text_col, shingle_words)
+    roots, turn = None, 0
+    while True:
+        # other orders of the keys give each bucket other hubs; few buckets are left after the first round
+        hubs = buckets.groupBy("band").agg(F.array(*[
+            F.min(F.struct(F.xxhash64("key", F.lit(turn + k)), "key", "n", "root")) for k in range(LATER_HUBS if turn else 1)])
+            .alias("hubs")).select("band", F.explode("hubs").alias("hub"))
+        swap = F.col("key") > F.col("hub.key")
+        pairs = buckets.join(hubs, "band").where(F.col("root") != F.col("hub.root")).select(
+            *[F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(low) for c, low in (("key", "a"), ("n", "n_a"))],
+            *[F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(high) for c, high in (("key", "b"), ("n", "n_b"))])
+        found = stored(similar(pairs, full, percent), "links")
+        if found.isEmpty() and turn:
+            break
+        turn += LATER_HUBS
         if found.isEmpty():
-            quiet += 1
             continue
-        quiet = 0
-        links = found if links is None else links.union(found)
+        links = found if roots is None else found.union(roots)
         roots = stored(connected(links), "roots")
-        buckets = (buckets.select("band", "key").join(roots, "key", "left")
-                   .select("band", "key", F.coalesce("root", "key").alias("root")))
+        buckets = (buckets.drop("root").join(roots, "key", "left")
+                   .withColumn("root", F.coalesce("root", "key")))
         open_bands = buckets.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         buckets = stored(buckets.join(open_bands.select("band"), "band"), "buckets")
     return roots if roots is not None else sets.select("key", F.col("key").alias("root")).limit(0)

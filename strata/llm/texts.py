@@ -18,6 +18,7 @@ from strata.session import scratch_path
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Bytes that continue a UTF-8 character; all others start one.
 CONTINUATION = bytes(range(0x80, 0xC0))
+ROWS_AT_ONCE = 200
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,12 +66,16 @@ def text_function(schema: str, types: list[pa.DataType], start: Callable[[], Cal
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = start()
+        empty = pa.StructArray.from_arrays([pa.array([], kind) for kind in types], names)
         for columns in batches:
-            rest = [column.to_pylist() for column in columns[1:]]
-            rows = [function(text.as_py(), *more) for text, *more in zip(columns[0], *rest)]
-            fields = list(zip(*rows)) if rows else [[] for _ in names]
-            yield pa.StructArray.from_arrays(
-                [pa.array(field, kind) for field, kind in zip(fields, types)], names)
+            parts = [empty]
+            # a few rows at a time: Python objects take more memory than Arrow's arrays
+            for at in range(0, len(columns[0]), ROWS_AT_ONCE):
+                texts, *rest = (column[at:at + ROWS_AT_ONCE] for column in columns)
+                rows = [function(text.as_py(), *more) for text, *more in zip(texts, *(c.to_pylist() for c in rest))]
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(field, kind) for field, kind in zip(zip(*rows), types)], names))
+            yield pa.concat_arrays(parts)
 
     # one column arrives as bare arrays, several as tuples
     def run_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from contextlib import contextmanager
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,34 +56,49 @@ def write_counted(wh: Warehouse, df: DataFrame, layer: str, table: str) -> int:
 
 # ---------------------------------------------------------------- bronze
 
-def csv_load(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+CSV_OPTIONS = {
+    "quote": "", "escape": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "", "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+}
+# Columns of free text, which may hold commas; the files quote nothing.
+FREE_TEXT = {"crm_prd_info": "prd_nm"}
+
+
+def csv_load(spark: SparkSession, path: str, ddl: str, free_text: str | None = None) -> DataFrame:
     """Read a comma-separated file by position into declared types, keeping malformed lines.
 
     The header line is skipped; quotes are ordinary characters; padding and
     tabs are kept; an empty field is NULL.  Lines that fail conversion (or
     have the wrong number of fields) keep their text in ``_corrupt_record``.
+    If a line has too many fields, the surplus commas belong to the column
+    ``free_text``: fields before and after it are taken from both ends.
     """
     schema = parse_ddl(ddl + f", {CORRUPT} string")
-    return (spark.read.schema(schema)
-            .option("header", True).option("enforceSchema", True)
-            .option("sep", ",").option("quote", "").option("escape", "")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .csv(path)
-            .withColumn("__file", F.input_file_name()))
+    lines = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+             .options(sep=",", **CSV_OPTIONS).csv(path).withColumn("__file", F.input_file_name()))
+    if free_text is None:
+        return lines
+    columns = [f.name for f in parse_ddl(ddl).fields]
+    before, after = columns.index(free_text), len(columns) - columns.index(free_text) - 1
+    fields = F.split(CORRUPT, ",", -1)
+    surplus = F.size(fields) - len(columns)
+    joined = F.concat_ws("\x01", F.slice(fields, 1, before),
+                         F.concat_ws(",", F.slice(fields, F.lit(before + 1), F.greatest(surplus, F.lit(0)) + 1)),
+                         F.slice(fields, F.greatest(F.size(fields) - after + 1, F.lit(1)), F.lit(after)))
+    repaired = F.from_csv(joined, ddl + f", {CORRUPT} string", {"sep": "\x01", **CSV_OPTIONS})
+    return (lines.withColumn("__repaired", F.when(F.col(CORRUPT).isNotNull() & (surplus > 0), repaired))
+            .select(*[F.when(F.col("__repaired").isNotNull() & F.col(f"__repaired.{CORRUPT}").isNull(),
+                             F.col(f"__repaired.{c}")).otherwise(F.col(c)).alias(c) for c in [*columns, CORRUPT]],
+                    "__file"))
 
 
 def csv_rejects(staged: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS, label: str = "") -> int:
-    """Count rejected lines and fail when one file has more than ``max_errors`` of them."""
-    per_file = (staged.filter(F.col(CORRUPT).isNotNull()).groupBy("__file")
-                .agg(F.count(F.lit(1)).alias("n")).collect())
-    worst = [(r["__file"], r["n"]) for r in per_file if r["n"] > max_errors]
-    if worst:
-        raise LoadError(f"{label}: {worst[0][1]} lines failed conversion in {worst[0][0]} "
-                        f"(limit {max_errors})")
-    return sum(r["n"] for r in per_file)
+    """Count an extract's rejected lines and fail when there are more than ``max_errors``."""
+    rejected = staged.filter(F.col(CORRUPT).isNotNull()).count()
+    if rejected > max_errors:
+        raise LoadError(f"{label}: {rejected} lines failed conversion (limit {max_errors})")
+    return rejected
 
 
 def load_bronze_table(wh: Warehouse, path: str, table: str,
@@ -94,7 +110,7 @@ def load_bronze_table(wh: Warehouse, path: str, table: str,
     """
     spark = wh.spark
     stage_path = f"{wh.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-    csv_load(spark, path, RAW_DDL[table]).write.mode("overwrite").parquet(stage_path)
+    csv_load(spark, path, RAW_DDL[table], FREE_TEXT.get(table)).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     rejected = csv_rejects(staged, max_errors, table)
     columns = [f.name for f in parse_ddl(RAW_DDL[table]).fields]
@@ -230,12 +246,19 @@ class RunAudit:
                 audit.rows.append((audit.run_id, layer, table, self.record.rows, status,
                                    None if exc is None else f"{exc_type.__name__}: {exc}"[:4000],
                                    self.start, end, (end - self.start).total_seconds()))
-                if exc is not None:
-                    audit.close_layer(layer)
                 return False
 
         return _Step()
 
+    @contextmanager
+    def layer(self, layer: str):
+        """Write the layer's rows once all its tables have ended, well or not."""
+        self._layer_start[layer] = _dt.datetime.now()
+        try:
+            yield
+        finally:
+            self.close_layer(layer)
+
     def close_layer(self, layer: str) -> None:
         """Add the layer row (summing its tables) and append this layer's rows to the audit table."""
         mine = [r for r in self.rows if r[1] == layer and r[2] is not None]
@@ -260,12 +283,12 @@ def refresh_warehouse(wh: Warehouse, csv_dir: str, as_of: _dt.date, load_ts: _dt
     Returns (layer, table_name, row_count) for the 15 tables written.
     """
     audit = RunAudit(wh, run_id or uuid.uuid4().hex)
-    bronze = load_bronze(wh, csv_dir, max_errors, audit)
-    audit.close_layer("bronze")
-    silver = load_silver(wh, as_of, load_ts, audit=audit)
-    audit.close_layer("silver")
-    gold = build_gold(wh, audit=audit)
-    audit.close_layer("gold")
+    with audit.layer("bronze"):
+        bronze = load_bronze(wh, csv_dir, max_errors, audit)
+    with audit.layer("silver"):
+        silver = load_silver(wh, as_of, load_ts, audit=audit)
+    with audit.layer("gold"):
+        gold = build_gold(wh, audit=audit)
     return (bronze.select(F.lit("bronze").alias("layer"), "table_name", F.col("rows_loaded").alias("row_count"))
             .unionByName(silver.select(F.lit("silver").alias("layer"), "table_name", "row_count"))
             .unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count")))
@@ -281,7 +304,7 @@ def load_audit_rows(wh: Warehouse, run_id: str) -> DataFrame:
 SILVER_SALES_WITH_LINES = (
     "line_no bigint, sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
     "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, "
-    "dwh_create_date timestamp_ntz, load_batch string")
+    "dwh_create_date timestamp_ntz, line_hash bigint, load_batch string")
 SALES_TABLE = "crm_sales_details"
 
 
@@ -308,15 +331,17 @@ def _overwrite_batch(wh: Warehouse, df: DataFrame, table: str, ddl: str, batch:
 def seed_silver_sales(wh: Warehouse, raw_sales: DataFrame, load_ts: _dt.datetime) -> None:
     """The start state: silver sales from the raw lines, without line numbers (batch 'base')."""
     create_sales_table(wh)
-    base = S.silver_sales(raw_sales, load_ts).select(F.lit(None).cast("bigint").alias("line_no"), "*")
+    base = S.silver_sales(raw_sales, load_ts).select(
+        F.lit(None).cast("bigint").alias("line_no"), "*", F.lit(None).cast("bigint").alias("line_hash"))
     _overwrite_batch(wh, base, SALES_TABLE, SILVER_SALES_WITH_LINES, "base")
 
 
 def extract_batch_id(extract: DataFrame) -> str:
-    """A name for an extract derived from its content (line range and size), stable across reruns."""
-    r = extract.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi"),
-                    F.count(F.lit(1)).alias("n")).first()
-    return f"extract-{r['lo']}-{r['hi']}-{r['n']}"
+    """A name for an extract derived from all its lines, the same on every rerun."""
+    line = F.xxhash64("line_no", "line")
+    r = extract.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(line).alias("x"),
+                    F.sum(F.pmod(line, F.lit(1 << 31))).alias("s")).first()
+    return f"extract-{r['n']}-{(r['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{r['s'] or 0}"
 
 
 def append_sales_extract(wh: Warehouse, extract: DataFrame, load_ts: _dt.datetime,
@@ -324,22 +349,23 @@ def append_sales_extract(wh: Warehouse, extract: DataFrame, load_ts: _dt.datetim
     """Append the cleansed well-formed lines of an extract to silver sales, once per line.
 
     Malformed lines go to ``silver.crm_sales_extract_rejects`` (partition of the
-    batch); the loaded line numbers are recorded by the ``line_no`` column of
-    the target.  Returns the whole silver sales table.
+    batch).  A loaded line is known by its number and its text, so another
+    extract may use the same numbers.  Returns the whole silver sales table.
     """
     create_sales_table(wh)
     batch_id = batch_id or extract_batch_id(extract)
     classified = X.classify_lines(X.data_lines(extract, header_line_no))
     parsed = X.typed_rows(classified)
     target = wh.table("silver", SALES_TABLE)
-    elsewhere = (target.filter(F.col("line_no").isNotNull() & (F.col("load_batch") != F.lit(batch_id)))
-                 .select("line_no").distinct())
-    fresh = parsed.join(elsewhere, "line_no", "left_anti")
+    loaded = (target.filter(F.col("line_no").isNotNull() & (F.col("load_batch") != F.lit(batch_id)))
+              .select("line_no", "line_hash").distinct())
+    texts = extract.select("line_no", F.xxhash64("line").alias("line_hash"))
+    fresh = parsed.join(texts, "line_no").join(loaded, ["line_no", "line_hash"], "left_anti")
     # Checkpointing cuts the lineage back to the target, which this batch overwrites.
-    rows = fresh.select("line_no", *S.silver_sales_columns(), S.load_stamp(load_ts)).checkpoint(eager=True)
+    rows = fresh.select("line_no", *S.silver_sales_columns(), S.load_stamp(load_ts), "line_hash").checkpoint(eager=True)
     _overwrite_batch(wh, rows, SALES_TABLE, SILVER_SALES_WITH_LINES, batch_id)
     rejects_ddl = "line_no bigint, line string, reason string, field int, load_batch string"
     wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name('silver', 'crm_sales_extract_rejects')} "
                  f"({rejects_ddl}) USING parquet PARTITIONED BY (load_batch)")
     _overwrite_batch(wh, X.quarantined(classified), "crm_sales_extract_rejects", rejects_ddl, batch_id)
-    return wh.table("silver", SALES_TABLE).drop("load_batch")
+    return wh.table("silver", SALES_TABLE).drop("load_batch", "line_hash")

@@ -116,7 +116,7 @@ def inconsistent_measures(sales="sls_sales", qty="sls_quantity", price="sls_pric
     """Sales differs from quantity times price (no absolute value), or any value missing or not positive."""
     s, q, p = F.col(sales), F.col(qty), F.col(price)
     return (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-            | (s != q * p))
+            | (s != q.cast("bigint") * p))
 
 
 def check_sales_measures(sales: DataFrame) -> DataFrame:

@@ -84,9 +84,22 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replace the table's contents with ``df`` and return the table as stored."""
+        """Replace the table's contents with ``df`` and return the table as stored.
+
+        The rows go to a new folder first, to which the table then points.  A
+        write that fails so leaves the old rows in place.  Folders of earlier
+        versions stay until someone removes them.
+        """
         self.create_layers([layer])
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(layer, table))
+        name, path = self.name(layer, table), f"{self.location(layer)}/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        columns = self.spark.read.parquet(path).schema
+        if self.exists(layer, table) and self.spark.table(name).schema == columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(f"{self.database(layer)}.{table}", path=path, source="parquet", schema=columns)
         return self.table(layer, table)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:

@@ -34,14 +34,17 @@ from strata.llm.texts import Memo, read_table, stored, text_bytes, text_function
 BANDS, BAND_PLACES = 32, 6
 PLACES = BANDS * BAND_PLACES
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+SEEDS = np.arange(2 * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+# Throws after which few places are likely to be empty: PLACES * ln(20 * PLACES).
+ENOUGH_THROWS = 1600
 # Hubs per bucket in each round after the first.
 LATER_HUBS = 4
 MOST_BROADCAST_IDS = 1_000_000
 
 
-def scrambled(values: np.ndarray, seed: int) -> np.ndarray:
+def scrambled(values: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of 64-bit values; each seed gives another."""
-    values = (values ^ np.uint64(seed * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0xFF51AFD7ED558CCD)
+    values = (values ^ SEEDS[seed]) * np.uint64(0xFF51AFD7ED558CCD)
     values = (values ^ values >> np.uint64(32)) * np.uint64(0xC4CEB9FE1A85EC53)
     return values ^ values >> np.uint64(29)
 
@@ -58,17 +61,24 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """:data:`PLACES` hashes of a set that is not empty."""
+    """:data:`PLACES` hashes of a set that is not empty.
+
+    A small set goes through several rounds at once, which gives the same places faster.
+    """
     places = np.full(PLACES, EMPTY)
-    for round_number in range(PLACES):
-        hashes = scrambled(shingles, round_number + 1)
-        thrown = np.full(PLACES, EMPTY)
-        np.minimum.at(thrown, (hashes % np.uint64(PLACES)).astype(np.int64), hashes)
-        places = np.where(places == EMPTY, thrown, places)
+    at_once = min(PLACES, -(-ENOUGH_THROWS // len(shingles)))
+    for first in range(0, PLACES, at_once):
+        rounds = np.arange(first, min(first + at_once, PLACES))
+        hashes = scrambled(shingles, rounds[:, None] + 1)
+        thrown = np.full((len(rounds), PLACES), EMPTY)
+        cells = hashes % np.uint64(PLACES) + np.arange(0, thrown.size, PLACES, dtype=np.uint64)[:, None]
+        np.minimum.at(thrown.reshape(-1), cells.reshape(-1).astype(np.int64), hashes.reshape(-1))
+        earliest = thrown[(thrown != EMPTY).argmax(axis=0), np.arange(PLACES)]
+        places = np.where(places == EMPTY, earliest, places)
         if (places != EMPTY).all():
             return places
-    for place in np.flatnonzero(places == EMPTY):
-        places[place] = scrambled(shingles, PLACES + int(place) + 1).min()
+    rest = np.flatnonzero(places == EMPTY)
+    places[rest] = scrambled(shingles, PLACES + rest[:, None] + 1).min(axis=1)
     return places
 
 

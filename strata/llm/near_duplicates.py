@@ -57,7 +57,8 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     shingles = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         shingles = scrambled(shingles ^ words[k:k + len(shingles)], k + 1)
-    return np.unique(shingles)
+    shingles.sort()  # np.unique hashes first, which takes several times as long
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:

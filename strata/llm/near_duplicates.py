@@ -38,7 +38,7 @@ SEEDS = np.arange(2 * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C1
 # Throws after which few places are likely to be empty: PLACES * ln(20 * PLACES).
 ENOUGH_THROWS = 1600
 # Hubs per bucket in each round after the first.
-LATER_HUBS = 4
+LATER_HUBS = 16
 MOST_BROADCAST_IDS = 1_000_000
 
 

@@ -173,7 +173,7 @@ class WordScores(dict):
 
     def learn(self, words: list[bytes]) -> None:
         """Score at most :data:`CHUNK_WORDS` words at once, which is faster than one text at a time."""
-        new = list(set(words).difference(self))
+        new = [word for word in set(words) if word not in self]
         if len(self) + len(new) > len(self.table):
             self.clear()
             new = list(set(words))

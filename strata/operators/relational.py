@@ -63,11 +63,8 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; only partial counts are shuffled."""
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -107,7 +104,7 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_
       key): their lookup rows are salted and their big rows copied instead.
       Such a key always has a match, so an inner join on the salted parts
       keeps left-join semantics.
-    All other rows join as usual.  ``extra`` adds a condition to the key
+    Rows without a key are salted too.  All other rows join as usual.  ``extra`` adds a condition to the key
     equality; lookup-side splitting relies on every such key finding a match,
     so it is not used together with ``extra``.
     """
@@ -115,8 +112,6 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_
     cond = big_key == lookup_key
     if extra is not None:
         cond = cond & extra
-    if not hot and not lookup_only:
-        return big.join(lookup, cond, "left")
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     big_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     lookup_hash = F.pmod(F.xxhash64(*[F.col(c) for c in lookup.columns]), F.lit(salts))
@@ -130,14 +125,13 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_
         lookup = lookup.filter(~lookup_key.isin(lookup_only) | lookup_key.isNull())
     else:
         rest, from_lookup_hot = big, None
-    if hot:
-        left = rest.withColumn("__salt", F.when(big_key.isin(hot), big_hash).otherwise(F.lit(0)).cast("int"))
-        right = lookup.withColumn("__lsalt", F.explode(
-            F.when(lookup_key.isin(hot), every_salt).otherwise(F.array(F.lit(0)))))
-        joined = (left.join(right, cond & (F.col("__salt") == F.col("__lsalt")), "left")
-                  .drop("__salt", "__lsalt"))
-    else:
-        joined = rest.join(lookup, cond, "left")
+    # NULL keys match nothing, so any salt will do: they spread like a hot key.
+    spread = big_key.isNull() | big_key.isin(hot) if hot else big_key.isNull()
+    left = rest.withColumn("__salt", F.when(spread, big_hash).otherwise(F.lit(0)).cast("int"))
+    copied = F.when(lookup_key.isin(hot), every_salt) if hot else F.when(F.lit(False), every_salt)
+    right = lookup.withColumn("__lsalt", F.explode(copied.otherwise(F.array(F.lit(0)))))
+    joined = (left.join(right, cond & (F.col("__salt") == F.col("__lsalt")), "left")
+              .drop("__salt", "__lsalt"))
     return joined if from_lookup_hot is None else joined.unionByName(from_lookup_hot)
 
 

@@ -24,15 +24,15 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import Memo, read_table, stored, text_bytes, text_function
+from strata.llm.texts import WHITE_SPACE, read_table, stored, text_bytes, text_function
 
 # With 32 bands of 6 places, a pair of similarity 0.8 is missed once in 17,000 times.
 BANDS, BAND_PLACES = 32, 6
 PLACES = BANDS * BAND_PLACES
+GAPS = np.isin(np.arange(256), list(WHITE_SPACE))
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEDS = np.arange(2 * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 # Throws after which few places are likely to be empty: PLACES * ln(20 * PLACES).
@@ -49,6 +49,19 @@ def scrambled(values: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """One hash per word: the sum of random values for each letter at its place in the word."""
+    letters = np.frombuffer(b" " + text + b" ", np.uint8)
+    gaps = GAPS[letters]
+    edges = np.flatnonzero(gaps[1:] != gaps[:-1])
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(lengths) - lengths
+    places = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    return np.add.reduceat(scrambled(places.astype(np.uint64) << np.uint64(8) | letters[~gaps], 0), first)
+
+
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words, given the words' hashes; a shorter text is one run."""
     if not len(words):
@@ -72,8 +85,10 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
         rounds = np.arange(first, min(first + at_once, PLACES))
         hashes = scrambled(shingles, rounds[:, None] + 1)
         thrown = np.full((len(rounds), PLACES), EMPTY)
-        cells = hashes % np.uint64(PLACES) + np.arange(0, thrown.size, PLACES, dtype=np.uint64)[:, None]
-        np.minimum.at(thrown.reshape(-1), cells.reshape(-1).astype(np.int64), hashes.reshape(-1))
+        # the upper 24 bits choose the place
+        cells = ((hashes >> np.uint64(40)) * np.uint64(PLACES) >> np.uint64(24)).view(np.int64)
+        cells += np.arange(0, thrown.size, PLACES)[:, None]
+        np.minimum.at(thrown.reshape(-1), cells.reshape(-1), hashes.reshape(-1))
         earliest = thrown[(thrown != EMPTY).argmax(axis=0), np.arange(PLACES)]
         places = np.where(places == EMPTY, earliest, places)
         if (places != EMPTY).all():
@@ -92,15 +107,8 @@ def band_keys(shingles: np.ndarray) -> list[int]:
     return keys.view(np.int64).tolist()
 
 
-def shingler(shingle_words: int):
-    """Start a task: a function from a text to its shingle set."""
-    hashes = Memo(xxhash.xxh3_64_intdigest)
-
-    def shingles(text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        return shingle_set(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), shingle_words)
-
-    return shingles
+def shingles_of(text: bytes, shingle_words: int) -> np.ndarray:
+    return shingle_set(word_hashes(text.lower()), shingle_words)
 
 
 def set_key(shingles: np.ndarray) -> bytes:
@@ -110,10 +118,8 @@ def set_key(shingles: np.ndarray) -> bytes:
 def profiles(documents: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """Per document: ``id``, number of shingles ``n``, ``key`` of the set and its ``bands`` (null for an empty set)."""
     def start():
-        shingles_of = shingler(shingle_words)
-
         def profile(text: bytes) -> tuple:
-            shingles = shingles_of(text)
+            shingles = shingles_of(text, shingle_words)
             return (len(shingles), set_key(shingles), band_keys(shingles)) if len(shingles) else (0, None, None)
 
         return profile
@@ -125,10 +131,8 @@ def profiles(documents: DataFrame, id_col: str, text_col: str, shingle_words: in
 def full_sets(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """The shingles of ``sets`` (``key``, ``first_id``), read again from the documents."""
     def start():
-        shingles_of = shingler(shingle_words)
-
         def content(text: bytes) -> tuple[bytes, np.ndarray]:
-            shingles = shingles_of(text)
+            shingles = shingles_of(text, shingle_words)
             return set_key(shingles), shingles.view(np.int64)
 
         return content
@@ -142,27 +146,31 @@ def full_sets(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str,
 
 
 def similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b, n_a, n_b) of set keys whose full sets are similar enough."""
+    """Roots (a, b) of those ``pairs`` (keys, sizes n and roots of two sets) whose full sets are similar enough."""
     common = F.size(F.array_intersect("s_a", "s_b"))
     return (pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).distinct()
-            .join(full.toDF("b", "s_b"), "b").join(full.toDF("a", "s_a"), "a")
-            .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
+            .join(full.toDF("key_b", "s_b"), "key_b").join(full.toDF("key_a", "s_a"), "key_a")
+            .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
+            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+
+
+def are_stars(links: DataFrame) -> bool:
+    """Whether every ``a`` hangs on one ``b`` alone, which itself hangs on nothing."""
+    ends = links.select("a", F.lit(1).alias("hangs")).union(links.select("b", F.lit(0)))
+    return ends.groupBy("a").agg(F.sum("hangs").alias("times"), F.min("hangs").alias("least")).where(
+        "times > 1 or times = 1 and least = 0").count() == 0
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Components of a graph: (``key``, ``root``) for every key in ``links`` (a, b); a root is its smallest key.
+    """Components of a graph: (``key``, ``top``) for every key in ``links`` (a, b) but the smallest of its component.
 
     Each round hangs all neighbours of a key that are larger than it on the
     smallest one, then does so for the smaller ones.  Components turn into stars
     in a number of rounds that grows with the logarithm of their size.
     """
-    def fingerprint(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
                    "links")
-    before = fingerprint(links)
-    while True:
+    while not are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -171,43 +179,47 @@ def connected(links: DataFrame) -> DataFrame:
         joined = links.join(least, "a")
         links = stored(joined.select("a", F.col("least").alias("b"))
                        .union(joined.where("b != least").select("b", "least")).distinct(), "links")
-        after = fingerprint(links)
-        if after == before:
-            return links.select(F.col("a").alias("key"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct())
-        before = after
+    return links.toDF("key", "top")
+
 
+def rehung(rows: DataFrame, tops: DataFrame) -> DataFrame:
+    """Replace each ``root`` that now hangs on another."""
+    tops = tops.select(F.col("key").alias("root"), "top")
+    if tops.count() <= MOST_BROADCAST_IDS:
+        tops = F.broadcast(tops)
+    return rows.join(tops, "root", "left").withColumn("root", F.coalesce("top", "root")).drop("top")
 
-def linked_sets(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int,
-                percent: int) -> DataFrame:
-    """(``key``, ``root``) of all sets that have a link to another."""
+
+def with_roots(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int,
+               percent: int) -> DataFrame:
+    """``sets`` with a ``root``, the key of a set that stands for all linked ones.
+
+    Links found in one turn join roots, so that later turns have few keys to connect.
+    """
     buckets = sets.select("key", "n", "first_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     buckets = stored(buckets.join(shared, "band").withColumn("root", F.col("key")), "buckets")
     full = full_sets(buckets.select("key", "first_id"), documents, id_col, text_col, shingle_words)
-    roots, turn = None, 0
+    rooted, turn = sets.withColumn("root", F.col("key")), 0
     while True:
-        # other orders of the keys give each bucket other hubs; few buckets are left after the first round
+        # other orders of the keys give each bucket other hubs; few buckets are left after the first turn
         hubs = buckets.groupBy("band").agg(F.array(*[
             F.min(F.struct(F.xxhash64("key", F.lit(turn + k)), "key", "n", "root")) for k in range(LATER_HUBS if turn else 1)])
             .alias("hubs")).select("band", F.explode("hubs").alias("hub"))
         swap = F.col("key") > F.col("hub.key")
         pairs = buckets.join(hubs, "band").where(F.col("root") != F.col("hub.root")).select(
-            *[F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(low) for c, low in (("key", "a"), ("n", "n_a"))],
-            *[F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(high) for c, high in (("key", "b"), ("n", "n_b"))])
+            *[F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(f"{c}_a") for c in ("key", "n", "root")],
+            *[F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(f"{c}_b") for c in ("key", "n", "root")])
         found = stored(similar(pairs, full, percent), "links")
-        if found.isEmpty() and turn:
-            break
+        if not found.isEmpty():
+            tops = connected(found)
+            rooted, buckets = rehung(rooted, tops), rehung(buckets, tops)
+            open_bands = (buckets.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                          .where("low != high").select("band"))
+            buckets = stored(buckets.join(open_bands, "band"), "buckets")
+        elif turn:
+            return rooted
         turn += LATER_HUBS
-        if found.isEmpty():
-            continue
-        links = found if roots is None else found.union(roots)
-        roots = stored(connected(links), "roots")
-        buckets = (buckets.drop("root").join(roots, "key", "left")
-                   .withColumn("root", F.coalesce("root", "key")))
-        open_bands = buckets.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        buckets = stored(buckets.join(open_bands.select("band"), "band"), "buckets")
-    return roots if roots is not None else sets.select("key", F.col("key").alias("root")).limit(0)
 
 
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -216,9 +228,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     rows = stored(profiles(documents, id_col, text_col, shingle_words), "profiles")
     sets = stored(rows.where("key is not null and id is not null").groupBy("key")
                   .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("bands").alias("bands")), "sets")
-    roots = linked_sets(sets, documents, id_col, text_col, shingle_words, percent)
-    rooted = stored(sets.select("key", "first_id").join(roots, "key", "left")
-                    .select("key", "first_id", F.coalesce("root", "key").alias("root")), "rooted")
+    rooted = stored(with_roots(sets, documents, id_col, text_col, shingle_words, percent)
+                    .select("key", "first_id", "root"), "rooted")
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("group"))
     return (rows.select("id", "n", "key").join(rooted.join(groups, "root").select("key", "group"), "key", "left")
             .select("id", "n", F.coalesce("group", "id").alias("group")))

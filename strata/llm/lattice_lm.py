@@ -13,8 +13,8 @@ expected share of all segmentations.  A frequent word passes on
 weighted for words yet unseen; a rarer word passes on all.
 
 Beside it stands a plain unigram model of whole words with add-one smoothing.
-It needs the count of every word.  Frequent words, whose number is bounded, go
-to the tasks; the counts of all others are joined.
+Every distinct word is scored once.  Scores of frequent words, whose number is
+bounded, go to the tasks that read the texts; those of all others are joined.
 
 Null and empty texts consist of the end alone.  Without training documents all
 counts are 0 and the first weights stay.
@@ -25,26 +25,24 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import chain, islice
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import read_table, remainder_is, stored, text_bytes
+from strata.llm.texts import read_table, remainder_is, stored, text_bytes, text_function
 
 WORD_START = "▁"
 LISTED_WORDS = 200_000
 # Distinct words counted in a task before their counts are passed on.
 COUNTED_WORDS = 200_000
 DISCOUNT = 0.75
-# Words scored at a time, and letters in a table of words.
-CHUNK_WORDS = 100_000
+# Letters in a table of words.
 TABLE_CELLS = 100_000
-TEXTS_AT_ONCE = 100
 LOG10 = math.log(10)
 
 
@@ -164,33 +162,6 @@ class Lattice:
         return counts, byte_counts
 
 
-class WordScores(dict):
-    """Sums scores over the words of texts; known words stay in a table of bounded size, emptied when it is full."""
-
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], width: int, capacity: int = 500_000):
-        super().__init__()
-        self.compute, self.table = compute, np.zeros((capacity, width))
-
-    def learn(self, words: list[bytes]) -> None:
-        """Score at most :data:`CHUNK_WORDS` words at once, which is faster than one text at a time."""
-        new = [word for word in set(words) if word not in self]
-        if len(self) + len(new) > len(self.table):
-            self.clear()
-            new = list(set(words))
-        if new:
-            rows = range(len(self), len(self) + len(new))
-            self.table[rows.start:rows.stop] = self.compute(new)
-            self.update(zip(new, rows))
-
-    def total(self, words: list[bytes]) -> np.ndarray:
-        total = np.zeros(self.table.shape[1])
-        for start in range(0, len(words), CHUNK_WORDS):
-            chunk = words[start:start + CHUNK_WORDS]
-            self.learn(chunk)
-            total += self.table[np.fromiter(map(self.__getitem__, chunk), np.int64, len(chunk))].sum(axis=0)
-        return total
-
-
 def vocabulary_scores(model_file: str) -> dict[str, float]:
     """The pieces of a SentencePiece file with their scores, special and byte pieces left out."""
     from sentencepiece import SentencePieceProcessor
@@ -267,6 +238,39 @@ def expected_counts(lattice: Lattice, counts: DataFrame, frequent: dict[bytes, i
     return total[:size], total[size:]
 
 
+def word_scores(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """``words`` (``word``, ``n``) with the lattice's log10 probability as ``score``."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = lattice.score(batch["word"].to_pylist()) / LOG10 if len(batch) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(scores)], ["word", "n", "score"])
+
+    return words.select("word", "n").mapInArrow(score, "word binary, n long, score double")
+
+
+def text_sums(documents: DataFrame, frequent: pa.Table, id_col: str, text_col: str) -> DataFrame:
+    """Sums over the ``frequent`` words of each text; the others are listed in ``rare`` with their number."""
+    def start():
+        place = {word: i for i, word in enumerate(frequent["word"].to_pylist())}
+        n = frequent["n"].to_numpy()
+        # the last value, 0, stands for words that are not in the table
+        bases, known, scores = (np.append(column, 0) for column in (np.log10(n + 1), n > 0, frequent["score"].to_numpy()))
+
+        def sums(text: bytes) -> tuple:
+            words = text.lower().split()
+            places = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+            rare = Counter(words[i] for i in np.flatnonzero(places < 0))
+            return (len(words) + 1, int(known[places].sum()), float(bases[places].sum()), float(scores[places].sum()),
+                    list(rare.items()))
+
+        return sums
+
+    sums = text_function("n_tokens long, known long, base double, score double, rare map<binary,long>",
+                         [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.binary(), pa.int64())], start)
+    return documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                            sums(text_bytes(text_col)).alias("s")).select("row", "id", "s.*")
+
+
 def score_texts(documents: DataFrame, training: DataFrame, model_file: str, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_tokens`` (words and the end), ``n_known`` (of them in ``training``),
@@ -283,42 +287,30 @@ def score_texts(documents: DataFrame, training: DataFrame, model_file: str, id_c
         if (listed := listed + row["words"]) > LISTED_WORDS:
             break
         least = row["c"]
-    frequent = counts.where(size_class >= F.lit(float(least))).toArrow()
-    frequent = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
+    is_frequent = size_class >= F.lit(float(least))
+    frequent = counts.where(is_frequent).toArrow()
     lattice = first_weights(vocabulary_scores(model_file))
     if ends:
-        lattice = fitted(lattice, counts, frequent, total - ends, ends)
-
-    def compute(words: list[bytes]) -> np.ndarray:
-        n = np.array([frequent.get(word, 0) for word in words])
-        return np.column_stack([np.log10(n + 1), n > 0, lattice.score(words) / LOG10])
-
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scores = WordScores(compute, 3)
-        for batch in batches:
-            rows = []
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [text.as_py().lower().split() for text in batch[start:start + TEXTS_AT_ONCE]]
-                scores.learn(list(islice(chain.from_iterable(texts), CHUNK_WORDS)))
-                for words in texts:
-                    base, known, log = scores.total(words).tolist()
-                    rows.append((len(words) + 1, int(known) + (ends > 0), base + math.log10(ends + 1),
-                                 log + lattice.end / LOG10, [word for word in words if word not in frequent]))
-            yield pa.StructArray.from_arrays([pa.array(field, kind) for field, kind in zip(
-                zip(*rows) if rows else [[]] * 5,
-                (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))],
-                ["n_tokens", "known", "base", "score", "rare"])
-
-    columns = F.arrow_udf(score, "n_tokens long, known long, base double, score double, rare array<binary>")
-    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                                   columns(text_bytes(text_col)).alias("s")).select("row", "id", "s.*"), "scores")
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count(F.lit(1)).alias("more_known")))
-    base: Column = (F.col("base") + F.coalesce("more", F.lit(0.0))
-                    - F.col("n_tokens") * math.log10(total + distinct + 1))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        lattice = fitted(lattice, counts, dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist())),
+                         total - ends, ends)
+
+    frequent = word_scores(counts.where(is_frequent), lattice).toArrow()
+    rows = stored(text_sums(documents, frequent, id_col, text_col), "sums")
+    rare = stored(rows.select("row", F.explode("rare").alias("word", "times")), "rare-words")
+    scored = word_scores(rare.select("word").distinct().join(counts, "word", "left").fillna(0, ["n"]), lattice)
+    more = (rare.join(scored, "word").groupBy("row")
+            .agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"),
+                 F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more_known"),
+                 F.sum(F.col("times") * F.col("score")).alias("more_score")))
+
+    def whole(part: str) -> Column:
+        return F.col(part) + F.coalesce(f"more_{part}", F.lit(0))
+
+    n_tokens = F.col("n_tokens")
+    return rows.drop("rare").join(more, "row", "left").select(
+        "id", "n_tokens", (whole("known") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (whole("base") + math.log10(ends + 1) - n_tokens * math.log10(total + distinct + 1)).alias("base_score"),
+        (whole("score") + lattice.end / LOG10).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

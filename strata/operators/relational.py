@@ -188,7 +188,10 @@ def anti_join(df: DataFrame, other: DataFrame, left_key, right_key, text_key: bo
         lk, rk = conform_key(lk), conform_key(rk)
     if not sql_nulls:
         return df.join(other, lk == rk, "left_anti")
-    return df.join(other, (lk == rk) | (lk.isNull() | rk.isNull()), "left_anti")
+    rows, nulls = other.agg(F.count(F.lit(1)), F.count_if(rk.isNull())).first()
+    if nulls:
+        return df.limit(0)
+    return df.filter(lk.isNotNull()).join(other, lk == rk, "left_anti") if rows else df
 
 
 def group_count(df: DataFrame, keys: Sequence[str], min_count: int = 1,

@@ -279,6 +279,12 @@ def check_fact_orphans(spark: SparkSession, source_dir: str, as_of: _dt.date | N
     return Qc.check_fact_orphans(G.star_from_raw(spark, source_dir, as_of))
 
 
+def list_silver_violations(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Silver rows that still fail a check after cleansing, sorted for review."""
+    as_of = as_of or today()
+    return Qc.silver_violations(_silver_tables(spark, source_dir, as_of), as_of)
+
+
 def quality_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
                    warehouse: Warehouse | None = None) -> DataFrame:
     """Run every check on bronze, silver and gold; write and return the report table."""

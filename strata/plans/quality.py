@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.cleanse import conform_key, split_category_id, split_product_number
+from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join, sort_rows
 from strata.plans.gold import Star
 
 OLDEST_BIRTH_DATE = _dt.date(1924, 1, 1)
@@ -194,6 +195,41 @@ def orphan_references(tables: Mapping[str, DataFrame], layer: str = "silver") ->
     return out
 
 
+def silver_violations(tables: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
+    """Every silver row with each check that it fails, sorted by table, check and business key (NULLs first).
+
+    ``record`` shows the whole row as JSON.
+    """
+    late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
+    birth = (F.col("bdate") < F.lit(OLDEST_BIRTH_DATE)) | (F.col("bdate") > F.lit(as_of))
+    business_keys = {"crm_cust_info": "cst_key", "crm_prd_info": "prd_key", "crm_sales_details": "sls_ord_num",
+                     "erp_cust_az12": "cid", "erp_loc_a101": "cid", "erp_px_cat_g1v2": "id"}
+    row_checks = {
+        "crm_prd_info": {"cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
+                         "date_order": F.col("prd_end_dt") < F.col("prd_start_dt")},
+        "crm_sales_details": {"date_order": late, "measures": inconsistent_measures()},
+        "erp_cust_az12": {"birth_date": birth},
+        "erp_loc_a101": {"separator": F.col("cid").contains("-")},
+    }
+    listed = None
+    for table, business_key in business_keys.items():
+        df = tables[table]
+        texts = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        untrimmed = F.array_contains(F.array(*[F.coalesce(c.startswith(" ") | c.endswith(" "), F.lit(False))
+                                               for c in texts]), True)
+        checks = {"untrimmed": untrimmed} | row_checks.get(table, {})
+        record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record")
+        if unique := {"crm_cust_info": "cst_id", "crm_prd_info": "prd_id"}.get(table):
+            repeated = check_primary_key(df, unique).dropna().select(F.col(unique).alias("repeated"))
+            df = lookup_join(df, repeated, unique, "repeated")
+            checks["key"] = F.col(unique).isNull() | F.col("repeated").isNotNull()
+        failed = F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in checks.items()]))
+        rows = df.select(F.lit(table).alias("table_name"), F.explode(failed).alias("check_name"),
+                         F.col(business_key).alias("business_key"), record)
+        listed = rows if listed is None else listed.unionByName(rows)
+    return sort_rows(listed, [F.col("table_name"), F.col("check_name"), F.col("business_key")])
+
+
 def check_surrogate_keys(star: Star) -> DataFrame:
     """Surrogate keys that repeat within a dimension (none for a correct build)."""
     def dup(df, key, label):
@@ -219,17 +255,26 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 
 
 def check_fact_orphans(star: Star) -> DataFrame:
-    """Fact rows whose product or customer key has no dimension row (NULL keys included)."""
+    """Fact rows whose product or customer key has no dimension row (NULL keys included).
+
+    Beyond the broadcast limit only the distinct fact keys meet the dimension,
+    and the few without a match are looked up from the fact rows.
+    """
     def orphan(key, dim, label):
-        keys = dim.select(key)
-        return (star.fact_sales.join(F.broadcast(keys) if _small(dim, star) else keys, key, "left_anti")
-                .select(F.lit(label).alias("dimension"), *FACT_COLUMNS))
+        keys, fact = dim.select(key), star.fact_sales
+        if _small(dim, star):
+            rows = fact.join(F.broadcast(keys), key, "left_anti")
+        else:
+            unmatched = (fact.select(key).dropna().distinct().join(keys, key, "left_anti")
+                         .withColumnRenamed(key, "unmatched"))
+            rows = (lookup_join(fact, unmatched, key, "unmatched")
+                    .filter(F.col(key).isNull() | F.col("unmatched").isNotNull()))
+        return rows.select(F.lit(label).alias("dimension"), *FACT_COLUMNS)
     return orphan("product_key", star.dim_products, "products").unionByName(
         orphan("customer_key", star.dim_customers, "customers"))
 
 
 def _small(dim: DataFrame, star: Star) -> bool:
-    from strata.operators.relational import DEFAULT_BROADCAST_ROWS
     rows = star.product_rows if dim is star.dim_products else star.customer_rows
     return rows <= DEFAULT_BROADCAST_ROWS
 

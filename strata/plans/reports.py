@@ -43,16 +43,14 @@ def category_sales_by_year(star: Star) -> DataFrame:
     yearly = (star.fact_with_dimensions().filter(F.col("order_date").isNotNull())
               .groupBy("category", F.year("order_date").alias("year"))
               .agg(_sum_bigint("sales").alias("total_sales")))
-    prev = yearly.select(F.col("category").alias("p_category"),
-                         (F.col("year") + 1).alias("p_year"),
-                         F.col("total_sales").alias("previous_sales"))
-    joined = yearly.join(prev, F.col("category").eqNullSafe(F.col("p_category"))
-                         & (F.col("year") == F.col("p_year")), "left")
+    # One row per year and category; the range holds the year before, if there is one.
+    year_before = Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1)
+    compared = yearly.withColumn("previous_sales", F.max("total_sales").over(year_before))
     growth = F.when(F.col("previous_sales").isNotNull() & (F.col("previous_sales") != 0)
                     & F.col("total_sales").isNotNull(),
                     (F.col("total_sales") - F.col("previous_sales")).cast("double")
                     / F.col("previous_sales").cast("double"))
-    return joined.select("category", F.col("year").cast("int"), "total_sales", "previous_sales",
+    return compared.select("category", F.col("year").cast("int"), "total_sales", "previous_sales",
                          growth.alias("growth"))
 
 
@@ -180,16 +178,15 @@ def new_customers_by_month(star: Star) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """Active customers per first-order cohort and whole months since the cohort month."""
-    months = _customer_months(star)
-    cohorts = months.groupBy("customer_key").agg(F.min("order_month").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # At most one row per customer and month, so each customer's window is short.
+    months = _customer_months(star).withColumn(
+        "cohort", F.min("order_month").over(Window.partitionBy("customer_key")))
     since = ((F.year("order_month") - F.year("cohort")) * 12
              + (F.month("order_month") - F.month("cohort"))).cast("int")
-    active = (months.join(cohorts, "customer_key")
-              .groupBy("cohort", since.alias("months_since"))
-              .agg(F.count_distinct("customer_key").alias("active_customers")))
-    return (active.join(sizes, "cohort")
-            .select("cohort", "months_since", "active_customers", "cohort_size"))
+    active = months.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer is active in the cohort month itself.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_since", "active_customers", size.alias("cohort_size"))
 
 
 def approx_customers_by_country(star: Star, rsd: float = 0.01) -> DataFrame:

@@ -1,10 +1,15 @@
 """Data-quality checks agree with the DuckDB SQL and the report agrees with the checks."""
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 
 from helpers import assert_same_rows
-from strata.plans import jobs
+from strata.plans import gold, jobs, quality, silver
 from strata.plans import sql as Q
+from strata.sources.schemas import SILVER_DDL
+from strata.sources.tables import read_raw_tables
 
 CHECKS = [
     (jobs.check_customer_id_keys, Q.CHECK_CUSTOMER_ID_KEYS),
@@ -86,3 +91,31 @@ def test_report_counts_equal_standalone_checks(spark, odd_dir):
             assert report[(suite, table, check)] == df.count(), (suite, table, check)
     expected_rows = (2 + 2 + 3 + 1 + 6 + 4) + (2 + 2 + 2 + 1 + 1 + 6 + 4) + 6
     assert len(report) == expected_rows
+
+
+def test_fact_orphans_of_large_dimensions(spark, odd_dir):
+    star = gold.build_star(silver.build_silver(read_raw_tables(spark, odd_dir), dt.date(2025, 1, 1), dt.datetime(2025, 1, 1)))
+    large = replace(star, customer_rows=10**9, product_rows=10**9)
+    few, many = (sorted(map(str, quality.check_fact_orphans(s).collect())) for s in (star, large))
+    assert few and few == many
+
+
+def test_silver_violations_are_listed_in_order(spark):
+    day, late = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    rows = {  # made up: each table holds good rows and rows that fail
+        "crm_cust_info": [(1, "B", "Ann", "Lee", "n/a", "n/a", day, None), (1, "A", "Ann ", "Lee", "n/a", "n/a", day, None),
+                          (None, None, "Bo", "Lee", "n/a", "n/a", day, None), (2, "C", "Cy", None, "n/a", "n/a", day, None)],
+        "crm_prd_info": [(1, "c", "P", "p", -1, "n/a", late, day, None), (2, "c", "Q", "q", 0, "n/a", day, None, None)],
+        "crm_sales_details": [("O1", "P", 1, late, day, None, 10, 2, 5, None), ("O2", "P", 1, day, day, day, 1, 10**5, 10**5, None),
+                              ("O3", "P", 1, None, day, day, 10, 2, 5, None)],
+        "erp_cust_az12": [("B", dt.date(1900, 1, 1), "n/a", None), ("A", None, "n/a", None)],
+        "erp_loc_a101": [("A-1", "n/a", None), (None, "n/a", None)],
+        "erp_px_cat_g1v2": [("c", "cat", " sub", "Yes", None)],
+    }
+    tables = {name: spark.createDataFrame(rows[name], ddl) for name, ddl in SILVER_DDL.items()}
+    found = [(r.table_name, r.check_name, r.business_key) for r in quality.silver_violations(tables, late).collect()]
+    assert found == [
+        ("crm_cust_info", "key", None), ("crm_cust_info", "key", "A"), ("crm_cust_info", "key", "B"),
+        ("crm_cust_info", "untrimmed", "A"), ("crm_prd_info", "cost", "P"), ("crm_prd_info", "date_order", "P"),
+        ("crm_sales_details", "date_order", "O1"), ("crm_sales_details", "measures", "O2"),
+        ("erp_cust_az12", "birth_date", "B"), ("erp_loc_a101", "separator", "A-1"), ("erp_px_cat_g1v2", "untrimmed", "c")]

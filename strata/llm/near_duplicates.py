@@ -11,8 +11,9 @@ link needs the similarity of the full sets.
 
 Equal sets count as one from the start, whatever the number of copies.  Within
 a bucket, members are compared with one of them, the hub, so that the number of
-comparisons grows with the bucket and not with its square.  Buckets that still
-hold unlinked members are compared again around other hubs until no link is new.
+comparisons grows with the bucket and not with its square.  That joins most
+groups.  Among the members of buckets that still hold unlinked ones, every pair is
+then compared or ruled out: two similar sets share one of their rarest shingles.
 
 Null and empty texts link with nothing.  Rows with a null id belong to their
 group but never name it; repeated rows are alike and share their id.
@@ -21,6 +22,7 @@ group but never name it; repeated rows are alike and share their id.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,12 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEDS = np.arange(2 * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 # Throws after which few places are likely to be empty: PLACES * ln(20 * PLACES).
 ENOUGH_THROWS = 1600
-# Hubs per bucket in each round after the first.
-LATER_HUBS = 16
+# Turns in which each bucket is compared with a hub before all unlinked pairs are sought.
+HUB_TURNS = 2
+# Shingles are counted by the upper bits of their hashes.
+COUNT_BITS = 22
+# The smallest set size of each size class; a class spans about 5%.
+CLASS_SIZES = np.unique((1.05 ** np.arange(450)).astype(np.int64))
 MOST_BROADCAST_IDS = 1_000_000
 
 
@@ -190,6 +196,86 @@ def rehung(rows: DataFrame, tops: DataFrame) -> DataFrame:
     return rows.join(tops, "root", "left").withColumn("root", F.coalesce("top", "root")).drop("top")
 
 
+def with_several_roots(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows of those groups whose members are not all linked."""
+    groups = rows.groupBy(*by).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return rows.join(groups.select(*by), list(by))
+
+
+def count_slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).view(np.int64)
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall in each slot."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            slots, times = np.unique(count_slots(batch["shingles"].flatten().to_numpy()), return_counts=True)
+            counts[slots] += times
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["slot", "n"])
+
+    found = (sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot")
+             .agg(F.sum("n").alias("n")).toArrow())  # one row per slot at most
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """For each set the shingles of which a similar set must share one, by the size class of the smaller set.
+
+    All sets order their shingles alike, the rarest first.  If sets of a and b
+    shingles have c in common, the first of these is among the first a - c + 1 of
+    the one and the first b - c + 1 of the other.  A set is listed once as the
+    ``smaller`` of a pair and for each class of smaller sets as the larger one.
+    """
+    counts = shingle_counts(sets)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, n in enumerate(batch["n"].to_pylist()):
+                shingles = batch["shingles"][i].values.to_numpy()
+                times = counts[count_slots(shingles)]
+                order = np.lexsort((shingles, times))
+                shingles, shared = shingles[order], times[order] > 1
+                least = -(-percent * n // 100)
+                first, last = np.searchsorted(CLASS_SIZES, [least, n], "right") - 1
+                places, classes, smaller = [], [], []
+                for size_class, other in [(last, n), *((c, max(least, CLASS_SIZES[c])) for c in range(first, last + 1))]:
+                    found = np.flatnonzero(shared[:n - needed(n, other, percent) + 1])
+                    smaller.append(np.full(len(found), not places))
+                    places.append(found)
+                    classes.append(np.full(len(found), size_class))
+                places = np.concatenate(places)
+                same = pa.array(np.full(len(places), i))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].take(same) for c in ("key", "n", "root")), pa.array(np.concatenate(smaller)),
+                     pa.array(np.concatenate(classes)), pa.array(shingles[places]), pa.array(places)],
+                    ["key", "n", "root", "smaller", "size_class", "shingle", "place"])
+
+    return sets.select("key", "n", "root", "shingles").mapInArrow(
+        rarest, "key binary, n long, root binary, smaller boolean, size_class long, shingle long, place long")
+
+
+def needed(a, b, percent: int):
+    """The least number of common shingles that makes sets of ``a`` and ``b`` shingles similar."""
+    return -(-percent * (a + b) // (100 + percent))
+
+
+def unlinked_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``sets`` (``key``, ``n``, ``root``, ``shingles``) with different roots that can be similar."""
+    rarest = stored(with_several_roots(stored(rarest_shingles(sets, percent), "rarest"), "size_class", "shingle"), "rarest")
+    a, b = (rarest.where(F.col("smaller") == smaller).select("size_class", "shingle", *[
+        F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "root", "place")]) for side, smaller in (("a", True), ("b", False)))
+    common = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-6)
+    return (a.join(b, ["size_class", "shingle"])
+            .where("root_a != root_b and (n_a < n_b or n_a = n_b and key_a < key_b)")
+            .where((F.col("place_a") <= F.col("n_a") - common) & (F.col("place_b") <= F.col("n_b") - common))
+            .select("key_a", "n_a", "root_a", "key_b", "n_b", "root_b"))
+
+
 def with_roots(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str, shingle_words: int,
                percent: int) -> DataFrame:
     """``sets`` with a ``root``, the key of a set that stands for all linked ones.
@@ -200,26 +286,18 @@ def with_roots(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     buckets = stored(buckets.join(shared, "band").withColumn("root", F.col("key")), "buckets")
     full = full_sets(buckets.select("key", "first_id"), documents, id_col, text_col, shingle_words)
-    rooted, turn = sets.withColumn("root", F.col("key")), 0
-    while True:
-        # other orders of the keys give each bucket other hubs; few buckets are left after the first turn
-        hubs = buckets.groupBy("band").agg(F.array(*[
-            F.min(F.struct(F.xxhash64("key", F.lit(turn + k)), "key", "n", "root")) for k in range(LATER_HUBS if turn else 1)])
-            .alias("hubs")).select("band", F.explode("hubs").alias("hub"))
+    rooted = sets.withColumn("root", F.col("key"))
+    for turn in range(HUB_TURNS):
+        # another order of the keys gives each bucket another hub
+        hubs = buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "n", "root")).alias("hub"))
         swap = F.col("key") > F.col("hub.key")
         pairs = buckets.join(hubs, "band").where(F.col("root") != F.col("hub.root")).select(
             *[F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(f"{c}_a") for c in ("key", "n", "root")],
             *[F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(f"{c}_b") for c in ("key", "n", "root")])
-        found = stored(similar(pairs, full, percent), "links")
-        if not found.isEmpty():
-            tops = connected(found)
-            rooted, buckets = rehung(rooted, tops), rehung(buckets, tops)
-            open_bands = (buckets.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                          .where("low != high").select("band"))
-            buckets = stored(buckets.join(open_bands, "band"), "buckets")
-        elif turn:
-            return rooted
-        turn += LATER_HUBS
+        tops = connected(similar(pairs, full, percent))
+        rooted, buckets = rehung(rooted, tops), stored(with_several_roots(rehung(buckets, tops), "band"), "buckets")
+    left = stored(buckets.select("key", "n", "root").distinct().join(full, "key"), "unlinked")
+    return rehung(rooted, connected(similar(unlinked_pairs(left, percent), full, percent)))
 
 
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,

@@ -174,6 +174,16 @@ def test_near_duplicates(documents):
     assert all((r.n, r.group) == (len(sets[r.id]), group.get(r.id)) for r in rows)
 
 
+def test_near_duplicates_in_families_that_share_a_template(spark):
+    # made-up texts: of each family only the first two are similar enough, at exactly 80%
+    rows = [(1000 * family + i, " ".join([f"t{family}x{k}" for k in range(80)] +
+                                         [f"o{family}x{i}x{k}" for k in range(10 if i < 2 else 16)]))
+            for family in range(5) for i in range(1000)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    assert sorted((r.id, r.group) for r in groups.where("id != group").collect()) == [
+        (1000 * family + 1, 1000 * family) for family in range(5)]
+
+
 def test_lattice_model(spark, documents):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     training = documents.where("doc_id % 5 > 0")

@@ -7,7 +7,8 @@ and digits, an account name, an address.  They are reported as ``secret``,
 ``account`` and ``endpoint`` only if complementary parts lie within
 :data:`SCOPE` characters:
 
-* ``secret`` next to an access id, or next to both an account and an endpoint;
+* ``secret`` next to an access id, or next to both an account and an endpoint,
+  unless it is the value of an ``assign``;
 * ``account`` next to both a secret of any kind and an endpoint;
 * ``endpoint`` next to both a secret of any kind and an account or access id.
 
@@ -33,7 +34,7 @@ PATTERNS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "secret": r"""(?<![A-Za-z0-9+/])(?<![:=]\x20{0,3}["']?)[A-Za-z0-9+/]{24,}={0,2}""",
+    "secret": r"""(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{24,}={0,2}""",
     "account": r"""(?i)(user|username|login|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
     "endpoint": r"""(?i)\b[a-z][a-z0-9+.]{1,15}://[^\s"'<>]{4,}|\b[0-9]{1,3}(\.[0-9]{1,3}){3}\b""",
 }
@@ -68,7 +69,16 @@ def credential_parts(documents: DataFrame, id_col: str = "doc_id", text_col: str
     parts = (found.select("row", F.explode("found").alias("f")).select("row", "f.kind", F.posexplode("f.matches").alias("place", "m"))
              .withColumn("end", ends).where("m.own.counts")
              .select("row", "kind", (F.col("end") - F.col("m.own.length")).alias("start"), "end"))
-    return found.select("row", "id"), stored(parts, "credential-parts")
+    return found.select("row", "id"), stored(without_assigned(parts), "credential-parts")
+
+
+def without_assigned(parts: DataFrame) -> DataFrame:
+    """Leave out each ``secret`` that overlaps an ``assign``."""
+    assign, secret = F.col("kind") == "assign", F.col("kind") == "secret"
+    # of the assigns that start before a secret ends, the last one reaches furthest
+    before = Window.partitionBy("row").orderBy(F.when(secret, F.col("end")).otherwise(F.col("start")), assign)
+    return (parts.withColumn("assigned", F.coalesce(F.max(F.when(assign, F.col("end"))).over(before), F.lit(0)))
+            .where(~secret | (F.col("assigned") <= F.col("start"))).drop("assigned"))
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:

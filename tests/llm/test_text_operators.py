@@ -158,6 +158,18 @@ def test_credentials(spark):
     assert texts[0][spans[2].start:spans[2].end] == key and texts[0][spans[3].start:spans[3].end] == secret
 
 
+def test_credentials_with_assigned_secrets(spark):
+    # made-up credentials
+    secret, key = "aB3/" * 10, "AKIA" + "ABCD1234" * 2
+    texts = [f"aws_access_key_id = {key}\naws_secret_access_key = {secret}", f'{{"AccessKeyId": "{key}", "SecretAccessKey": "{secret}"}}',
+             f"{key} AccountKey={secret}", f"{key} password={secret}", f"{key} {secret} password={secret} {secret}",
+             f"AccountKey={secret}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.id: [(s.kind, texts[r.id][s.start:s.end]) for s in r.spans] for r in credentials.find_credentials(table).collect()}
+    both, assigned = [("access", key), ("secret", secret)], ("assign", f"password={secret}")
+    assert spans == {0: both, 1: both, 2: both, 3: [both[0], assigned], 4: [*both, assigned, both[1]], 5: []}
+
+
 def test_near_duplicates(documents):
     rows = near_duplicates.near_duplicate_groups(documents, shingle_words=2).collect()
     sets = {}

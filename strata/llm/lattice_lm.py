@@ -5,12 +5,12 @@ whole or as subwords: one that starts a word, then others until the word ends.
 A word's probability is the sum over all segmentations that spell it, added up
 by a forward recursion in log space.
 
-Subwords are those of an existing vocabulary; whole words are the frequent ones
-of the corpus.  The vocabulary's own scores give the first weights.  Expectation
+Subwords are those of an existing vocabulary; whole words are all those of the
+training texts.  The vocabulary's own scores give the first weights.  Expectation
 maximisation over every distinct training word then gives each subword its
-expected share of all segmentations.  A frequent word passes on
-:data:`DISCOUNT` of its count to the subwords that spell it, so that they are
-weighted for words yet unseen; a rarer word passes on all.
+expected share of all segmentations.  Every word passes on :data:`DISCOUNT` of
+its count to the subwords that spell it, so that they are weighted for words yet
+unseen, and keeps the rest as a whole word.
 
 Beside it stands a plain unigram model of whole words with add-one smoothing.
 Every distinct word is scored once.  Scores of frequent words, whose number is
@@ -26,7 +26,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -83,14 +83,14 @@ def by_length(words: list[str]) -> Iterator[np.ndarray]:
 class Lattice:
     """Natural-log weights, first of subwords, bytes (for characters that no subword covers) and the end of a word.
 
-    Then those of whole words, of a word drawn as subwords and of the text's end.
+    Then those of a whole word for each time it was counted, of a word drawn as subwords and of the text's end.
     """
 
     pieces: list[str]
     weights: np.ndarray
     byte_weights: np.ndarray
     word_end: float
-    words: dict[bytes, float] = field(default_factory=dict)
+    whole: float = 0.0
     spelled: float = 0.0
     end: float = 0.0
 
@@ -129,15 +129,14 @@ class Lattice:
         return total
 
     def score(self, words: list[bytes]) -> np.ndarray:
-        """Natural-log probability of each word."""
+        """Natural-log probability of each word drawn as subwords."""
         texts = [WORD_START + word.decode("utf-8", "replace") for word in words]
         spelled = np.zeros(len(words))
         for group in by_length(texts):
             lengths = np.array([len(texts[i]) for i in group])
             total = self.forward(self.edges(letter_table([texts[i] for i in group]), lengths))
             spelled[group] = total[np.arange(len(group)), lengths]
-        whole = np.array([self.words.get(word, -np.inf) for word in words])
-        return np.logaddexp(spelled + self.spelled + self.word_end, whole)
+        return spelled + self.spelled + self.word_end
 
     def expected(self, words: list[bytes], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each subword and each byte is expected if the words occur so many ``times``, drawn as subwords."""
@@ -207,18 +206,16 @@ def count_words(documents: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def fitted(lattice: Lattice, counts: DataFrame, frequent: dict[bytes, int], words: int, ends: int,
-           steps: int = 2) -> Lattice:
-    """Fit subwords to all words of ``counts``; ``words`` is their sum and ``ends`` the number of texts."""
-    spelled = words - sum(frequent.values()) + DISCOUNT * len(frequent)
+def fitted(lattice: Lattice, counts: DataFrame, words: int, distinct: int, ends: int, steps: int = 2) -> Lattice:
+    """Fit subwords to the ``distinct`` words of ``counts``; ``words`` is their sum and ``ends`` the number of texts."""
+    spelled = DISCOUNT * max(distinct, 1)
     for _ in range(steps):
-        lattice = normalised(lattice.pieces, *expected_counts(lattice, counts, frequent), max(spelled, DISCOUNT))
-    whole = math.log(words + ends)
-    return replace(lattice, words={word: math.log(n - DISCOUNT) - whole for word, n in frequent.items()},
-                   spelled=math.log(max(spelled, DISCOUNT)) - whole, end=math.log(ends) - whole)
+        lattice = normalised(lattice.pieces, *expected_counts(lattice, counts), spelled)
+    total = math.log(words + ends)
+    return replace(lattice, whole=-total, spelled=math.log(spelled) - total, end=math.log(ends) - total)
 
 
-def expected_counts(lattice: Lattice, counts: DataFrame, frequent: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def expected_counts(lattice: Lattice, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """How often each subword and each byte is expected in the words passed on to subwords."""
     size = len(lattice.pieces)
 
@@ -226,8 +223,7 @@ def expected_counts(lattice: Lattice, counts: DataFrame, frequent: dict[bytes, i
         total = np.zeros(size + 256)
         for batch in batches:
             words = batch["word"].to_pylist()
-            times = np.array([DISCOUNT if word in frequent else n for word, n in zip(words, batch["n"].to_pylist())])
-            total += np.concatenate(lattice.expected(words, times)) if words else 0.0
+            total += np.concatenate(lattice.expected(words, np.full(len(words), DISCOUNT))) if words else 0.0
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["number", "n"])
 
@@ -239,10 +235,13 @@ def expected_counts(lattice: Lattice, counts: DataFrame, frequent: dict[bytes, i
 
 
 def word_scores(words: DataFrame, lattice: Lattice) -> DataFrame:
-    """``words`` (``word``, ``n``) with the lattice's log10 probability as ``score``."""
+    """``words`` (``word``, ``n``) with their log10 probability, whole or as subwords, as ``score``."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = lattice.score(batch["word"].to_pylist()) / LOG10 if len(batch) else np.zeros(0)
+            scores, n = np.zeros(0), batch["n"].to_numpy()
+            if len(batch):
+                whole = np.where(n > 0, np.log(np.maximum(n, 1) - DISCOUNT) + lattice.whole, -np.inf)
+                scores = np.logaddexp(lattice.score(batch["word"].to_pylist()), whole) / LOG10
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(scores)], ["word", "n", "score"])
 
     return words.select("word", "n").mapInArrow(score, "word binary, n long, score double")
@@ -288,11 +287,9 @@ def score_texts(documents: DataFrame, training: DataFrame, model_file: str, id_c
             break
         least = row["c"]
     is_frequent = size_class >= F.lit(float(least))
-    frequent = counts.where(is_frequent).toArrow()
     lattice = first_weights(vocabulary_scores(model_file))
     if ends:
-        lattice = fitted(lattice, counts, dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist())),
-                         total - ends, ends)
+        lattice = fitted(lattice, counts, total - ends, distinct - 1, ends)
 
     frequent = word_scores(counts.where(is_frequent), lattice).toArrow()
     rows = stored(text_sums(documents, frequent, id_col, text_col), "sums")

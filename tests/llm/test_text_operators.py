@@ -211,6 +211,17 @@ def test_lattice_model(spark, documents):
     assert all(r.score < 0 and r.train_tokens == total for r in rows)
 
 
+def test_lattice_scores_do_not_depend_on_the_listed_words(documents, monkeypatch):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    def scores():
+        return sorted(r.score for r in lattice_lm.score_texts(documents, documents.where("doc_id % 5 > 0"), vocabulary).collect())
+
+    expected = scores()
+    monkeypatch.setattr(lattice_lm, "LISTED_WORDS", 5)
+    assert np.allclose(scores(), expected)
+
+
 def test_lattice_sums_all_segmentations():
     pieces = ["▁", "▁a", "a", "b", "ab", "▁ab"]
     lattice = lattice_lm.Lattice(pieces, np.log([0.1, 0.2, 0.3, 0.15, 0.1, 0.15]), np.log(np.full(256, 1e-3)), 0.0)

@@ -34,8 +34,11 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave out the documents that hold ten consecutive words of the benchmark."""
-    found = decontamination.benchmark_overlap(read_table(spark, folder, "benchmark"))
+    """Leave out the documents that hold ten consecutive words of the benchmark.
+
+    Shorter items can be common words, which clean documents hold as well.
+    """
+    found = decontamination.benchmark_overlap(read_table(spark, folder, "benchmark"), least_words=decontamination.PHRASE_WORDS)
     return documents.where(F.size(found["items"]) == 0)
 
 

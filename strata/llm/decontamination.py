@@ -194,11 +194,11 @@ def search_texts(phrases: Phrases, text: Column, earlier: Column) -> Column:
     return F.arrow_udf(search, FOUND)(text, earlier)
 
 
-def phrase_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Phrases]:
-    """The benchmark's phrases in blocks of bounded size, read one after the other."""
+def phrase_blocks(benchmark: DataFrame, item_col: str, text_col: str, least_words: int) -> Iterator[Phrases]:
+    """The phrases of items with ``least_words`` or more in blocks of bounded size, read one after the other."""
     block, size = [], 0
     for row in benchmark.select(F.col(item_col).cast("string").alias("item"), text_bytes(text_col).alias("text")).toLocalIterator():
-        if words := phrase_words(bytes(row["text"])):
+        if len(words := phrase_words(bytes(row["text"]))) >= least_words:
             block.append((row["item"] or "", words))
             size += len(words)
         if size >= BLOCK_WORDS:
@@ -208,11 +208,14 @@ def phrase_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterato
         yield Phrases(block)
 
 
-def benchmark_overlap(benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id") -> Column:
-    """A struct per text: its words, the merged spans (in words) that repeat the benchmark and the items found."""
+def benchmark_overlap(benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", least_words: int = 1) -> Column:
+    """A struct per text: its words, the merged spans (in words) that repeat the benchmark and the items found.
+
+    Items of fewer than ``least_words`` words are not sought.
+    """
     found = F.lit(None).cast(f"struct<{FOUND.replace(' long', ':long').replace(' array', ':array')}>")
     text = text_bytes(text_col)
-    blocks = list(phrase_blocks(benchmark, item_col, "text")) or [Phrases([("", [b" "])])]  # a word that no text has
+    blocks = list(phrase_blocks(benchmark, item_col, "text", least_words)) or [Phrases([("", [b" "])])]  # a word that no text has
     for phrases in blocks:
         found = search_texts(phrases, text, found)
     return found

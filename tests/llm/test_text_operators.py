@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (credentials, decontamination, language_id, lattice_lm, near_duplicates, quality_classifier,
                         quality_rules, source_mix, token_records, web_archive)
 
@@ -134,6 +135,14 @@ def test_decontamination(spark, documents):
     assert all(not r.f["items"] for r in documents.select(decontamination.benchmark_overlap(benchmark.limit(0)).alias("f")).collect())
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", passage), ("b", "river")], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    texts = spark.createDataFrame([(0, "the river"), (1, f"see {passage} here"), (2, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, texts, str(tmp_path)).collect()) == [0, 2]
+
+
 def test_source_mix(documents):
     sized = documents.select("doc_id", *source_mix.mix_columns("doc_id", "text", "source"))
     bounds = {r.source_key: r for r in source_mix.mix_thresholds(sized).collect()}

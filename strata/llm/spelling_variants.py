@@ -34,7 +34,9 @@ ACCENTED = "À-ÿ"
 STRETCH = 2
 TILE_WORDS = 512
 # Distinct words that a task holds before it passes its counts on.
-WORDS_HELD = 400_000
+WORDS_HELD = 200_000
+# Lookups of at most so many rows are sent to all tasks.
+BROADCAST_ROWS = 100_000
 BLOCK = ["longer", "part", "outside", "low_tile", "high_tile"]
 
 
@@ -66,7 +68,7 @@ def _in_blocks(words: DataFrame) -> DataFrame:
     block = F.struct("longer", "part", "outside")
     large = keyed.groupBy(block.alias("block")).agg(F.count("*").alias("words")).where(F.col("words") > TILE_WORDS)
     tiles = F.ceil(F.coalesce("words", F.lit(1)) / TILE_WORDS)
-    return (lookup_join(keyed, large, block, "block")
+    return (lookup_join(keyed, large, block, "block", max_broadcast_rows=BROADCAST_ROWS)
             .select("*", F.pmod(F.xxhash64("word"), tiles).cast("int").alias("tile"),
                     F.explode(F.sequence(F.lit(0), tiles.cast("int") - 1)).alias("other"))
             .select("longer", "part", "outside", F.least("tile", "other").alias("low_tile"),
@@ -185,8 +187,9 @@ def _roots(steps: DataFrame) -> DataFrame:
     """
     while True:
         onward = steps.select(F.col("word").alias("at"), F.col("root").alias("further"))
-        reached = stored(lookup_join(steps, onward, "root", "at").select("word", F.coalesce("further", "root").alias("root"),
-                                                                         F.col("further").isNotNull().alias("moved")), "roots")
+        joined = lookup_join(steps, onward, "root", "at", max_broadcast_rows=BROADCAST_ROWS)
+        reached = stored(joined.select("word", F.coalesce("further", "root").alias("root"),
+                                       F.col("further").isNotNull().alias("moved")), "roots")
         steps = reached.select("word", "root")
         if reached.where("moved").isEmpty():
             return steps

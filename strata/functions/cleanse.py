@@ -149,12 +149,14 @@ def null_future_date(c, as_of: _dt.date) -> Column:
 def repair_sales(sales, qty, price) -> Column:
     """Sales amount: recompute ``qty * |price|`` when missing, not positive or inconsistent.
 
-    A comparison involving a NULL quantity or price keeps the raw amount.
+    A comparison involving a NULL quantity or price keeps the raw amount.  A
+    recomputed amount that doesn't fit the column becomes NULL, so one absurd
+    line can't stop a load.
     """
     s, q, p = _col(sales), _col(qty), _col(price)
-    recomputed = q * F.abs(p)
+    recomputed = q.cast("bigint") * F.abs(p.cast("bigint"))
     bad = s.isNull() | (s <= F.lit(0)) | (s != recomputed)
-    return F.when(bad, recomputed).otherwise(s)
+    return F.when(bad, recomputed.try_cast("int")).otherwise(s)
 
 
 def derive_price(sales, qty, price) -> Column:
@@ -164,7 +166,7 @@ def derive_price(sales, qty, price) -> Column:
     gives NULL.  Reads the raw (unrepaired) sales amount.
     """
     s, q, p = _col(sales), _col(qty), _col(price)
-    derived = F.call_function("div", s, F.nullif(q, F.lit(0))).cast("int")
+    derived = F.call_function("div", s, F.nullif(q, F.lit(0))).try_cast("int")
     return F.when(p.isNull() | (p <= F.lit(0)), derived).otherwise(p)
 
 

@@ -17,6 +17,8 @@ from strata.plans import reports as R
 from strata.plans import pipeline as L
 from strata.plans import profiles as P
 from strata.plans import quality as Qc
+from strata.plans import reconciliation as Rc
+from strata.plans import scoring as Sc
 from strata.plans import silver as S
 from strata.session import now, today
 from strata.sources import extract as X
@@ -188,6 +190,24 @@ def approx_sales_quantiles(spark: SparkSession, source_dir: str, as_of: _dt.date
     return _report(R.approx_sales_quantiles, spark, source_dir, as_of)
 
 
+def score_customers(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Every buying customer scored by recency, frequency and spend."""
+    as_of = as_of or today()
+    return Sc.score_customers(G.star_from_raw(spark, source_dir, as_of), as_of)
+
+
+def classify_products_abc(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Every current product in class A, B or C by its part in total sales."""
+    return _report(Sc.classify_products_abc, spark, source_dir, as_of)
+
+
+def explain_sales_total(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """What repairs and repeated matches add on the way from the raw to the gold sales total."""
+    silver = _silver_tables(spark, source_dir, as_of)
+    return Rc.explain_sales_total(_raw(spark, source_dir, "crm_sales_details"), silver["crm_sales_details"],
+                                  G.build_star(silver))
+
+
 # ---------------------------------------------------------------- quality checks
 
 def _raw(spark, source_dir, table):
@@ -264,6 +284,11 @@ def orphan_references(spark: SparkSession, source_dir: str, as_of: _dt.date | No
     return Qc.orphan_references(_silver_tables(spark, source_dir, as_of))
 
 
+def audit_not_in_checks(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Which reference checks written with NOT IN find nothing because of a NULL."""
+    return Qc.audit_not_in_checks(_silver_tables(spark, source_dir, as_of))
+
+
 def check_surrogate_keys(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Repeated surrogate keys in the dimensions."""
     return Qc.check_surrogate_keys(G.star_from_raw(spark, source_dir, as_of))
@@ -364,6 +389,11 @@ def parse_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.parse_sales_extract(_raw(spark, source_dir, "crm_sales_extract"))
 
 
+def reconcile_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order of the sales extract: new, resent or changed against the lines already loaded."""
+    return Rc.reconcile_sales_extract(parse_sales_extract(spark, source_dir), _raw(spark, source_dir, "crm_sales_details"))
+
+
 def quarantine_sales_extract(spark: SparkSession, source_dir: str,
                              warehouse: Warehouse | None = None) -> DataFrame:
     """Write the malformed extract lines, with reason and field, to a reject table and return it."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.cleanse import conform_key, split_category_id, split_product_number
+from strata.functions.cleanse import conform_key, split_product_number
 from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join, sort_rows
 from strata.plans.gold import Star
 
@@ -147,54 +147,84 @@ def products_with_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
             .select("prd_id", "prd_key"))
 
 
-def _orphans(relation: str, referring: DataFrame, ref: Column, referenced: DataFrame, key: Column,
-             text: bool = True) -> DataFrame:
-    counts = referring.groupBy(ref.alias("__ref")).agg(F.count(F.lit(1)).alias("row_count"))
-    if text:
-        keys = referenced.select(conform_key(key).alias("__key")).distinct()
-        cond = conform_key("__ref") == F.col("__key")
-    else:
-        keys = referenced.select(key.alias("__key")).distinct()
-        cond = F.col("__ref") == F.col("__key")
-    return (counts.join(keys, cond, "left_anti")
-            .select(F.lit(relation).alias("relation"), F.col("__ref").cast("string").alias("ref_key"),
-                    "row_count"))
-
-
 ORPHAN_TABLES = {
     "product_category": "crm_prd_info", "sales_product": "crm_sales_details",
     "sales_customer": "crm_sales_details", "demographics_customer": "erp_cust_az12",
     "location_customer": "erp_loc_a101",
 }
+# The silver columns that refer to another table, and what they refer to.
+REFERRING = {
+    "crm_prd_info": {"product_category": "cat_id"},
+    "crm_sales_details": {"sales_product": "sls_prd_key", "sales_customer": "sls_cust_id"},
+    "erp_cust_az12": {"demographics_customer": "cid"},
+    "erp_loc_a101": {"location_customer": "cid"},
+}
+REFERRED = {
+    "erp_px_cat_g1v2": {"product_category": "id"},
+    "crm_prd_info": {"sales_product": "prd_key"},
+    "crm_cust_info": {"sales_customer": "cst_id", "demographics_customer": "cst_key", "location_customer": "cst_key"},
+}
 
 
-def orphan_references(tables: Mapping[str, DataFrame], layer: str = "silver") -> DataFrame:
-    """Referring values with no match: products without category, sales without product or
-    customer, demographics and locations without CRM customer.
-
-    On silver the cleansed keys are compared; on bronze the product keys are split the same way
-    and the ERP customer keys are compared as they arrive.
-    """
-    prd, cat = tables["crm_prd_info"], tables["erp_px_cat_g1v2"]
-    sales, cust = tables["crm_sales_details"], tables["crm_cust_info"]
-    demo, loc = tables["erp_cust_az12"], tables["erp_loc_a101"]
-    if layer == "bronze":
-        cat_id, prd_number = split_category_id("prd_key"), split_product_number("prd_key")
-    else:
-        cat_id, prd_number = F.col("cat_id"), F.col("prd_key")
-    parts = [
-        _orphans("product_category", prd, cat_id, cat, F.col("id")),
-        _orphans("sales_product", sales, F.col("sls_prd_key"), prd, prd_number),
-        _orphans("sales_customer", sales, F.col("sls_cust_id"), cust, F.col("cst_id"), text=False),
-        _orphans("demographics_customer", demo, F.col("cid"), cust, F.col("cst_key")),
-        _orphans("location_customer", loc, F.col("cid"), cust, F.col("cst_key")),
-    ]
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
+def relation_values(tables: Mapping[str, DataFrame], columns: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """The values on one side of every relation as (relation, value) with row counts; one scan per table."""
+    return _union([
+        tables[table].select(F.inline(F.array(*[
+            F.struct(F.lit(relation).alias("relation"), F.col(column).cast("string").alias("value"))
+            for relation, column in relations.items()])))
+        for table, relations in columns.items()]).groupBy("relation", "value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def checked_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every referring silver value of every relation with its row count and whether it is ``matched``.
+
+    Text compares ignoring case and trailing spaces; NULL matches nothing.
+    """
+    keys = (relation_values(tables, REFERRED).select(F.col("relation").alias("to"), conform_key("value").alias("key"))
+            .dropna().distinct())
+    refs = relation_values(tables, REFERRING)
+    return (refs.join(keys, (F.col("relation") == F.col("to")) & (conform_key("value") == F.col("key")), "left")
+            .select("relation", F.col("value").alias("ref_key"), "row_count", F.col("key").isNotNull().alias("matched")))
+
+
+def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Referring silver values with no match: products without category, sales without product or
+    customer, demographics and locations without CRM customer."""
+    return checked_references(tables).filter(~F.col("matched")).drop("matched")
+
+
+def audit_not_in_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What each reference check lists when written with ``NOT IN``, beside the orphans there are.
+
+    A NULL among the referred values silences such a check; without any referred
+    row it lists everything.
+    """
+    referred = relation_values(tables, REFERRED).groupBy("relation").agg(
+        F.sum("row_count").alias("referred_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("row_count"))), F.lit(0)).alias("referred_nulls"))
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0))
+
+    found = checked_references(tables).groupBy("relation").agg(
+        rows(F.lit(True)).alias("all_rows"), rows(~F.col("matched")).alias("orphan_rows"),
+        rows(~F.col("matched") & F.col("ref_key").isNotNull()).alias("unmatched_rows"))
+    every = referred.sparkSession.createDataFrame([(r,) for r in ORPHAN_TABLES], "relation string")
+    listed = (F.when(F.col("referred_rows").isNull(), F.col("all_rows")).when(F.col("referred_nulls") > 0, F.lit(0))
+              .otherwise(F.col("unmatched_rows")))
+    none = F.lit(0).cast("bigint")
+    return (every.join(referred, "relation", "left").join(found, "relation", "left")
+            .select("relation", F.coalesce("referred_nulls", none).alias("referred_nulls"),
+                    F.coalesce(listed, none).alias("listed_rows"), F.coalesce("orphan_rows", none).alias("orphan_rows")))
+
+
 def silver_violations(tables: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     """Every silver row with each check that it fails, sorted by table, check and business key (NULLs first).
 
@@ -279,96 +309,107 @@ def _small(dim: DataFrame, star: Star) -> bool:
     return rows <= DEFAULT_BROADCAST_ROWS
 
 
-def _row(suite: str, table: str, check: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-        F.lit(suite).alias("suite"), F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-        "violations")
+def _per_table(suites: list[str], check: str, counts: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
+    """Report rows of a check whose ``violations`` are counted per table or relation in ``column``.
 
+    Several values may share a table; tables without rows report 0.
+    """
+    expected = counts.sparkSession.createDataFrame(
+        [(suite, *pair) for suite in suites for pair in mapping.items()], "suite string, __v string, table_name string")
+    return (expected.join(counts, F.col("__v") == F.col(column), "left").groupBy("suite", "table_name")
+            .agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations"))
+            .select("suite", "table_name", F.lit(check).alias("check_name"), "violations"))
 
-def _per_table(suite: str, check: str, df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Report rows of a check whose rows name their table (or relation) in ``column``.
 
-    The check is aggregated once; each value is then mapped to its table
-    (several values may share one) and tables without rows report 0.
-    """
-    counts = df.groupBy(F.col(column).cast("string").alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    expected = df.sparkSession.createDataFrame(list(mapping.items()), "__v string, table_name string")
-    per_table = (expected.join(counts, "__v", "left").groupBy("table_name")
-                 .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("violations")))
-    return per_table.select(F.lit(suite).alias("suite"), "table_name", F.lit(check).alias("check_name"),
-                            "violations")
+def _rows_per(df: DataFrame, column: str) -> DataFrame:
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("violations"))
 
 
-def _fused(suite: str, table: str, df: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    """Several checks of one table counted in a single aggregation (one scan), one report row each."""
-    agg = df.agg(*[c.cast("bigint").alias(name) for name, c in counts.items()])
-    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations"))
-                                  for name in counts]))
-    return agg.select(stacked.alias("x")).select(
-        F.lit(suite).alias("suite"), F.lit(table).alias("table_name"), "x.check_name", "x.violations")
+def _one_scan(suite: str, table: str, df: DataFrame, row_checks: Mapping[str, Column],
+              value_checks: Mapping[str, list[tuple[Column, Column]]]) -> DataFrame:
+    """Several checks of one table in a single scan, one report row each.
 
+    ``row_checks`` count the rows they flag, ``value_checks`` the distinct values
+    of pairs (flag, value).  Only flagged values leave the scan.
+    """
+    def item(check: str, flag: Column, value: Column) -> Column:
+        return F.when(flag, F.struct(F.lit(check).alias("check_name"), value.cast("string").alias("value")))
 
-def _distinct_flagged(flag: Column, value: Column) -> Column:
-    """Distinct values among flagged rows; the value is wrapped so a NULL value still counts once."""
-    return F.count_distinct(F.when(flag, F.struct(value.alias("v"))))
+    items = [item(check, flag, F.lit(None)) for check, flag in row_checks.items()]
+    items += [item(check, flag, value) for check, pairs in value_checks.items() for flag, value in pairs]
+    found = (df.select(F.inline(F.array_compact(F.array(*items)))).groupBy("check_name", "value")
+             .agg(F.count(F.lit(1)).alias("rows")))
+    counted = F.sum(F.when(F.col("check_name").isin(list(row_checks)), F.col("rows")).otherwise(F.lit(1)))
+    expected = df.sparkSession.createDataFrame([(c,) for c in [*row_checks, *value_checks]], "check_name string")
+    return (expected.join(found.groupBy("check_name").agg(counted.alias("violations")), "check_name", "left")
+            .select(F.lit(suite).alias("suite"), F.lit(table).alias("table_name"), "check_name",
+                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
 def layer_checks(suite: str, tables: Mapping[str, DataFrame], as_of: _dt.date) -> list[DataFrame]:
-    """The checks of the bronze or silver suite as report rows.
+    """The checks of the bronze or silver suite as report rows, without those between tables.
 
-    Checks that look at single rows or count distinct flagged values share one
-    aggregation per table; key, text and reference checks run on their own.
+    All checks of a table share one scan, but for repeated ids.
     """
-    sales, products = tables["crm_sales_details"], tables["crm_prd_info"]
     late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
-    sales_checks = {
-        "check_sales_date_order": F.count_if(F.coalesce(late, F.lit(False))),
-        "check_sales_measures": _distinct_flagged(
-            inconsistent_measures(), F.struct("sls_sales", "sls_quantity", "sls_price")),
+    bad_birth = (F.col("bdate") < F.lit(OLDEST_BIRTH_DATE)) | (F.col("bdate") > F.lit(as_of))
+    row_checks = {
+        "crm_prd_info": {"check_product_costs": (F.col("prd_cost") < 0) | F.col("prd_cost").isNull(),
+                         "check_product_date_order": F.col("prd_end_dt") < F.col("prd_start_dt")},
+        "crm_sales_details": {"check_sales_date_order": late},
+    }
+    value_checks = {
+        "crm_sales_details": {"check_sales_measures": [
+            (inconsistent_measures(), F.struct("sls_sales", "sls_quantity", "sls_price"))]},
+        "erp_cust_az12": {"check_birth_dates": [(bad_birth, F.col("bdate"))]},
     }
     if suite == "bronze":
-        int_dates = [_distinct_flagged(F.coalesce(invalid_int_date(c), F.lit(False)),
-                                       F.struct(F.lit(c), F.nullif(F.col(c), F.lit(0))))
-                     for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
-        sales_checks["check_int_dates"] = int_dates[0] + int_dates[1] + int_dates[2]
-    bad_birth = (F.col("bdate") < F.lit(OLDEST_BIRTH_DATE)) | (F.col("bdate") > F.lit(as_of))
-    rows = [
-        _row(suite, "crm_cust_info", "check_customer_id_keys", check_customer_id_keys(tables["crm_cust_info"])),
-        _row(suite, "crm_prd_info", "check_product_id_keys", check_product_id_keys(products)),
-        _fused(suite, "crm_prd_info", products, {
-            "check_product_costs": F.count_if((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()),
-            "check_product_date_order": F.count_if(F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"),
-                                                              F.lit(False))),
-        }),
-        _fused(suite, "crm_sales_details", sales, sales_checks),
-        _fused(suite, "erp_cust_az12", tables["erp_cust_az12"], {
-            "check_birth_dates": _distinct_flagged(F.coalesce(bad_birth, F.lit(False)), F.col("bdate")),
-        }),
-    ]
-    if suite != "bronze":
-        rows.append(_fused(suite, "erp_loc_a101", tables["erp_loc_a101"], {
-            "check_key_separators": F.count_if(F.coalesce(F.col("cid").contains("-"), F.lit(False))),
-        }))
-    rows.append(_per_table(suite, "check_untrimmed_text", check_untrimmed_text(tables), "table_name",
-                           {t: t for t in tables}))
-    rows.append(_per_table(suite, "orphan_references", orphan_references(tables, layer=suite), "relation",
-                           ORPHAN_TABLES))
+        value_checks["crm_sales_details"]["check_int_dates"] = [
+            (invalid_int_date(c), F.struct(F.lit(c), F.nullif(F.col(c), F.lit(0))))
+            for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+    else:
+        row_checks["erp_loc_a101"] = {"check_key_separators": F.col("cid").contains("-")}
+    rows = []
+    for table, df in tables.items():
+        texts = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        untrimmed = [(c != F.trim(c), F.struct(F.lit(i), c)) for i, c in enumerate(texts)]
+        rows.append(_one_scan(suite, table, df, row_checks.get(table, {}),
+                              value_checks.get(table, {}) | {"check_untrimmed_text": untrimmed}))
+    for table, check, repeated in (
+            ("crm_cust_info", "check_customer_id_keys", check_customer_id_keys(tables["crm_cust_info"])),
+            ("crm_prd_info", "check_product_id_keys", check_product_id_keys(tables["crm_prd_info"]))):
+        rows.append(_per_table([suite], check, _rows_per(repeated.select(F.lit(table).alias("table")), "table"),
+                               "table", {table: table}))
     return rows
 
 
+def fact_orphan_counts(star: Star) -> DataFrame:
+    """How many fact rows lack a row in each dimension; both dimensions in one pass over the fact."""
+    keys = {"customers": ("customer_key", star.dim_customers), "products": ("product_key", star.dim_products)}
+    refs = (star.fact_sales.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(key).alias("key")) for name, (key, _) in keys.items()])))
+        .groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("violations")))
+    known = _union([dim.select(F.lit(name).alias("dimension"), F.col(key).alias("key")) for name, (key, dim) in keys.items()])
+    return refs.join(known, ["dimension", "key"], "left_anti").groupBy("dimension").agg(F.sum("violations").alias("violations"))
+
+
 def gold_checks(star: Star) -> list[DataFrame]:
     dims = {"customers": "dim_customers", "products": "dim_products"}
-    return [_per_table("gold", "check_surrogate_keys", check_surrogate_keys(star), "dimension", dims),
-            _per_table("gold", "check_dimension_fanout", check_dimension_fanout(star), "dimension", dims),
-            _per_table("gold", "check_fact_orphans", check_fact_orphans(star), "dimension", dims)]
+    return [_per_table(["gold"], check, counts, "dimension", dims) for check, counts in (
+        ("check_surrogate_keys", _rows_per(check_surrogate_keys(star), "dimension")),
+        ("check_dimension_fanout", _rows_per(check_dimension_fanout(star), "dimension")),
+        ("check_fact_orphans", fact_orphan_counts(star)))]
 
 
 def quality_report(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], star: Star,
                    as_of: _dt.date) -> DataFrame:
-    """One row per (suite, table, check): violations and whether the check passed."""
-    rows = layer_checks("bronze", bronze, as_of) + layer_checks("silver", silver, as_of) + gold_checks(star)
-    report = rows[0]
-    for r in rows[1:]:
-        report = report.unionByName(r)
+    """One row per (suite, table, check): violations and whether the check passed.
+
+    References are checked on the conformed silver keys and stand in both suites.
+    """
+    orphans = _rows_per(orphan_references(silver), "relation")
+    report = _union([*layer_checks("bronze", bronze, as_of), *layer_checks("silver", silver, as_of),
+                     _per_table(["bronze", "silver"], "orphan_references", orphans, "relation", ORPHAN_TABLES),
+                     *gold_checks(star)])
     return report.select("suite", "table_name", "check_name", "violations",
                          (F.col("violations") == 0).alias("passed"))

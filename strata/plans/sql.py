@@ -46,8 +46,8 @@ silver_sales AS (
          {_int_date('sls_order_dt')} AS sls_order_dt,
          {_int_date('sls_ship_dt')} AS sls_ship_dt,
          {_int_date('sls_due_dt')} AS sls_due_dt,
-         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-                   THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
+         TRY_CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+                   THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER) AS sls_sales,
          sls_quantity,
          CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
                    THEN sls_sales // nullif(sls_quantity, 0) ELSE sls_price END AS INTEGER) AS sls_price
@@ -405,8 +405,8 @@ GROUP BY 1, 2, 3
 
 PREVIEW_MEASURE_REPAIR = """
 SELECT sls_sales, sls_quantity, sls_price,
-       CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-                 THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS new_sales,
+       TRY_CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+                 THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER) AS new_sales,
        CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
                  THEN sls_sales // nullif(sls_quantity, 0) ELSE sls_price END AS INTEGER) AS new_price
 FROM (SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM crm_sales_details
@@ -466,3 +466,63 @@ SELECT CASE WHEN age IS NOT NULL
        CAST(sum(sales) AS BIGINT) AS total_sales, CAST(count(*) AS BIGINT) AS line_count
 FROM aged GROUP BY 1
 """)
+
+SCORE_CUSTOMERS = _star("""
+, customers AS (
+  SELECT customer_key, date_diff('day', max(order_date), CURRENT_DATE) AS recency_days,
+         count(DISTINCT order_number) AS orders, CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date <= CURRENT_DATE GROUP BY 1)
+SELECT c.customer_key, d.customer_number, c.recency_days, c.orders, c.total_sales,
+       1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER () AS spend_score
+FROM customers c LEFT JOIN dim_customers d USING (customer_key)
+""")
+
+CLASSIFY_PRODUCTS_ABC = _star("""
+, products AS (
+  SELECT p.product_key, any_value(p.product_number) AS product_number, CAST(coalesce(sum(f.sales), 0) AS BIGINT) AS total_sales
+  FROM dim_products p LEFT JOIN fact_sales f USING (product_key) GROUP BY 1)
+, shares AS (
+  SELECT *, CAST(coalesce(sum(total_sales) OVER (ORDER BY total_sales DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            AS DOUBLE) / nullif(sum(total_sales) OVER (), 0) AS share_above
+  FROM products)
+SELECT *, CASE WHEN share_above < 0.8 THEN 'A' WHEN share_above < 0.95 THEN 'B' ELSE 'C' END AS abc_class FROM shares
+""")
+
+EXPLAIN_SALES_TOTAL = _star("""
+, matched AS (
+  SELECT coalesce(sls_sales, 0) AS s,
+         greatest(1, (SELECT count(*) FROM dim_products p WHERE upper(rtrim(p.product_number)) = upper(rtrim(sls_prd_key)))) AS p,
+         greatest(1, (SELECT count(*) FROM dim_customers c WHERE c.customer_id = sls_cust_id)) AS c
+  FROM silver_sales)
+, steps AS (
+  SELECT 'raw' AS step, count(*) AS line_count, sum(sls_sales) AS sales FROM crm_sales_details
+  UNION ALL SELECT 'repaired', 0, (SELECT coalesce(sum(s), 0) FROM matched) - (SELECT coalesce(sum(sls_sales), 0) FROM crm_sales_details)
+  UNION ALL SELECT 'product_matches', sum(p - 1), sum((p - 1) * s) FROM matched
+  UNION ALL SELECT 'customer_matches', sum(p * (c - 1)), sum(p * (c - 1) * s) FROM matched
+  UNION ALL SELECT 'gold', count(*), sum(sales) FROM fact_sales)
+SELECT step, CAST(coalesce(line_count, 0) AS BIGINT) AS line_count, CAST(coalesce(sales, 0) AS BIGINT) AS sales FROM steps
+""")
+
+AUDIT_NOT_IN_CHECKS = _star("""
+, refs AS (
+  SELECT 'product_category' AS relation, upper(rtrim(cat_id)) AS k FROM silver_products
+  UNION ALL SELECT 'sales_product', upper(rtrim(sls_prd_key)) FROM silver_sales
+  UNION ALL SELECT 'sales_customer', CAST(sls_cust_id AS VARCHAR) FROM silver_sales
+  UNION ALL SELECT 'demographics_customer', upper(rtrim(cid)) FROM silver_demographics
+  UNION ALL SELECT 'location_customer', upper(rtrim(cid)) FROM silver_locations)
+, referred AS (
+  SELECT 'product_category' AS relation, upper(rtrim(id)) AS k FROM silver_categories
+  UNION ALL SELECT 'sales_product', upper(rtrim(prd_key)) FROM silver_products
+  UNION ALL SELECT 'sales_customer', CAST(cst_id AS VARCHAR) FROM silver_customers
+  UNION ALL SELECT unnest(['demographics_customer', 'location_customer']), upper(rtrim(cst_key)) FROM silver_customers)
+, keys AS (SELECT DISTINCT relation, k FROM referred WHERE k IS NOT NULL)
+, nulls AS (SELECT relation, count(*) FILTER (k IS NULL) AS n FROM referred GROUP BY 1)
+SELECT r.relation, coalesce(any_value(nulls.n), 0) AS referred_nulls,
+       CASE WHEN any_value(nulls.n) IS NULL THEN count(*) WHEN any_value(nulls.n) > 0 THEN 0
+            ELSE count(*) FILTER (r.k IS NOT NULL AND keys.k IS NULL) END AS listed_rows,
+       count(*) FILTER (keys.k IS NULL) AS orphan_rows
+FROM refs r LEFT JOIN keys ON r.relation = keys.relation AND r.k = keys.k LEFT JOIN nulls ON nulls.relation = r.relation
+GROUP BY r.relation
+""")

@@ -40,3 +40,17 @@ SELECT line_no, line,
        CAST(bad_field AS INTEGER) AS field
 FROM classified WHERE len(fs) <> 9 OR bad_field IS NOT NULL
 """
+
+RECONCILE_SALES_EXTRACT = "WITH parsed AS (" + PARSE_SALES_EXTRACT + """),
+loaded AS (SELECT nullif(sls_ord_num, '') AS sls_ord_num, nullif(sls_prd_key, '') AS sls_prd_key, * EXCLUDE (sls_ord_num, sls_prd_key)
+           FROM crm_sales_details),
+marked AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM loaded l WHERE """ + " AND ".join(f"l.{n} IS NOT DISTINCT FROM p.{n}" for n in _NAMES) + """) AS known
+  FROM parsed p WHERE p.sls_ord_num IS NOT NULL)
+SELECT sls_ord_num,
+       CASE WHEN sls_ord_num NOT IN (SELECT sls_ord_num FROM loaded WHERE sls_ord_num IS NOT NULL) THEN 'new'
+            WHEN bool_and(known) THEN 'resent' ELSE 'changed' END AS status,
+       count(*) AS extract_lines, count(*) FILTER (known) AS known_lines,
+       CAST(coalesce(sum(sls_sales) FILTER (known), 0) AS BIGINT) AS known_sales
+FROM marked GROUP BY sls_ord_num
+"""

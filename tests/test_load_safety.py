@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import pipeline as L
 from strata.plans.quality import check_sales_measures
+from strata.plans.silver import silver_sales
+from strata.sources.schemas import RAW_DDL
 from strata.sources.warehouse import Warehouse
 
 LOAD_TS = dt.datetime(2025, 1, 1)
@@ -78,3 +80,11 @@ def test_layer_with_two_failing_tables_is_audited_once(spark):
 def test_measures_beyond_int_are_listed(spark):
     sales = spark.createDataFrame([(1, 100_000, 100_000)], "sls_sales int, sls_quantity int, sls_price int")
     assert check_sales_measures(sales).count() == 1
+
+
+def test_one_absurd_line_does_not_stop_a_load(spark):
+    # made-up line whose amount exceeds the column
+    sales = spark.createDataFrame([("O", "P", 1, 20240101, 20240101, 20240101, None, 100_000, 100_000),
+                                   ("O", "P", 1, 20240101, 20240101, 20240101, -2**31, -1, None)], RAW_DDL["crm_sales_details"])
+    rows = silver_sales(sales, LOAD_TS).select("sls_sales", "sls_price").collect()
+    assert [tuple(r) for r in rows] == [(None, 100_000), (None, None)]

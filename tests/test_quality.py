@@ -25,6 +25,7 @@ CHECKS = [
     (jobs.duplicate_sales_lines, Q.DUPLICATE_SALES_LINES),
     (jobs.products_with_sales, Q.PRODUCTS_WITH_SALES),
     (jobs.orphan_references, Q.ORPHAN_REFERENCES),
+    (jobs.audit_not_in_checks, Q.AUDIT_NOT_IN_CHECKS),
     (jobs.check_surrogate_keys, Q.CHECK_SURROGATE_KEYS),
     (jobs.check_dimension_fanout, Q.CHECK_DIMENSION_FANOUT),
     (jobs.check_fact_orphans, Q.CHECK_FACT_ORPHANS),
@@ -58,6 +59,9 @@ def test_quality_report_counts(spark, odd_dir):
     orphans = jobs.orphan_references(spark, odd_dir)
     assert report[("silver", "crm_sales_details", "orphan_references")].violations == \
         orphans.filter("relation in ('sales_product', 'sales_customer')").count()
+    for suite in ("bronze", "silver"):
+        for table, relations in (("erp_cust_az12", "demographics_customer"), ("erp_loc_a101", "location_customer")):
+            assert report[(suite, table, "orphan_references")].violations == orphans.filter(f"relation = '{relations}'").count()
     assert ("silver", "crm_sales_details", "check_int_dates") not in report
     for row in report.values():
         assert row.passed == (row.violations == 0)
@@ -119,3 +123,24 @@ def test_silver_violations_are_listed_in_order(spark):
         ("crm_cust_info", "untrimmed", "A"), ("crm_prd_info", "cost", "P"), ("crm_prd_info", "date_order", "P"),
         ("crm_sales_details", "date_order", "O1"), ("crm_sales_details", "measures", "O2"),
         ("erp_cust_az12", "birth_date", "B"), ("erp_loc_a101", "separator", "A-1"), ("erp_px_cat_g1v2", "untrimmed", "c")]
+
+
+def test_report_reads_the_sales_four_times(spark, small_dir):
+    as_of, stamp = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1)
+    raw = read_raw_tables(spark, small_dir)
+    tables = silver.build_silver(raw, as_of, stamp)
+    report = quality.quality_report(raw, tables, gold.build_star(tables), as_of)
+    scans = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+             if "Relation" in line and "sls_ord_num" in line]
+    assert len(scans) == 4
+
+
+def test_not_in_without_referred_rows_and_with_nulls(spark):
+    empty = {name: spark.createDataFrame([], ddl) for name, ddl in SILVER_DDL.items()}
+    products = spark.createDataFrame([(1, "x", None, "p", 0, "n/a", None, None, None)], SILVER_DDL["crm_prd_info"])
+    sales = spark.createDataFrame([("O", k, c, None, None, None, 1, 1, 1, None) for k, c in (("a", 1), (None, None))],
+                                  SILVER_DDL["crm_sales_details"])
+    found = quality.audit_not_in_checks(empty | {"crm_prd_info": products, "crm_sales_details": sales}).collect()
+    assert {r.relation: tuple(r)[1:] for r in found} == {
+        "product_category": (0, 1, 1), "sales_product": (1, 0, 2), "sales_customer": (0, 2, 2),
+        "demographics_customer": (0, 0, 0), "location_customer": (0, 0, 0)}

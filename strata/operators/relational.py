@@ -6,8 +6,8 @@ Thin where Spark already says it all; the value added is in three places:
   and trailing spaces) via :func:`strata.functions.cleanse.conform_key`;
 * :func:`anti_join` reports NULL keys as orphans (a ``left_anti`` join), with
   the SQL ``NOT IN`` behaviour available on request;
-* :func:`lookup_join` broadcasts a lookup table only behind an explicit row
-  count check; beyond it both sides are shuffled on the key and the keys that
+* :func:`lookup_join` broadcasts a lookup table only behind an explicit check
+  of its rows and bytes; beyond it both sides are shuffled on the key and the keys that
   carry a large share of the big side are salted (:func:`salted_left_join`),
   so a hot key is split over many tasks instead of landing in one.
 """
@@ -18,11 +18,15 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.cleanse import conform_key
 
-# Broadcast a lookup only when it has at most this many rows (checked by count).
+# Broadcast a lookup only when it has at most this many rows and bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
+# Rows whose number is known are measured only if they could exceed the limit at this width.
+WIDE_ROW_BYTES = 1024
 # A join key is hot when it carries at least this share of the big side's rows;
 # there are at most 1 / HOT_KEY_SHARE such keys, so their list is small by construction.
 HOT_KEY_SHARE = 0.001
@@ -62,16 +66,24 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
     return df.filter(F.col(col).ilike(pattern))
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; only partial counts are shuffled."""
-    return df.count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes``; only partial sums are shuffled."""
+    if known_rows is not None and (known_rows > max_rows or known_rows * WIDE_ROW_BYTES <= max_bytes):
+        return known_rows <= max_rows
+    lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields
+               if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    size = F.lit(16 * len(df.columns)).cast("bigint")
+    for length in lengths:
+        size = size + length
+    rows, used = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (used or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                     known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows."""
-    small = known_rows <= max_rows if known_rows is not None else row_count_at_most(df, max_rows)
-    return F.broadcast(df) if small else df
+    """Mark ``df`` for broadcast when it provably fits (see :func:`fits_broadcast`)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, known_rows) else df
 
 
 def hot_keys_of(df: DataFrame, keys: Mapping[str, Column], share: float = HOT_KEY_SHARE) -> dict[str, list]:
@@ -139,30 +151,25 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key, *,
                 text_key: bool = False,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 lookup_rows: int | None = None, salts: int = DEFAULT_SALTS,
-                hot_share: float = HOT_KEY_SHARE, salt_hot_keys: bool = True,
-                extra: Column | None = None, hot: list | None = None) -> DataFrame:
+                hot_share: float = HOT_KEY_SHARE, extra: Column | None = None,
+                hot: list | None = None) -> DataFrame:
     """Join ``lookup`` onto ``df`` by one key, keeping every ``df`` row (left join).
 
     ``text_key`` compares the keys ignoring case and trailing spaces.  NULL
     never matches; a repeated lookup key multiplies rows.  The lookup side is
     broadcast when a row count proves it small; otherwise both sides are
     shuffled on the key, with the keys that carry a large share of either
-    side salted so no single task receives them whole.  ``salt_hot_keys``
-    off (needed for streaming inputs, which cannot be counted up front)
-    leaves skewed partitions to adaptive execution.  ``extra`` is an
-    additional join condition (a validity range, say).  ``hot`` passes the
-    big side's hot keys when the caller has found them already.
+    side salted so no single task receives them whole.  ``hot`` passes the
+    big side's hot keys when the caller knows them; streaming inputs, which
+    can't be counted up front, need it.  ``extra`` is an additional join
+    condition (a validity range, say).
     """
     lk, rk = _c(left_key), _c(right_key)
     if text_key:
         lk, rk = conform_key(lk), conform_key(rk)
     cond = lk == rk if extra is None else (lk == rk) & extra
-    small = lookup_rows <= max_broadcast_rows if lookup_rows is not None \
-        else row_count_at_most(lookup, max_broadcast_rows)
-    if small:
+    if fits_broadcast(lookup, max_broadcast_rows, lookup_rows):
         return df.join(F.broadcast(lookup), cond, "left")
-    if not salt_hot_keys:
-        return df.join(lookup, cond, "left")
     lookup_hot = hot_keys(lookup, rk, hot_share) if extra is None else []
     big_hot = hot if hot is not None else hot_keys(df, lk, hot_share)
     return salted_left_join(df, lookup, lk, rk, big_hot, salts, lookup_hot=lookup_hot, extra=extra)

@@ -113,27 +113,29 @@ def dim_products_counted(products: DataFrame, categories: DataFrame,
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, *,
                product_rows: int | None = None, customer_rows: int | None = None,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_hot_keys: bool = True) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot: dict[str, list] | None = None) -> DataFrame:
     """Sales lines with natural keys swapped for the dimensions' surrogate keys.
 
     Product numbers compare ignoring case and trailing spaces, customer ids
     exactly; NULL never matches, every match adds a row, no match leaves the
     key NULL.  A sale links to the current product version.  Each lookup is
-    broadcast when its counted size allows, else salted on hot keys.
+    broadcast when its counted size allows, else salted on hot keys.  ``hot``
+    names those keys (``product`` numbers, ``customer`` ids) for sales that
+    can't be counted up front, such as a stream.
     """
     prod = products.select(F.col("product_key"), F.col("product_number"))
     cust = customers.select(F.col("customer_key"), F.col("customer_id"))
     big_lookups = [rows is None or rows > max_broadcast_rows for rows in (product_rows, customer_rows)]
-    hot = {"product": None, "customer": None}
-    if salt_hot_keys and any(big_lookups):
+    if hot is None and any(big_lookups):
         # one pass over the sales lines finds the hot values of both lookup keys
         hot = hot_keys_of(sales, {"product": conform_key("sls_prd_key"), "customer": F.col("sls_cust_id")})
+    hot = hot or {"product": None, "customer": None}
     joined = lookup_join(sales, prod, "sls_prd_key", "product_number", text_key=True,
                          max_broadcast_rows=max_broadcast_rows, lookup_rows=product_rows,
-                         salt_hot_keys=salt_hot_keys, hot=hot["product"])
+                         hot=hot["product"])
     joined = lookup_join(joined, cust, "sls_cust_id", "customer_id",
                          max_broadcast_rows=max_broadcast_rows, lookup_rows=customer_rows,
-                         salt_hot_keys=salt_hot_keys, hot=hot["customer"])
+                         hot=hot["customer"])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -160,6 +162,14 @@ class Star:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
                 "fact_sales": self.fact_sales}
 
+    def hot_natural_keys(self) -> dict[str, list]:
+        """Product numbers and customer ids that carry a large share of the facts."""
+        hot = hot_keys_of(self.fact_sales, {"product": F.col("product_key"), "customer": F.col("customer_key")})
+        products = self.dim_products.filter(F.col("product_key").isin(hot["product"])).select(conform_key("product_number"))
+        customers = self.dim_customers.filter(F.col("customer_key").isin(hot["customer"])).select("customer_id")
+        return {"product": [r[0] for r in products.distinct().collect()],
+                "customer": [r[0] for r in customers.distinct().collect()]}
+
     def fact_with_dimensions(self, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
         """Fact rows with their customer and product attributes (left joins on surrogate keys)."""
         cust = self.dim_customers.withColumnRenamed("customer_key", "__ck").drop("customer_id")

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import gold as G
 from strata.plans import reports as R
 from strata.plans import pipeline as L
+from strata.plans import publishing as Pb
 from strata.plans import profiles as P
 from strata.plans import quality as Qc
 from strata.plans import reconciliation as Rc
 from strata.plans import scoring as Sc
 from strata.plans import silver as S
+from strata.plans.dictionary import data_dictionary as data_dictionary_of
 from strata.session import now, today
 from strata.sources import extract as X
+from strata.sources.schemas import RAW_DDL, RAW_TABLES
 from strata.sources.tables import read_raw, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
@@ -428,6 +431,34 @@ def append_sales_extract(spark: SparkSession, source_dir: str, load_ts: _dt.date
     return L.append_sales_extract(wh, _raw(spark, source_dir, "crm_sales_extract"), ts)
 
 
+def _built_warehouse(spark: SparkSession, source_dir: str, label: str, as_of, load_ts, warehouse) -> Warehouse:
+    """A warehouse whose silver and gold layers are built from the raw tables."""
+    wh = warehouse or Warehouse.scratch(spark, label)
+    L.load_silver(wh, as_of or today(), load_ts or now(), bronze=read_raw_tables(spark, source_dir))
+    L.build_gold(wh)
+    return wh
+
+
+def publish_sales_extract(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+                          load_ts: _dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build silver and gold, then take the sales extract through both; returns the months it changed."""
+    wh = _built_warehouse(spark, source_dir, "publish", as_of, load_ts, warehouse)
+    extract = _raw(spark, source_dir, "crm_sales_extract")
+    return Pb.publish_sales_extract(wh, extract, L.extract_batch_id(extract), load_ts or now())
+
+
+def data_dictionary(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Write all tables of the three layers with their declared columns and document every column."""
+    wh = warehouse or Warehouse.scratch(spark, "dictionary")
+    wh.declare_tables("bronze", {table: RAW_DDL[table] for table in RAW_TABLES})
+    for table, raw in read_raw_tables(spark, source_dir).items():
+        wh.full_refresh(raw, "bronze", table)
+    L.load_silver(wh, as_of or today(), now())
+    L.build_gold(wh)
+    return data_dictionary_of(wh)
+
+
 def sales_by_age_band(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Sales, lines and buying customers per ten-year customer age band at ``as_of``."""
     as_of = as_of or today()

@@ -4,7 +4,7 @@
   field position (header skipped, no quoting, empty field = NULL), stages
   the parsed rows once on shared storage, sets aside lines that fail type
   conversion and fails a file with more than ``max_errors`` of them before
-  any bronze table is replaced.
+  its bronze table is replaced.  Tables loaded before it keep their new rows.
 * :func:`load_silver` and :func:`build_gold` replace every table of their
   layer; row counts come from ``DataFrame.observe`` on the write itself.
 * :func:`refresh_warehouse` runs the three layers in order and appends one
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.sources import extract as X
-from strata.sources.schemas import RAW_DDL, RAW_TABLES, parse_ddl
+from strata.sources.schemas import GOLD_DDL, RAW_DDL, RAW_TABLES, SILVER_DDL, parse_ddl
 from strata.session import run_concurrently
 from strata.sources.warehouse import Warehouse
 
@@ -132,6 +132,7 @@ def load_bronze(wh: Warehouse, csv_dir: str, max_errors: int = DEFAULT_MAX_ERROR
 
     Returns (table_name, rows_loaded, rows_rejected), one row per table.
     """
+    wh.declare_tables("bronze", {table: RAW_DDL[table] for table in RAW_TABLES})
     results = []
     for table in RAW_TABLES:
         step = audit.step("bronze", table) if audit else _NoAudit()
@@ -158,7 +159,7 @@ def load_silver(wh: Warehouse, as_of: _dt.date, load_ts: _dt.datetime,
     """
     bronze = bronze or read_layer(wh, "bronze")
     silver = S.build_silver(dict(bronze), as_of, load_ts)
-    wh.create_layers(["silver"])
+    wh.declare_tables("silver", SILVER_DDL)
 
     def refill(table: str) -> int:
         with (audit.step("silver", table) if audit else _NoAudit()) as record:
@@ -179,7 +180,7 @@ def build_gold(wh: Warehouse, silver: Mapping[str, DataFrame] | None = None,
     keys always agree with what readers see.  Returns (table_name, row_count).
     """
     silver = silver or read_layer(wh, "silver")
-    wh.create_layers(["gold"])
+    wh.declare_tables("gold", GOLD_DDL)
 
     def publish(table: str, build) -> int:
         with (audit.step("gold", table) if audit else _NoAudit()) as record:

@@ -10,6 +10,8 @@ plans, so results compare row for row.
 
 from __future__ import annotations
 
+from strata.sources.sql import PARSE_SALES_EXTRACT
+
 
 def _int_date(col: str) -> str:
     return (f"CASE WHEN {col} <> 0 AND length(CAST({col} AS VARCHAR)) = 8 "
@@ -526,3 +528,17 @@ SELECT r.relation, coalesce(any_value(nulls.n), 0) AS referred_nulls,
 FROM refs r LEFT JOIN keys ON r.relation = keys.relation AND r.k = keys.k LEFT JOIN nulls ON nulls.relation = r.relation
 GROUP BY r.relation
 """)
+
+_FACTS_BY_MONTH = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n, CAST(coalesce(sum(sales), 0) AS BIGINT) AS sales
+FROM fact_sales GROUP BY 1
+"""
+# The star built without and with the extract's lines among the raw sales.
+PUBLISH_SALES_EXTRACT = f"""
+WITH before AS ({_star(_FACTS_BY_MONTH)}), after AS ({_star(_FACTS_BY_MONTH).replace(
+    "FROM crm_sales_details",
+    f"FROM (SELECT * FROM crm_sales_details UNION ALL SELECT * EXCLUDE (line_no) FROM ({PARSE_SALES_EXTRACT}))")})
+SELECT a.month, a.n - coalesce(b.n, 0) AS added_lines, coalesce(b.sales, 0) AS sales_before, a.sales AS sales_after
+FROM after a LEFT JOIN before b ON a.month IS NOT DISTINCT FROM b.month
+WHERE a.n > coalesce(b.n, 0)
+"""

@@ -16,22 +16,25 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "strata",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the warehouse expects.
 
-    Adaptive execution stays on so Spark re-plans joins and partition counts
-    at runtime and splits skewed join partitions.
+    Adaptive execution stays on so Spark re-plans joins at runtime, merges small
+    partitions and splits skewed join partitions.  It never adds partitions
+    otherwise, so ``shuffle_partitions`` is for small local runs; a cluster sets
+    its own.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -10,6 +10,7 @@ surrogate keys are fixed once and every reader sees the same numbering.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import scratch_path
 
 LAYERS = ("bronze", "silver", "gold")
+# Table property that marks tables whose columns are fixed.
+DECLARED = "strata.declared"
+
+
+class SchemaMismatch(ValueError):
+    """A write whose columns differ from the table's declaration."""
 
 
 class Warehouse:
@@ -30,6 +37,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        # Folders written by this object: those in use by table, and those replaced since.
+        self._current: dict[str, str] = {}
+        self._replaced: list[tuple[float, str]] = []
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -60,11 +70,32 @@ class Warehouse:
         return f"`{self.database(layer)}`.`{table}`"
 
     def define_table(self, layer: str, table: str, ddl: str, replace: bool = False) -> None:
-        """Create an empty typed Parquet table (replacing one that exists when asked)."""
+        """Declare an empty typed Parquet table (replacing one that exists when asked).
+
+        Later writes must match the declared columns.
+        """
         self.create_layers([layer])
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet "
+                       f"LOCATION '{self._new_folder(layer, table)}' TBLPROPERTIES ('{DECLARED}' = 'true')")
+
+    def declare_tables(self, layer: str, ddls: dict[str, str]) -> None:
+        """Declare the tables that don't exist yet; those that do keep their rows."""
+        for table, ddl in ddls.items():
+            if not self.exists(layer, table):
+                self.define_table(layer, table, ddl)
+
+    def _new_folder(self, layer: str, table: str) -> str:
+        return f"{self.location(layer)}/{table}-{uuid.uuid4().hex[:12]}"
+
+    def _check_declaration(self, df: DataFrame, layer: str, table: str) -> None:
+        """Raise :class:`SchemaMismatch` if ``df`` differs from the declared columns in name, order or type."""
+        name = self.name(layer, table)
+        declared = [(f.name, f.dataType.simpleString()) for f in self.spark.table(name).schema.fields]
+        given = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        if given != declared and self.spark.sql(f"SHOW TBLPROPERTIES {name}").filter(f"key = '{DECLARED}'").count():
+            raise SchemaMismatch(f"{name} is declared as {declared}, the new rows have {given}")
 
     def define_tables(self, layer: str, ddls: dict[str, str], reset: bool = False) -> None:
         """Create the layer and its empty typed tables, replacing existing ones.
@@ -83,15 +114,40 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
+    def is_view(self, layer: str, table: str) -> bool:
+        return self.spark.catalog.getTable(f"{self.database(layer)}.{table}").tableType == "VIEW"
+
+    def folder(self, layer: str, table: str) -> str:
+        """Where the table's files lie."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
+        return described.filter("col_name = 'Location'").first()["data_type"]
+
+    def replace_partition(self, df: DataFrame, layer: str, table: str, column: str, value: str) -> None:
+        """Replace exactly one partition of a partitioned table with ``df``, whose columns are matched by name.
+
+        The rows go to a new folder, to which the partition then points, so ``df`` may read the table itself.
+        """
+        name, path = self.name(layer, table), self._new_folder(layer, table)
+        df.select(*[c for c in self.spark.table(name).columns if c != column]).write.parquet(path)
+        literal = value.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = '{literal}') LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} PARTITION ({column} = '{literal}') SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(name)
+
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace the table's contents with ``df`` and return the table as stored.
 
         The rows go to a new folder first, to which the table then points.  A
-        write that fails so leaves the old rows in place.  Folders of earlier
-        versions stay until someone removes them.
+        write that fails so leaves the old rows in place, and so does one that
+        differs from the table's declaration.  See :meth:`remove_replaced` for
+        the folders left behind.
         """
         self.create_layers([layer])
-        name, path = self.name(layer, table), f"{self.location(layer)}/{table}-{uuid.uuid4().hex[:12]}"
+        name, path = self.name(layer, table), self._new_folder(layer, table)
+        if self.exists(layer, table) and self.is_view(layer, table):
+            self.spark.sql(f"DROP VIEW {name}")
+        if self.exists(layer, table):
+            self._check_declaration(df, layer, table)
         df.write.parquet(path)
         columns = self.spark.read.parquet(path).schema
         if self.exists(layer, table) and self.spark.table(name).schema == columns:
@@ -100,8 +156,23 @@ class Warehouse:
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.catalog.createTable(f"{self.database(layer)}.{table}", path=path, source="parquet", schema=columns)
+        if name in self._current:
+            self._replaced.append((time.monotonic(), self._current[name]))
+        self._current[name] = path
         return self.table(layer, table)
 
+    def remove_replaced(self, grace_seconds: float = 3600) -> int:
+        """Delete folders that this object wrote and replaced at least ``grace_seconds`` ago; return how many.
+
+        The grace period lets running queries finish.  Folders of other runs stay.
+        """
+        due = [path for since, path in self._replaced if time.monotonic() - since >= grace_seconds]
+        for path in due:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._replaced = [(since, path) for since, path in self._replaced if path not in due]
+        return len(due)
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         self.create_layers([layer])
         df.write.mode("append").format("parquet").saveAsTable(self.name(layer, table))

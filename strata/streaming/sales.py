@@ -120,11 +120,17 @@ def quality_counts_stream(sales: DataFrame, sink: str, checkpoint: str,
 def fact_enrichment_stream(sales: DataFrame, star: G.Star, sink: str, checkpoint: str,
                            available_now: bool = True,
                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> StreamingQuery:
-    """Turn arriving sales lines into fact rows with the current dimensions' surrogate keys."""
+    """Turn arriving sales lines into fact rows with the current dimensions' surrogate keys.
+
+    Dimensions too large to broadcast are joined with the keys salted that have
+    carried a large share of the facts so far.
+    """
     cleansed = sales.select(*silver_sales_columns())
+    large = max(star.product_rows, star.customer_rows) > max_broadcast_rows
     fact = G.fact_sales(cleansed, star.dim_products, star.dim_customers,
                         product_rows=star.product_rows, customer_rows=star.customer_rows,
-                        max_broadcast_rows=max_broadcast_rows, salt_hot_keys=False)
+                        max_broadcast_rows=max_broadcast_rows,
+                        hot=star.hot_natural_keys() if large else {"product": [], "customer": []})
     return _start(fact, checkpoint, available_now, sink=sink)
 
 

@@ -12,7 +12,6 @@ text if no labelled document exists.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.quality_classifier import sums
-from strata.llm.texts import read_table, remainder_is, text_bytes, text_function
+from strata.llm.texts import drawn, read_table, remainder_is, text_bytes, text_function
 
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
 SPACE = 32
 CHUNK_BYTES = 1 << 20
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def subword_counts(text: bytes) -> np.ndarray:
@@ -127,11 +125,21 @@ def train(buckets: list[np.ndarray], counts: list[np.ndarray], languages: np.nda
 
 def fit_languages(documents: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   max_rows: int = 2_000) -> LanguageModel | None:
-    """Learn from about ``max_rows`` at most of the documents that have a language and a letter."""
-    known = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    share = min(1.0, max_rows / max(documents.where(F.col(lang_col).isNotNull()).count(), 1))
-    rows = (known.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000))
-            .select(F.col(lang_col).alias("known_lang"), subwords_of(text_bytes(text_col)).alias("s"))
+    """Learn from about ``max_rows`` different texts that have a letter, as many of each language.
+
+    Copies of a text count once.  Should there be more than ``max_rows`` languages,
+    the most frequent ones are learned.
+    """
+    known = (documents.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+             .select(F.col(lang_col).alias("known_lang"), F.col(text_col).alias("text")))
+    languages = (known.groupBy("known_lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+                 .orderBy(F.desc("texts"), "known_lang").limit(max_rows).collect())
+    chosen = F.lit(False)
+    for language in languages:
+        taken = drawn("text", max_rows // len(languages), language["texts"])
+        chosen = F.when(F.col("known_lang") == language["known_lang"], taken).otherwise(chosen)
+    rows = (known.where(chosen).groupBy("known_lang", F.xxhash64("text")).agg(F.first("text").alias("text"))
+            .select("known_lang", subwords_of(text_bytes("text")).alias("s"))
             .select("known_lang", "s.*").toArrow())
     if not rows.num_rows:
         return None
@@ -147,7 +155,7 @@ def language_of(model: LanguageModel | None, text_col: str = "text") -> Column:
             return lambda text: (UNDETERMINED, 0.0, False)
 
         def predict(text: bytes) -> tuple[str, float, bool]:
-            if not LETTER.search(text.decode("utf-8", "replace")):
+            if not any(map(str.isalpha, text.decode("utf-8", "replace"))):
                 return UNDETERMINED, 0.0, False
             counts = subword_counts(text)
             chances = softmax(counts @ model.logits / counts.sum() + model.bias)

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import WHITE_SPACE, read_table, stored, text_bytes, text_function
+from strata.operators.relational import lookup_join
 
 # With 32 bands of 6 places, a pair of similarity 0.8 is missed once in 17,000 times.
 BANDS, BAND_PLACES = 32, 6
@@ -291,7 +292,9 @@ def with_roots(sets: DataFrame, documents: DataFrame, id_col: str, text_col: str
         # another order of the keys gives each bucket another hub
         hubs = buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "n", "root")).alias("hub"))
         swap = F.col("key") > F.col("hub.key")
-        pairs = buckets.join(hubs, "band").where(F.col("root") != F.col("hub.root")).select(
+        met = lookup_join(buckets, hubs.withColumnRenamed("band", "hub_band"), "band", "hub_band",
+                          max_broadcast_rows=MOST_BROADCAST_IDS)
+        pairs = met.where(F.col("root") != F.col("hub.root")).select(
             *[F.when(swap, F.col(f"hub.{c}")).otherwise(F.col(c)).alias(f"{c}_a") for c in ("key", "n", "root")],
             *[F.when(swap, F.col(c)).otherwise(F.col(f"hub.{c}")).alias(f"{c}_b") for c in ("key", "n", "root")])
         tops = connected(similar(pairs, full, percent))
@@ -309,7 +312,9 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     rooted = stored(with_roots(sets, documents, id_col, text_col, shingle_words, percent)
                     .select("key", "first_id", "root"), "rooted")
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("group"))
-    return (rows.select("id", "n", "key").join(rooted.join(groups, "root").select("key", "group"), "key", "left")
+    named = stored(rooted.join(groups, "root").select(F.col("key").alias("set"), "group"), "groups")
+    # a text with many copies and all empty texts share a key
+    return (lookup_join(rows.select("id", "n", "key"), named, "key", "set", max_broadcast_rows=MOST_BROADCAST_IDS)
             .select("id", "n", F.coalesce("group", "id").alias("group")))
 
 

@@ -40,6 +40,12 @@ def remainder_is(id_col: str, divisor: int, value: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % divisor == value, F.lit(False))
 
 
+def drawn(column: str, wanted: int, rows: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``rows``, by the column's hash; works at any size."""
+    share = min(1.0, wanted / max(rows, 1))
+    return F.xxhash64(column) <= F.lit(min(int(share * 2.0 ** 64) - 2 ** 63, 2 ** 63 - 1))
+
+
 def sampled_labels(labels: DataFrame, id_col: str, label_col: str, max_rows: int) -> DataFrame:
     """One label per id (the smallest, should ids repeat), for about ``max_rows`` ids at most.
 
@@ -47,8 +53,7 @@ def sampled_labels(labels: DataFrame, id_col: str, label_col: str, max_rows: int
     """
     known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .groupBy(id_col).agg(F.min(label_col).alias("label")))
-    share = min(1.0, max_rows / max(known.count(), 1))
-    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    return known.where(drawn(id_col, max_rows, known.count()))
 
 
 def text_bytes(column: str = "text") -> Column:

@@ -36,6 +36,8 @@ from strata.session import scratch_path
 # Bytes of a record before and after its ids.
 HEAD, TAIL = 12, 4
 FULL_STOP_OR_COMMA = (b".", b",")
+# Special tokens look like <|endoftext|>.
+SPECIAL_START = b"<|"
 
 
 def masked_checksum(data: bytes) -> int:
@@ -67,7 +69,16 @@ class WordEncoder(Memo):
         # a full stop or comma after a letter is a token of its own
         if word[-1:] in FULL_STOP_OR_COMMA and word[-2:-1].isalpha():
             return self[word[:-1]] + self[word[-1:]]
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.packing).tobytes()
+        return self.packed_ids(word)
+
+    def packed_ids(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.packing).tobytes()
+
+    def text_ids(self, text: bytes) -> bytes:
+        # special tokens count only as they are written, so such a text isn't changed or cut
+        if SPECIAL_START in text:
+            return self.packed_ids(text)
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str, id_col: str = "doc_id",
@@ -90,7 +101,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
         state = kept.value
         if "encoder" not in state:
             state["encoder"] = WordEncoder(Tokenizer.from_str(state["vocabulary"]), packing)
-        ids_of = state["encoder"].__getitem__
+        ids_of = state["encoder"].text_ids
         part = TaskContext.get().partitionId()
         first = next(batches, None)
         if first is None:
@@ -101,7 +112,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
             while first is not None:
                 lengths, counts = [], []
                 for text in first["text"]:
-                    ids = b"".join(map(ids_of, text.as_py().lower().split())) + end
+                    ids = ids_of(text.as_py()) + end
                     record = framed(ids)
                     stream.write(record)
                     lengths.append(len(record))

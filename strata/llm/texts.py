@@ -81,6 +81,8 @@ def text_function(schema: str, types: list[pa.DataType], start: Callable[[], Cal
                 parts.append(pa.StructArray.from_arrays(
                     [pa.array(field, kind) for field, kind in zip(zip(*rows), types)], names))
             yield pa.concat_arrays(parts)
+        # the worker lives on and shares its memory with those of other steps
+        pa.default_memory_pool().release_unused()
 
     # one column arrives as bare arrays, several as tuples
     def run_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

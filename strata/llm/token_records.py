@@ -61,7 +61,7 @@ def unframed(record: bytes) -> bytes:
 class WordEncoder(Memo):
     """Ids of a lower-case word, packed; the tokenizer never joins text across white space."""
 
-    def __init__(self, tokenizer, packing: str, capacity: int = 500_000):
+    def __init__(self, tokenizer, packing: str, capacity: int = 250_000):
         super().__init__(self.encode, capacity)
         self.tokenizer, self.packing = tokenizer, packing
 
@@ -125,6 +125,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
                     ["id", "part", "file", "offset", "length", "ids_before", "width"]))
                 offset, before = offset + int(ends[-1]), before + int(seen[-1])
                 first = next(batches, None)
+        pa.default_memory_pool().release_unused()
         yield from rows
 
     kind = documents.schema[id_col].dataType.simpleString()

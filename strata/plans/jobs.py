@@ -11,8 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.plans import baskets as B
 from strata.plans import gold as G
+from strata.plans import key_register as K
 from strata.plans import reports as R
 from strata.plans import pipeline as L
 from strata.plans import publishing as Pb
@@ -211,6 +214,23 @@ def explain_sales_total(spark: SparkSession, source_dir: str, as_of: _dt.date |
                                   G.build_star(silver))
 
 
+def basket_pairs(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
+    """Product pairs bought together, with the number of orders that hold both."""
+    return B.basket_pairs(S.silver_sales(_raw(spark, source_dir, "crm_sales_details"), now()), min_orders)
+
+
+def register_surrogate_keys(spark: SparkSession, source_dir: str, first_until: _dt.date = _dt.date(2023, 1, 1),
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Register the keys of the rows dated before ``first_until`` or undated, then those of all rows."""
+    wh = warehouse or Warehouse.scratch(spark, "key_register")
+    customers, products = _raw(spark, source_dir, "crm_cust_info"), _raw(spark, source_dir, "crm_prd_info")
+    earlier = [df.filter(F.col(date).isNull() | (F.col(date) < F.lit(first_until)))
+               for df, date in ((customers, "cst_create_date"), (products, "prd_start_dt"))]
+    K.register_keys(wh, K.business_keys(*earlier), "1")
+    register = K.register_keys(wh, K.business_keys(customers, products), "2")
+    return register.select("dimension", "business_key", "surrogate_key", F.col("refresh").cast("int").alias("first_refresh"))
+
+
 # ---------------------------------------------------------------- quality checks
 
 def _raw(spark, source_dir, table):

@@ -542,3 +542,21 @@ SELECT a.month, a.n - coalesce(b.n, 0) AS added_lines, coalesce(b.sales, 0) AS s
 FROM after a LEFT JOIN before b ON a.month IS NOT DISTINCT FROM b.month
 WHERE a.n > coalesce(b.n, 0)
 """
+
+BASKET_PAIRS = """
+WITH lines AS (SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key)) AS p FROM crm_sales_details
+               WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders
+FROM lines a JOIN lines b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+# Without the surrogate keys, whose order within a refresh is open.
+REGISTER_SURROGATE_KEYS = """
+SELECT 'customers' AS dimension, CAST(cst_id AS VARCHAR) AS business_key,
+       min(CASE WHEN cst_create_date IS NULL OR cst_create_date < DATE '2023-01-01' THEN 1 ELSE 2 END) AS first_refresh
+FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'products', upper(rtrim(prd_key)),
+       min(CASE WHEN prd_start_dt IS NULL OR prd_start_dt < DATE '2023-01-01' THEN 1 ELSE 2 END)
+FROM crm_prd_info WHERE prd_key IS NOT NULL GROUP BY 2
+"""

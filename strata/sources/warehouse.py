@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import scratch_path
 
@@ -122,6 +123,11 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
         return described.filter("col_name = 'Location'").first()["data_type"]
 
+    def has_partition(self, layer: str, table: str, column: str, value: str) -> bool:
+        """Whether a table partitioned by the text ``column`` has the partition ``value`` (letters, digits, hyphens)."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}")
+        return partitions.filter(F.col("partition") == f"{column}={value}").count() > 0
+
     def replace_partition(self, df: DataFrame, layer: str, table: str, column: str, value: str) -> None:
         """Replace exactly one partition of a partitioned table with ``df``, whose columns are matched by name.
 

@@ -25,6 +25,7 @@ from strata.plans import reconciliation as Rc
 from strata.plans import scoring as Sc
 from strata.plans import silver as S
 from strata.plans.dictionary import data_dictionary as data_dictionary_of
+from strata.plans.forecast import forecast_category_sales as forecast_sales
 from strata.session import now, today
 from strata.sources import extract as X
 from strata.sources.schemas import RAW_DDL, RAW_TABLES
@@ -207,6 +208,12 @@ def classify_products_abc(spark: SparkSession, source_dir: str, as_of: _dt.date
     return _report(Sc.classify_products_abc, spark, source_dir, as_of)
 
 
+def forecast_category_sales(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Monthly sales forecast per category for a year, with a backtest on the last twelve months."""
+    as_of = as_of or today()
+    return forecast_sales(G.star_from_raw(spark, source_dir, as_of), as_of)
+
+
 def explain_sales_total(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """What repairs and repeated matches add on the way from the raw to the gold sales total."""
     silver = _silver_tables(spark, source_dir, as_of)

@@ -36,6 +36,7 @@ from strata.session import scratch_path
 # Bytes of a record before and after its ids.
 HEAD, TAIL = 12, 4
 FULL_STOP_OR_COMMA = (b".", b",")
+WORDS_HELD = 500_000
 # Special tokens look like <|endoftext|>.
 SPECIAL_START = b"<|"
 
@@ -61,7 +62,7 @@ def unframed(record: bytes) -> bytes:
 class WordEncoder(Memo):
     """Ids of a lower-case word, packed; the tokenizer never joins text across white space."""
 
-    def __init__(self, tokenizer, packing: str, capacity: int = 250_000):
+    def __init__(self, tokenizer, packing: str, capacity: int):
         super().__init__(self.encode, capacity)
         self.tokenizer, self.packing = tokenizer, packing
 
@@ -82,10 +83,11 @@ class WordEncoder(Memo):
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", words_held: int = WORDS_HELD) -> DataFrame:
     """Write all texts as token records below ``folder`` and return the index.
 
-    For a tokenizer that drops white space and case, as word-level BPE does.
+    For a tokenizer that drops white space and case, as word-level BPE does.  Each
+    worker remembers the ids of ``words_held`` words: more take memory, fewer time.
     """
     from tokenizers import Tokenizer
 
@@ -100,7 +102,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = kept.value
         if "encoder" not in state:
-            state["encoder"] = WordEncoder(Tokenizer.from_str(state["vocabulary"]), packing)
+            state["encoder"] = WordEncoder(Tokenizer.from_str(state["vocabulary"]), packing, words_held)
         ids_of = state["encoder"].text_ids
         part = TaskContext.get().partitionId()
         first = next(batches, None)
@@ -164,9 +166,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_summary(read_table(spark, folder, "documents"))
 
 
-def token_summary(documents: DataFrame) -> DataFrame:
+def token_summary(documents: DataFrame, words_held: int = WORDS_HELD) -> DataFrame:
     """Write ``documents`` as token records and read them back: position, length and checksum of each."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    index = write_tokens(documents, vocabulary, 1, scratch_path(documents.sparkSession, "tokens"))
+    index = write_tokens(documents, vocabulary, 1, scratch_path(documents.sparkSession, "tokens"), words_held=words_held)
     return read_tokens(index).select(F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                                      F.crc32("ids").alias("ids_crc32"))

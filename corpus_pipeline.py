@@ -60,7 +60,8 @@ def write_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
     Null and empty texts have a record with the end id alone; every repeated row has its own.
     """
-    return token_records.token_summary(documents)
+    # the workers still hold memory from the stages before
+    return token_records.token_summary(documents, words_held=250_000)
 
 
 STAGES = [

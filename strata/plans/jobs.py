@@ -26,6 +26,7 @@ from strata.plans import scoring as Sc
 from strata.plans import silver as S
 from strata.plans.dictionary import data_dictionary as data_dictionary_of
 from strata.plans.forecast import forecast_category_sales as forecast_sales
+from strata.plans.forecast import predict_customer_sales as predict_sales
 from strata.session import now, today
 from strata.sources import extract as X
 from strata.sources.schemas import RAW_DDL, RAW_TABLES
@@ -214,6 +215,17 @@ def forecast_category_sales(spark: SparkSession, source_dir: str, as_of: _dt.dat
     return forecast_sales(G.star_from_raw(spark, source_dir, as_of), as_of)
 
 
+def explain_sales_change(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Changes in yearly sales per category by price, volume and range."""
+    return R.explain_sales_change(G.star_from_raw(spark, source_dir, as_of))
+
+
+def predict_customer_sales(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Expected sales of every customer in the next twelve months, with a backtest."""
+    as_of = as_of or today()
+    return predict_sales(G.star_from_raw(spark, source_dir, as_of), as_of)
+
+
 def explain_sales_total(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """What repairs and repeated matches add on the way from the raw to the gold sales total."""
     silver = _silver_tables(spark, source_dir, as_of)
@@ -314,6 +326,11 @@ def orphan_references(spark: SparkSession, source_dir: str, as_of: _dt.date | No
     return Qc.orphan_references(_silver_tables(spark, source_dir, as_of))
 
 
+def suggest_orphan_matches(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None, max_edits: int = 3) -> DataFrame:
+    """The existing key that each orphan most likely stands for."""
+    return Qc.suggest_orphan_matches(_silver_tables(spark, source_dir, as_of), max_edits)
+
+
 def audit_not_in_checks(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Which reference checks written with NOT IN find nothing because of a NULL."""
     return Qc.audit_not_in_checks(_silver_tables(spark, source_dir, as_of))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from strata.functions.cleanse import conform_key, split_product_number
 from strata.operators.relational import DEFAULT_BROADCAST_ROWS, lookup_join, sort_rows
+from strata.operators.similar import nearest_texts
 from strata.plans.gold import Star
 
 OLDEST_BIRTH_DATE = _dt.date(1924, 1, 1)
@@ -200,6 +201,22 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return checked_references(tables).filter(~F.col("matched")).drop("matched")
 
 
+def suggest_orphan_matches(tables: Mapping[str, DataFrame], max_edits: int = 3) -> DataFrame:
+    """The existing key that each orphan most likely stands for, to repair mistyped references after review.
+
+    Keys compare ignoring case and trailing spaces.  ``edits`` tells how far the
+    nearest key is and ``candidates`` how many keys are as near; only a single one
+    is suggested.  Orphans that are NULL or more than ``max_edits`` away from every
+    key have no candidates.
+    """
+    orphans = orphan_references(tables).withColumn("text", conform_key("ref_key")).checkpoint(eager=True)
+    keys = relation_values(tables, REFERRED).select(F.col("relation").alias("group"), conform_key("value").alias("text"))
+    near = nearest_texts(orphans.withColumnRenamed("relation", "group"), keys, max_edits).withColumnRenamed("group", "relation")
+    return orphans.join(near, ["relation", "text"], "left").select(
+        "relation", "ref_key", "row_count", "edits", F.coalesce("candidates", F.lit(0).cast("bigint")).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("nearest")).alias("suggested_key"))
+
+
 def audit_not_in_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """What each reference check lists when written with ``NOT IN``, beside the orphans there are.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.relational import lookup_join
 from strata.plans.gold import Star
 
 
@@ -54,6 +55,40 @@ def category_sales_by_year(star: Star) -> DataFrame:
                          growth.alias("growth"))
 
 
+def explain_sales_change(star: Star) -> DataFrame:
+    """How much of each category's change in sales from the year before came from prices, volumes and range.
+
+    A product sold in both years changes sales by its price (at this year's units)
+    and its volume (at last year's price); one with units in only one of them, or
+    in neither, counts as a change of range.  Facts without a product or a date
+    are left out.  Only years whose year before has facts too are listed.
+    """
+    yearly = (star.fact_sales.filter(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("product_key", F.year("order_date").alias("sold"))
+              .agg(F.coalesce(_sum_bigint("sales"), F.lit(0)).alias("sales"), F.coalesce(_sum_bigint("quantity"), F.lit(0)).alias("units")))
+    # each year's figures count as this year's and, one year on, as those of the year before
+    now = F.col("year") == F.col("sold")
+
+    def of(year: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(year, F.col(name))), F.lit(0))
+
+    compared = (yearly.withColumn("year", F.explode(F.array("sold", F.col("sold") + 1))).groupBy("product_key", "year")
+                .agg(of(now, "sales").alias("sales"), of(now, "units").alias("units"), of(~now, "sales").alias("old_sales"),
+                     of(~now, "units").alias("old_units"), F.max(now).alias("has_now"), F.max(~now).alias("has_old")))
+    products = star.dim_products.select(F.col("product_key").alias("__pk"), "category")
+    priced = (F.col("units") > 0) & (F.col("old_units") > 0)
+    change = F.col("sales") - F.col("old_sales")
+    old_price = F.when(priced, F.col("old_sales") / F.col("old_units"))
+    price = F.when(priced, F.col("sales") / F.col("units")) - old_price
+    return (lookup_join(compared, products, "product_key", "__pk", lookup_rows=star.product_rows).groupBy("category", "year")
+            .agg(F.sum(change).alias("sales_change"),
+                 F.coalesce(F.sum(price * F.col("units")), F.lit(0.0)).alias("price_effect"),
+                 F.coalesce(F.sum((F.col("units") - F.col("old_units")) * old_price), F.lit(0.0)).alias("volume_effect"),
+                 F.coalesce(F.sum(F.when(~priced, change.cast("double"))), F.lit(0.0)).alias("range_effect"),
+                 (F.max("has_now") & F.max("has_old")).alias("comparable"))
+            .filter("comparable").drop("comparable"))
+
+
 def running_sales_by_month(star: Star) -> DataFrame:
     """Monthly sales with the running total over all months so far."""
     monthly = (star.fact_sales.filter(F.col("order_date").isNotNull())

@@ -197,6 +197,22 @@ SELECT category, total_sales,
 FROM per_cat
 """)
 
+EXPLAIN_SALES_CHANGE = _star("""
+, yearly AS (
+  SELECT product_key, category, year(order_date) AS y, coalesce(sum(sales), 0) AS s, coalesce(sum(quantity), 0) AS u
+  FROM fact_wide WHERE product_key IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
+, compared AS (
+  SELECT coalesce(a.category, b.category) AS category, CAST(coalesce(a.y, b.y + 1) AS INTEGER) AS year,
+         coalesce(a.s, 0) - coalesce(b.s, 0) AS change, a.u AS u1, b.u AS u0, a.s / a.u AS p1, b.s / b.u AS p0,
+         coalesce(a.u > 0 AND b.u > 0, false) AS priced, a.y IS NOT NULL AS has_now, b.y IS NOT NULL AS has_old
+  FROM yearly a FULL JOIN yearly b ON a.product_key = b.product_key AND a.y = b.y + 1)
+SELECT category, year, CAST(sum(change) AS BIGINT) AS sales_change,
+       coalesce(sum((p1 - p0) * u1) FILTER (priced), 0) AS price_effect,
+       coalesce(sum((u1 - u0) * p0) FILTER (priced), 0) AS volume_effect,
+       CAST(coalesce(sum(change) FILTER (NOT priced), 0) AS DOUBLE) AS range_effect
+FROM compared GROUP BY category, year HAVING bool_or(has_now) AND bool_or(has_old)
+""")
+
 GROSS_MARGIN_BY_CATEGORY = _star("""
 , per_cat AS (
   SELECT category, CAST(coalesce(sum(sales), 0) AS BIGINT) AS revenue,
@@ -347,6 +363,26 @@ WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE upper(rtrim(c.cst_key))
 GROUP BY cid
 """)
 
+SUGGEST_ORPHAN_MATCHES = ORPHAN_REFERENCES.replace("SELECT 'product_category' AS relation", """
+, orphans AS (SELECT 'product_category' AS relation""", 1) + """)
+, referred AS (
+  SELECT 'product_category' AS relation, id AS v FROM silver_categories
+  UNION ALL SELECT 'sales_product', prd_key FROM silver_products
+  UNION ALL SELECT 'sales_customer', CAST(cst_id AS VARCHAR) FROM silver_customers
+  UNION ALL SELECT 'demographics_customer', cst_key FROM silver_customers
+  UNION ALL SELECT 'location_customer', cst_key FROM silver_customers)
+, pairs AS (
+  SELECT DISTINCT o.relation, o.ref_key, upper(rtrim(r.v)) AS v, levenshtein(upper(rtrim(o.ref_key)), upper(rtrim(r.v))) AS d
+  FROM orphans o JOIN referred r ON o.relation = r.relation AND levenshtein(upper(rtrim(o.ref_key)), upper(rtrim(r.v))) <= 3)
+, nearest AS (
+  SELECT relation, ref_key, d, count(*) AS n, min(v) AS v,
+         row_number() OVER (PARTITION BY relation, ref_key ORDER BY d) AS turn
+  FROM pairs GROUP BY relation, ref_key, d)
+SELECT o.relation, o.ref_key, o.row_count, CAST(d AS INTEGER) AS edits, coalesce(n, 0) AS candidates,
+       CASE WHEN n = 1 THEN v END AS suggested_key
+FROM orphans o LEFT JOIN nearest n ON o.relation = n.relation AND o.ref_key = n.ref_key AND turn = 1
+"""
+
 CHECK_SURROGATE_KEYS = _star("""
 SELECT 'customers' AS dimension, customer_key AS surrogate_key, CAST(count(*) AS BIGINT) AS duplicate_count
 FROM dim_customers GROUP BY 2 HAVING count(*) > 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import baskets as B
+from strata.plans import erasure as E
 from strata.plans import gold as G
 from strata.plans import key_register as K
 from strata.plans import reports as R
@@ -491,16 +492,28 @@ def publish_sales_extract(spark: SparkSession, source_dir: str, as_of: _dt.date
     return Pb.publish_sales_extract(wh, extract, L.extract_batch_id(extract), load_ts or now())
 
 
-def data_dictionary(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
-                    warehouse: Warehouse | None = None) -> DataFrame:
-    """Write all tables of the three layers with their declared columns and document every column."""
-    wh = warehouse or Warehouse.scratch(spark, "dictionary")
+def _three_layers(spark: SparkSession, source_dir: str, label: str, as_of: _dt.date, warehouse: Warehouse | None) -> Warehouse:
+    """A warehouse that holds the raw tables as bronze, and silver and gold built from them."""
+    wh = warehouse or Warehouse.scratch(spark, label)
     wh.declare_tables("bronze", {table: RAW_DDL[table] for table in RAW_TABLES})
     for table, raw in read_raw_tables(spark, source_dir).items():
         wh.full_refresh(raw, "bronze", table)
-    L.load_silver(wh, as_of or today(), now())
+    L.load_silver(wh, as_of, now())
     L.build_gold(wh)
-    return data_dictionary_of(wh)
+    return wh
+
+
+def data_dictionary(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Write all tables of the three layers with their declared columns and document every column."""
+    return data_dictionary_of(_three_layers(spark, source_dir, "dictionary", as_of or today(), warehouse))
+
+
+def erase_inactive_customers(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None,
+                             keep_days: int = E.KEEP_DAYS, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build all three layers, then erase the personal data of customers inactive for ``keep_days``."""
+    as_of = as_of or today()
+    return E.erase_inactive_customers(_three_layers(spark, source_dir, "erasure", as_of, warehouse), as_of, keep_days)
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ from strata.operators.relational import lookup_join
 from strata.session import now, scratch_path
 
 GZIP = 31  # zlib's number for its largest window with a gzip header
+# Archives are inflated by this much at a time: a few bytes can hold very long texts.
+PART_BYTES = 1 << 22
 BLANK_LINE = b"\r\n\r\n"
 READ_BYTES = 1 << 20
 
@@ -67,21 +69,24 @@ def inflated_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
     """The records of a gzipped archive, of one member or many, holding one record at a time."""
     inflater, data, wanted = zlib.decompressobj(GZIP), bytearray(), 0
     for chunk in chunks:
-        while chunk:
-            data += inflater.decompress(chunk)
-            chunk = inflater.unused_data
+        part = b""
+        # a full part may have more behind it, even when its input is used up
+        while chunk or len(part) == PART_BYTES:
+            part = inflater.decompress(chunk, PART_BYTES)
+            data += part
+            chunk = inflater.unconsumed_tail
             if inflater.eof:
-                inflater = zlib.decompressobj(GZIP)
-        while len(data) >= wanted:
-            if not wanted:
-                end = data.find(BLANK_LINE)
-                if end < 0:
-                    break
-                wanted = end + 2 * len(BLANK_LINE) + int(fields(bytes(data[:end]))["content-length"])
-                continue
-            yield bytes(data[:wanted])
-            del data[:wanted]
-            wanted = 0
+                chunk, inflater = inflater.unused_data, zlib.decompressobj(GZIP)
+            while len(data) >= wanted:
+                if not wanted:
+                    end = data.find(BLANK_LINE)
+                    if end < 0:
+                        break
+                    wanted = end + 2 * len(BLANK_LINE) + int(fields(bytes(data[:end]))["content-length"])
+                    continue
+                yield bytes(data[:wanted])
+                del data[:wanted]
+                wanted = 0
     if data:
         raise ValueError("the archive ends within a record")
 

@@ -109,10 +109,9 @@ def quality_counts_stream(sales: DataFrame, sink: str, checkpoint: str,
     counts = quality_flags(sales).groupBy("check_name").agg(F.count(F.lit(1)).alias("violations"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        every = spark.createDataFrame([(c,) for c in QUALITY_CHECKS], "check_name string")
-        (every.join(batch, "check_name", "left")
-         .select("check_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+        # A sum reads every partition of the counts, which a join to the names would not; unread state is not committed.
+        none = batch.sparkSession.createDataFrame([(c, 0) for c in QUALITY_CHECKS], "check_name string, violations bigint")
+        (batch.unionByName(none).groupBy("check_name").agg(F.sum("violations").alias("violations"))
          .write.mode("overwrite").parquet(sink))
     return _start(counts, checkpoint, available_now, batch_fn=write, mode="complete")
 

@@ -120,3 +120,15 @@ def test_registered_stream_jobs_equal_batch(spark, small_dir):
     assert counts == {c: flags.get(c, 0) for c in ST.QUALITY_CHECKS}
     facts = ST.stream_fact_enrichment(spark, small_dir)
     assert rows_of(facts)[1] == rows_of(G.star_from_raw(spark, small_dir).fact_sales)[1]
+
+
+def test_quality_counts_read_every_partition_of_the_state(spark, small_dir):
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = {r.check_name: r.violations for r in ST.stream_quality_counts(spark, small_dir).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert set(counts) == set(ST.QUALITY_CHECKS) and max(counts.values()) > 0

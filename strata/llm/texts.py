@@ -46,13 +46,18 @@ def drawn(column: str, wanted: int, rows: int) -> Column:
     return F.xxhash64(column) <= F.lit(min(int(share * 2.0 ** 64) - 2 ** 63, 2 ** 63 - 1))
 
 
+def known_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """One ``label`` per id: the smallest, should ids repeat.  Null ids and labels are left out."""
+    return (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+            .groupBy(id_col).agg(F.min(label_col).alias("label")))
+
+
 def sampled_labels(labels: DataFrame, id_col: str, label_col: str, max_rows: int) -> DataFrame:
     """One label per id (the smallest, should ids repeat), for about ``max_rows`` ids at most.
 
     Ids are chosen by hash.  Null ids and labels are left out.
     """
-    known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-             .groupBy(id_col).agg(F.min(label_col).alias("label")))
+    known = known_labels(labels, id_col, label_col)
     return known.where(drawn(id_col, max_rows, known.count()))
 
 

@@ -237,3 +237,16 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose(math.exp(lattice.score([b"ab"])[0]), 0.1 * 0.3 * 0.15 + 0.1 * 0.1 + 0.2 * 0.15 + 0.15)
     counts, _ = lattice.expected([b"ab"], np.array([1.0]))
     assert math.isclose(counts[5], 0.15 / (0.1 * 0.3 * 0.15 + 0.1 * 0.1 + 0.2 * 0.15 + 0.15))
+
+
+def test_rules_are_fitted_to_all_labelled_documents(spark, monkeypatch):
+    fitted = []
+    weigh = quality_rules.IsolationForest.weigh
+    monkeypatch.setattr(quality_rules.IsolationForest, "weigh",
+                        lambda self, counts, rows: (fitted.append((counts.sum(axis=1), rows)), weigh(self, counts, rows)))
+    documents = spark.range(11_000).selectExpr("id doc_id", "concat(repeat('some words, ', cast(5 + id % 7 as int)), id) text")
+    forest, limit = quality_rules.fit_rules(documents, documents.selectExpr("doc_id", "1 quality"))
+    (counts, rows), = fitted
+    assert rows == 11_000 and set(counts) == {11_000}
+    kept = quality_rules.apply_rules(documents, forest, limit).where("outlierness <= " + repr(limit)).count()
+    assert kept >= 0.99 * 11_000

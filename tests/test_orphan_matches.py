@@ -46,6 +46,23 @@ def test_nearest_equals_all_pairs(spark, monkeypatch, most, longest):
     assert sorted(map(tuple, got.collect())) == nearest(texts, values, most)
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_index_equals_all_pairs_with_either_join(spark, monkeypatch, small):
+    monkeypatch.setattr(similar, "MOST_COMPARED", 0)
+    monkeypatch.setattr(similar, "fits_broadcast", lambda *args, **limits: small)
+    rng = random.Random(5)
+    texts, values = ([("p", "".join(rng.choice("01") for _ in range(rng.randint(0, 20)))) for _ in range(n)] for n in (40, 30))
+    schema = "group string, text string"
+    got = similar.nearest_texts(spark.createDataFrame(texts, schema), spark.createDataFrame(values, schema), 3)
+    assert sorted(map(tuple, got.collect())) == nearest(texts, values, 3)
+
+
+def test_lengths_spare_values_their_remainders(spark):
+    values = spark.createDataFrame([("p", "AW00000011000")], "group string, text string")
+    kept = spark.createDataFrame([("p", 13, 13)], "group string, length int, kept int")
+    assert [r.key for r in similar.remainders(values, "text", kept, similar._cuts(spark, 3, 16), 3).collect()] == ["AW00000011000"]
+
+
 def test_without_values_or_texts(spark):
     one, none = spark.createDataFrame([("g", "x")], "group string, text string"), spark.createDataFrame([], "group string, text string")
     assert similar.nearest_texts(one, none).count() == similar.nearest_texts(none, one).count() == 0

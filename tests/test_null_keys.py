@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.operators.relational import salted_left_join
+from strata.operators.relational import lookup_join, salted_left_join
 
 
 def test_null_keys_spread_over_tasks(spark):
@@ -22,3 +22,10 @@ def test_null_keys_spread_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_unique_lookup_keys_read_the_rows_once(spark):
+    big, lookup = spark.range(7001).withColumn("key", F.col("id") % 3000), spark.range(3000).select(F.col("id").alias("code"))
+    joined = lookup_join(big, lookup, "key", "code", max_broadcast_rows=0, salt_by=["id"])
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 7001") == 1
+    assert joined.filter(F.col("key") == F.col("code")).count() == 7001

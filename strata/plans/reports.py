@@ -1,7 +1,7 @@
 """Sales reports over the gold star schema.
 
-Every report starts from the fact joined to its dimensions on the surrogate
-keys (:meth:`strata.plans.gold.Star.fact_with_dimensions`) and is one or two
+Every report starts from the facts, with the dimensions' attributes that it
+names (:meth:`strata.plans.gold.Star.fact_with_dimensions`), and is one or two
 aggregations.  Aggregations are partial (map-side) first, so a hot customer,
 product or order is reduced inside each input partition before it is
 shuffled.  Windows only run on already-aggregated rows (one row per month,
@@ -148,7 +148,7 @@ def category_revenue_share(star: Star) -> DataFrame:
 def gross_margin_by_category(star: Star) -> DataFrame:
     """Revenue, cost of goods (quantity x current product cost) and margin per category."""
     cost = F.col("quantity").cast("bigint") * F.col("cost").cast("bigint")
-    per_cat = (star.fact_with_dimensions().groupBy("category")
+    per_cat = (star.fact_with_dimensions(["category", "cost"]).groupBy("category")
                .agg(F.coalesce(_sum_bigint("sales"), F.lit(0).cast("bigint")).alias("revenue"),
                     F.coalesce(F.sum(cost), F.lit(0).cast("bigint")).alias("cost")))
     return per_cat.select("category", "revenue", "cost",

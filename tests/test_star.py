@@ -54,6 +54,14 @@ def test_salted_lookups_equal_broadcast_lookups(spark, odd_dir):
     assert rows_of(wide_salted)[1] == rows_of(star.fact_with_dimensions())[1]
 
 
+@pytest.mark.parametrize("report", [
+    jobs.gross_margin_by_category,
+], ids=lambda job: job.__name__)
+def test_report_looks_up_each_dimension_once(spark, small_dir, report):
+    plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 4  # a lookup for each dimension, and one for its numbering
+
+
 def test_salted_dimension_lookups_equal_broadcast(spark, odd_dir):
     from helpers import rows_of
     from strata.plans import gold as G

@@ -238,7 +238,7 @@ def approx_sales_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
     error is at most n / ``accuracy`` without sorting the group.
     """
     q = F.percentile_approx("sales", [0.5, 0.9], accuracy)
-    return (star.fact_with_dimensions().filter(F.col("sales").isNotNull())
+    return (star.fact_with_dimensions(["category"]).filter(F.col("sales").isNotNull())
             .groupBy("category").agg(q.alias("q"))
             .select("category", F.col("q")[0].cast("int").alias("median_sales"),
                     F.col("q")[1].cast("int").alias("p90_sales")))

@@ -226,7 +226,7 @@ def cohort_retention(star: Star) -> DataFrame:
 
 def approx_customers_by_country(star: Star, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per customer country (HyperLogLog++)."""
-    return (star.fact_with_dimensions().filter(F.col("customer_key").isNotNull())
+    return (star.fact_with_dimensions(["country"]).filter(F.col("customer_key").isNotNull())
             .groupBy("country")
             .agg(F.approx_count_distinct("customer_key", rsd).alias("approx_customers")))
 

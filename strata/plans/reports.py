@@ -41,7 +41,7 @@ def category_sales_by_year(star: Star) -> DataFrame:
     The previous year is looked up by value (year - 1), not by position, so a
     missing year gives NULL rather than an older total.
     """
-    yearly = (star.fact_with_dimensions().filter(F.col("order_date").isNotNull())
+    yearly = (star.fact_with_dimensions(["category"]).filter(F.col("order_date").isNotNull())
               .groupBy("category", F.year("order_date").alias("year"))
               .agg(_sum_bigint("sales").alias("total_sales")))
     # One row per year and category; the range holds the year before, if there is one.

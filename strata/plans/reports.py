@@ -137,7 +137,7 @@ def top_products_by_category(star: Star, top_n: int = 5) -> DataFrame:
 
 def category_revenue_share(star: Star) -> DataFrame:
     """Each category's share of all sales (shares add up to 1)."""
-    per_cat = (star.fact_with_dimensions().groupBy("category")
+    per_cat = (star.fact_with_dimensions(["category"]).groupBy("category")
                .agg(F.coalesce(_sum_bigint("sales"), F.lit(0).cast("bigint")).alias("total_sales")))
     # One row per category: a global window over it is bounded by the category count.
     everything = F.sum("total_sales").over(Window.partitionBy())

@@ -59,6 +59,7 @@ def test_salted_lookups_equal_broadcast_lookups(spark, odd_dir):
     jobs.approx_sales_quantiles,
     jobs.approx_customers_by_country,
     jobs.category_sales_by_year,
+    jobs.category_revenue_share,
 ], ids=lambda job: job.__name__)
 def test_report_looks_up_each_dimension_once(spark, small_dir, report):
     plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()

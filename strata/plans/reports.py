@@ -263,7 +263,7 @@ def sales_by_age_band(star: Star, as_of, band_years: int = 10) -> DataFrame:
     low = (F.floor(age / band_years) * band_years).cast("int")
     band = F.when(age.isNotNull(), F.concat(low.cast("string"), F.lit("-"),
                                             (low + band_years - 1).cast("string")))
-    return (star.fact_with_dimensions().filter(F.col("customer_key").isNotNull())
+    return (star.fact_with_dimensions(["birth_date"]).filter(F.col("customer_key").isNotNull())
             .groupBy(band.alias("age_band"))
             .agg(F.count_distinct("customer_key").alias("customers"),
                  _sum_bigint("sales").alias("total_sales"),

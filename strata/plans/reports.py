@@ -187,7 +187,7 @@ def late_shipments(star: Star) -> DataFrame:
 
 def sales_by_customer_profile(star: Star) -> DataFrame:
     """Sales and buying customers per customer gender and marital status."""
-    return (star.fact_with_dimensions().filter(F.col("customer_key").isNotNull())
+    return (star.fact_with_dimensions(["gender", "marital_status"]).filter(F.col("customer_key").isNotNull())
             .groupBy("gender", "marital_status")
             .agg(F.count_distinct("customer_key").alias("customers"),
                  _sum_bigint("sales").alias("total_sales")))

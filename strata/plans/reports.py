@@ -127,7 +127,7 @@ def top_products_by_category(star: Star, top_n: int = 5) -> DataFrame:
     more than ``top_n`` products when the last places tie.  Facts without a
     product are left out; products without a category rank under NULL.
     """
-    per_product = (star.fact_with_dimensions().filter(F.col("product_key").isNotNull())
+    per_product = (star.fact_with_dimensions(["category", "product_name"]).filter(F.col("product_key").isNotNull())
                    .groupBy("category", "product_key", "product_name")
                    .agg(F.coalesce(_sum_bigint("sales"), F.lit(0).cast("bigint")).alias("total_sales")))
     w = Window.partitionBy("category").orderBy(F.col("total_sales").desc())

@@ -62,6 +62,7 @@ def test_salted_lookups_equal_broadcast_lookups(spark, odd_dir):
     jobs.category_revenue_share,
     jobs.sales_by_age_band,
     jobs.sales_by_customer_profile,
+    jobs.top_products_by_category,
 ], ids=lambda job: job.__name__)
 def test_report_looks_up_each_dimension_once(spark, small_dir, report):
     plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()

@@ -9,7 +9,7 @@ from helpers import data_dir, duck, rows_of
 from strata.plans import gold as G
 from strata.plans import jobs
 from strata.plans import sql as Q
-from strata.plans.forecast import predict_customer_sales
+from strata.plans.forecast import _latest_month, predict_customer_sales
 
 DAY = dt.date(2025, 1, 1)
 
@@ -66,3 +66,11 @@ def test_backtest_knows_no_later_sales(spark):
 def test_no_facts(spark):
     star = G.star_from_raw(spark, data_dir("sf0.001"), DAY)
     assert predict_customer_sales(G.Star(star.dim_customers, star.dim_products, star.fact_sales.limit(0), 1, 1), DAY).count() == 0
+
+
+def test_latest_month_is_one_with_a_customer(spark):
+    facts = spark.createDataFrame([(1, dt.date(2024, 3, 9)), (None, dt.date(2024, 5, 1)), (2, dt.date(2023, 7, 1))],
+                                  "customer_key bigint, order_date date")
+    assert _latest_month(facts) == 2024 * 12 + 2
+    assert _latest_month(facts.filter("order_date < '2024-05-01'")) == 2024 * 12 + 2
+    assert _latest_month(facts.filter("customer_key is null")) == _latest_month(facts.limit(0)) == 0

@@ -133,8 +133,16 @@ def check_key_separators(locations: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
-    """Sales lines whose nine columns repeat exactly, with the number of copies."""
-    return (sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Sales lines whose nine columns repeat exactly, with the number of copies.
+
+    A count per fingerprint, which needs far less memory than whole lines do, finds
+    the lines that may repeat; only those are compared in full.
+    """
+    fingerprint = F.xxhash64(*SALES_COLUMNS)
+    repeated = (sales.groupBy(fingerprint.alias("fingerprint")).agg(F.count(F.lit(1)).alias("lines"))
+                .filter(F.col("lines") > 1).select("fingerprint").checkpoint(eager=True))
+    candidates = lookup_join(sales, repeated, fingerprint, "fingerprint").filter(F.col("fingerprint").isNotNull())
+    return (candidates.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

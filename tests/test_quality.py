@@ -144,3 +144,13 @@ def test_not_in_without_referred_rows_and_with_nulls(spark):
     assert {r.relation: tuple(r)[1:] for r in found} == {
         "product_category": (0, 1, 1), "sales_product": (1, 0, 2), "sales_customer": (0, 2, 2),
         "demographics_customer": (0, 0, 0), "location_customer": (0, 0, 0)}
+
+
+def test_repeated_lines_are_compared_only_where_fingerprints_repeat(spark):
+    from pyspark.sql import functions as F
+
+    columns = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+    sales = spark.range(50).select(*[F.when(F.col("id") % 25 > 0, F.col("id")).alias(c) for c in columns])
+    found = quality.duplicate_sales_lines(sales)
+    assert [tuple(row) for row in found.collect()] == [(*[None] * 9, 2)]
+    assert "Join" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -312,8 +312,9 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 def check_fact_orphans(star: Star) -> DataFrame:
     """Fact rows whose product or customer key has no dimension row (NULL keys included).
 
-    Beyond the broadcast limit only the distinct fact keys meet the dimension,
-    and the few without a match are looked up from the fact rows.
+    Beyond the broadcast limit only the distinct fact keys meet the dimension.
+    If all of them are there, the orphans are the facts without a key; else
+    those without a match are looked up from the fact rows.
     """
     def orphan(key, dim, label):
         keys, fact = dim.select(key), star.fact_sales
@@ -321,8 +322,8 @@ def check_fact_orphans(star: Star) -> DataFrame:
             rows = fact.join(F.broadcast(keys), key, "left_anti")
         else:
             unmatched = (fact.select(key).dropna().distinct().join(keys, key, "left_anti")
-                         .withColumnRenamed(key, "unmatched"))
-            rows = (lookup_join(fact, unmatched, key, "unmatched")
+                         .withColumnRenamed(key, "unmatched").checkpoint(eager=True))
+            rows = (star.facts_without(key) if unmatched.isEmpty() else lookup_join(fact, unmatched, key, "unmatched")
                     .filter(F.col(key).isNull() | F.col("unmatched").isNotNull()))
         return rows.select(F.lit(label).alias("dimension"), *FACT_COLUMNS)
     return orphan("product_key", star.dim_products, "products").unionByName(

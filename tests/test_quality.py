@@ -104,6 +104,15 @@ def test_fact_orphans_of_large_dimensions(spark, odd_dir):
     assert few and few == many
 
 
+def test_facts_without_a_key_are_found_from_the_sales_lines(spark, odd_dir):
+    star = gold.build_star(silver.build_silver(read_raw_tables(spark, odd_dir), dt.date(2025, 1, 1), dt.datetime(2025, 1, 1)))
+    large = replace(star, customer_rows=10**9, product_rows=10**9)
+    for key in ("product_key", "customer_key"):
+        missing = sorted(map(str, star.fact_sales.filter(f"{key} IS NULL").collect()))
+        for known in (star, large, replace(large, sales=None)):
+            assert missing and sorted(map(str, known.facts_without(key).collect())) == missing
+
+
 def test_silver_violations_are_listed_in_order(spark):
     day, late = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
     rows = {  # made up: each table holds good rows and rows that fail

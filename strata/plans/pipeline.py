@@ -1,10 +1,9 @@
 """Load pipelines: files to bronze, bronze to silver, silver to gold, and the whole refresh.
 
 * :func:`load_bronze` reads one comma-separated extract per raw table by
-  field position (header skipped, no quoting, empty field = NULL), stages
-  the parsed rows once on shared storage, sets aside lines that fail type
-  conversion and fails a file with more than ``max_errors`` of them before
-  its bronze table is replaced.  Tables loaded before it keep their new rows.
+  field position (header skipped, no quoting, empty field = NULL), sets
+  aside lines that fail type conversion and fails a file with more than
+  ``max_errors`` of them before its bronze table is replaced.  Tables loaded before it keep their new rows.
 * :func:`load_silver` and :func:`build_gold` replace every table of their
   layer; row counts come from ``DataFrame.observe`` on the write itself.
 * :func:`refresh_warehouse` runs the three layers in order and appends one
@@ -93,33 +92,31 @@ def csv_load(spark: SparkSession, path: str, ddl: str, free_text: str | None = N
                     "__file"))
 
 
-def csv_rejects(staged: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS, label: str = "") -> int:
-    """Count an extract's rejected lines and fail when there are more than ``max_errors``."""
-    rejected = staged.filter(F.col(CORRUPT).isNotNull()).count()
+def check_rejects(rejected: int, max_errors: int = DEFAULT_MAX_ERRORS, label: str = "") -> None:
+    """Fail when more than ``max_errors`` lines of an extract were rejected."""
     if rejected > max_errors:
         raise LoadError(f"{label}: {rejected} lines failed conversion (limit {max_errors})")
-    return rejected
 
 
 def load_bronze_table(wh: Warehouse, path: str, table: str,
                       max_errors: int = DEFAULT_MAX_ERRORS) -> tuple[int, int]:
     """Load one extract file into ``bronze.{table}``; returns (rows loaded, rows rejected).
 
-    The parsed lines are staged once as Parquet below the warehouse root, so
-    the file is read once and the reject check does not re-parse it.
+    The rows are written once: their lines are counted on the way, and the
+    table takes the new rows only if few enough were rejected.  The file is
+    read again only when there are rejected lines to keep.
     """
-    spark = wh.spark
-    stage_path = f"{wh.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-    csv_load(spark, path, RAW_DDL[table], FREE_TEXT.get(table)).write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    rejected = csv_rejects(staged, max_errors, table)
+    lines = csv_load(wh.spark, path, RAW_DDL[table], FREE_TEXT.get(table))
     columns = [f.name for f in parse_ddl(RAW_DDL[table]).fields]
-    good = staged.filter(F.col(CORRUPT).isNull()).select(*columns)
-    loaded = write_counted(wh, good, "bronze", table)
-    bad = staged.filter(F.col(CORRUPT).isNotNull()).select(
-        F.col("__file").alias("file"), F.col(CORRUPT).alias("line"))
-    wh.full_refresh(bad, "bronze", f"{table}_rejects")
-    return loaded, rejected
+    seen = Observation(f"lines_{table}_{uuid.uuid4().hex[:8]}")
+    good = (lines.observe(seen, F.count(F.lit(1)).alias("lines"), F.count(CORRUPT).alias("rejected"))
+            .filter(F.col(CORRUPT).isNull()).select(*columns))
+    wh.full_refresh(good, "bronze", table, accept=lambda: check_rejects(seen.get["rejected"], max_errors, table))
+    rejected = int(seen.get["rejected"])
+    # whole lines are stored, because a file can't be read for its rejected text alone
+    bad = lines.filter(F.col(CORRUPT).isNotNull()).checkpoint(eager=True) if rejected else lines.limit(0)
+    wh.full_refresh(bad.select(F.col("__file").alias("file"), F.col(CORRUPT).alias("line")), "bronze", f"{table}_rejects")
+    return int(seen.get["lines"]) - rejected, rejected
 
 
 def extract_file(csv_dir: str, table: str) -> str:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,12 +141,13 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} PARTITION ({column} = '{literal}') SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
 
-    def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+    def full_refresh(self, df: DataFrame, layer: str, table: str, accept: Callable[[], None] | None = None) -> DataFrame:
         """Replace the table's contents with ``df`` and return the table as stored.
 
         The rows go to a new folder first, to which the table then points.  A
         write that fails so leaves the old rows in place, and so does one that
-        differs from the table's declaration.  See :meth:`remove_replaced` for
+        differs from the table's declaration.  ``accept`` is called between the
+        two and may raise to keep the old rows, too.  See :meth:`remove_replaced` for
         the folders left behind.
         """
         self.create_layers([layer])
@@ -155,6 +157,8 @@ class Warehouse:
         if self.exists(layer, table):
             self._check_declaration(df, layer, table)
         df.write.parquet(path)
+        if accept:
+            accept()
         columns = self.spark.read.parquet(path).schema
         if self.exists(layer, table) and self.spark.table(name).schema == columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")

@@ -1,6 +1,7 @@
 """Loads lose no lines and no tables: commas in names, failed writes, several extracts, several failing tables."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -38,6 +39,18 @@ def test_names_with_commas_load_and_bad_lines_count(spark):
         L.load_bronze_table(wh, products_file([*good, *bad]), "crm_prd_info")
 
 
+def test_loaded_rows_are_written_once(spark):
+    # made-up location lines, one of them with a field too many
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/part-1.csv", "w") as file:
+        file.write("cid,cntry\nAW-1,Chile\nAW-2,Peru,extra\nAW-3,\n")
+    wh = scratch(spark, "t_once_")
+    assert L.load_bronze_table(wh, folder, "erp_loc_a101") == (2, 1)
+    assert [r.line for r in wh.table("bronze", "erp_loc_a101_rejects").collect()] == ["AW-2,Peru,extra"]
+    written = sorted(name.rsplit("-", 1)[0] for name in os.listdir(f"{wh.root}/bronze"))
+    assert os.listdir(wh.root) == ["bronze"] and written == ["erp_loc_a101", "erp_loc_a101_rejects"]
+
+
 def test_failed_write_keeps_the_old_rows(spark):
     wh = scratch(spark, "t_keep_")
     wh.full_refresh(spark.range(3), "gold", "numbers")

@@ -16,6 +16,7 @@ from strata.functions import cleanse as C
 from strata.operators.relational import lookup_join
 from strata.plans import gold as G
 from strata.plans import silver as S
+from strata.session import run_concurrently
 from strata.sources.warehouse import Warehouse
 
 KEEP_DAYS = 1095
@@ -61,11 +62,14 @@ def erase_inactive_customers(wh: Warehouse, as_of: _dt.date, keep_days: int = KE
     inactive = inactive_customers(customers, wh.table("silver", "crm_sales_details"), as_of, keep_days).checkpoint(eager=True)
     keys = (customers.join(inactive, "cst_id", "left_semi").select(C.conform_key("cst_key").alias("key"))
             .dropna().distinct().checkpoint(eager=True))
-    for table in PERSONAL:
+
+    def erase(table: str) -> None:
         wh.full_refresh(_cleared(wh.table("bronze", table), table, inactive if table == "crm_cust_info" else keys), "bronze", table)
-    for table in PERSONAL:
         loaded = wh.table("silver", table).agg(F.max("dwh_create_date")).first()[0]
         wh.full_refresh(S.SILVER_BUILDERS[table](wh.table("bronze", table), as_of, loaded), "silver", table)
+
+    # no table's erasure depends on another's: they run side by side
+    run_concurrently({table: (lambda table=table: erase(table)) for table in PERSONAL})
     dimension = wh.full_refresh(G.dim_customers(*[wh.table("silver", table) for table in PERSONAL]), "gold", "dim_customers")
     wh.remove_replaced(grace_seconds=0)
     return (lookup_join(dimension, inactive.toDF("__erased"), "customer_id", "__erased")

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 
@@ -10,6 +11,7 @@ from helpers import data_dir, rows_of
 from strata.plans import erasure, jobs
 from strata.plans import gold as G
 from strata.plans import silver as S
+from strata.sources.schemas import RAW_DDL
 from strata.sources.tables import read_raw_tables
 from strata.sources.warehouse import Warehouse
 
@@ -80,3 +82,22 @@ def test_boundary_and_missing_dates(spark):
     sales = spark.createDataFrame([(4, day + dt.timedelta(1)), (5, day), (3, None), (None, day)], "sls_cust_id bigint, sls_order_dt date")
     out = erasure.inactive_customers(customers, sales, day + dt.timedelta(30), 30)
     assert sorted(r.cst_id for r in out.collect()) == [1, 3, 5]
+
+
+def test_tables_are_erased_side_by_side(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix="t_side_")
+    # a made-up customer, long inactive
+    rows = {"crm_cust_info": [(1, "A", "Ann", "Lee", "M", "F", dt.date(2015, 1, 1))],
+            "erp_cust_az12": [("A", dt.date(1980, 1, 1), "F")], "erp_loc_a101": [("A", "DE")]}
+    for table, ddl in RAW_DDL.items():
+        wh.full_refresh(spark.createDataFrame(rows.get(table, []), ddl), "bronze", table)
+    jobs.L.load_silver(wh, DAY, dt.datetime(2024, 6, 1))
+    together, cleared = threading.Barrier(len(erasure.PERSONAL)), erasure._cleared
+
+    def when_all_have_begun(*args):
+        together.wait(timeout=60)
+        return cleared(*args)
+
+    monkeypatch.setattr(erasure, "_cleared", when_all_have_begun)
+    out = erasure.erase_inactive_customers(wh, DAY, 400).collect()
+    assert [(r.customer_id, r.first_name, r.birth_date, r.country, r.erased) for r in out] == [(1, None, None, "n/a", True)]

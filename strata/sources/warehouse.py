@@ -32,13 +32,15 @@ class Warehouse:
     """Three layer databases below ``root``.
 
     ``prefix`` makes the database names unique (``{prefix}bronze`` ...), so
-    independent warehouses can share one session.
+    independent warehouses can share one session.  ``compression`` is the Parquet
+    codec of replaced tables and partitions; zstd files are about a quarter smaller than snappy ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", compression: str = "zstd"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.compression = compression
         # Folders written by this object: those in use by table, and those replaced since.
         self._current: dict[str, str] = {}
         self._replaced: list[tuple[float, str]] = []
@@ -135,7 +137,7 @@ class Warehouse:
         The rows go to a new folder, to which the partition then points, so ``df`` may read the table itself.
         """
         name, path = self.name(layer, table), self._new_folder(layer, table)
-        df.select(*[c for c in self.spark.table(name).columns if c != column]).write.parquet(path)
+        df.select(*[c for c in self.spark.table(name).columns if c != column]).write.parquet(path, compression=self.compression)
         literal = value.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = '{literal}') LOCATION '{path}'")
         self.spark.sql(f"ALTER TABLE {name} PARTITION ({column} = '{literal}') SET LOCATION '{path}'")
@@ -156,7 +158,7 @@ class Warehouse:
             self.spark.sql(f"DROP VIEW {name}")
         if self.exists(layer, table):
             self._check_declaration(df, layer, table)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=self.compression)
         if accept:
             accept()
         columns = self.spark.read.parquet(path).schema

@@ -51,6 +51,19 @@ def test_loaded_rows_are_written_once(spark):
     assert os.listdir(wh.root) == ["bronze"] and written == ["erp_loc_a101", "erp_loc_a101_rejects"]
 
 
+def test_tables_take_less_space_than_plain_parquet(spark):
+    rows = spark.range(100_000).selectExpr("concat('SO', id) as order_number", "id % 977 as customer_id")
+    plain = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/plain"
+    rows.write.parquet(plain, compression="snappy")
+    wh = scratch(spark, "t_space_")
+    stored = wh.full_refresh(rows, "gold", "numbers")
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 100_000
+
+    def size(folder):
+        return sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.startswith("part-"))
+    assert size(wh.folder("gold", "numbers").removeprefix("file:")) < 0.8 * size(plain)
+
+
 def test_failed_write_keeps_the_old_rows(spark):
     wh = scratch(spark, "t_keep_")
     wh.full_refresh(spark.range(3), "gold", "numbers")
